@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.domain import ACTION_TYPES, PRODUCT_ATTRIBUTES, TYPE_COUNTS
-from cartcast.operators.joins import with_known, with_product
+from cartcast.operators.joins import is_broadcast_sized, with_known, with_product
 from cartcast.periods import Period, midnight_sql
 
 # Look-back lengths in days, for user-product pairs and for categories.
@@ -29,18 +29,20 @@ def in_period(actions: DataFrame, period: Period) -> DataFrame:
 def tally(actions: DataFrame, keys: Sequence[str], products: DataFrame | None = None, **details: Column) -> DataFrame:
     """Narrow rows of `keys`, `type` and `details`, each standing for `n` actions, ready to be summed by `keys`.
 
-    Where the catalogue has to be joined, the log is counted first, so that the join moves one row per distinct
-    combination instead of one per action.
+    If the catalogue has to be joined and is too large to broadcast, the log is counted first, so that the join
+    shuffles one row per distinct combination instead of one per action.
     """
     attributes = [key for key in keys if key in PRODUCT_ATTRIBUTES]
+    if attributes and products is None:
+        raise ValueError(f"grouping by {attributes} needs the products table")
+    log_keys = list(dict.fromkeys("sku_id" if key in attributes else key for key in keys))
     detail_columns = [column.alias(name) for name, column in details.items()]
+    rows = with_known(actions, log_keys).select(*log_keys, "type", *detail_columns, F.expr("1L AS n"))
     if not attributes:
-        return with_known(actions, keys).select(*keys, "type", *detail_columns, F.expr("1L AS n"))
-    if products is None:
-        raise ValueError(f"grouping by {attributes} needs the products table")
-    log_keys = [key for key in keys if key not in (*attributes, "sku_id")] + ["sku_id"]
-    counted = with_known(actions, log_keys).groupBy(*log_keys, "type", *detail_columns).agg(F.expr("count(*) AS n"))
-    return with_known(with_product(counted, products, attributes, keep_unknown=False), attributes)
+        return rows
+    if not is_broadcast_sized(products):
+        rows = rows.groupBy(*log_keys, "type", *details).agg(*sums_of(["n"]))
+    return with_known(with_product(rows, products, attributes, keep_unknown=False), attributes)
 
 
 def sums_by_type() -> list[Column]:

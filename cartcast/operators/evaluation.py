@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.domain import PAIR, TRIPLE, USER_CATE
 from cartcast.functions.arithmetic import f_measure, share, share_or_zero
 from cartcast.operators.counts import sums_of
 from cartcast.operators.joins import lookup, stack
-from cartcast.operators.ranking import with_running_totals
 from cartcast.operators.scores import reaches, usable_predictions
 
 # Weights of precision and of recall in each F-measure.
@@ -132,26 +131,36 @@ def auc_and_log_loss(labelled: DataFrame, groups: Sequence[str] = ()) -> DataFra
     """Per group, the exact, unweighted AUC and log-loss of `pred_prob` for a 0/1 `label`.
 
     The AUC is the share of positive-negative combinations that are in the right order, a tie counting half, and is
-    null if a class is missing. It is summed from the number of negatives below each distinct probability.
+    null if a class is missing. The distinct probabilities are cut into ordered slices of even size; a positive then
+    beats the negatives below it in its own slice, and all those of the lower slices.
     """
     levels = (
         usable_predictions(labelled)
         .groupBy(*groups, "pred_prob")
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+        .repartitionByRange(*groups, "pred_prob")
+        .selectExpr("*", "spark_partition_id() AS slice")
     )
     loss = (
         f"-positives * ln(greatest(double(pred_prob), {SMALLEST_PROBABILITY}D))"
         f" - negatives * ln(greatest(double(1 - pred_prob), {SMALLEST_PROBABILITY}D))"
     )
+    tied = levels.selectExpr("*", "positives * (negatives / 2) AS wins", f"{loss} AS loss")
+    totals = _add_up_in_order(_add_up_in_order(tied, [*groups, "slice"], "pred_prob"), groups, "slice")
+    return totals.select(
+        *groups,
+        F.expr("coalesce(positives + negatives, 0) AS n_rows"),
+        F.expr("coalesce(positives, 0) AS n_positive"),
+        share("wins", "double(positives) * negatives").alias("auc"),
+        share("loss", "positives + negatives").alias("log_loss"),
+    )
+
+
+def _add_up_in_order(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Sum each group's parts, adding the wins of every part's positives over the negatives of the parts before it."""
+    before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_running_totals(levels, ["pred_prob"], ["negatives"], groups)
+        parts.withColumn("beaten", F.sum("negatives").over(before))
         .groupBy(*groups)
-        .agg(
-            F.expr("coalesce(sum(positives + negatives), 0) AS n_rows"),
-            F.expr("coalesce(sum(positives), 0) AS n_positive"),
-            share(
-                "sum(positives * (running_negatives - negatives / 2))", "double(sum(positives)) * sum(negatives)"
-            ).alias("auc"),
-            share(f"sum({loss})", "sum(positives + negatives)").alias("log_loss"),
-        )
+        .agg(F.expr("sum(wins + positives * nvl(beaten, 0D)) AS wins"), *sums_of(["positives", "negatives", "loss"]))
     )

@@ -38,6 +38,12 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def is_broadcast_sized(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def with_product(
     facts: DataFrame, products: DataFrame, attributes: Sequence[str] = PRODUCT_ATTRIBUTES, keep_unknown: bool = True
 ) -> DataFrame:
