@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.concurrency import run_concurrently
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK
+from cartcast.models.encoding import TargetEncoder, fold_of_pair
+from cartcast.models.purchase_model import WHOLE_SHOP
+from cartcast.models.settings import PRODUCTION
 from cartcast.operators import comparison, labels, sampling
 from cartcast.operators.joins import with_product_or_zero
 from cartcast.periods import Cutoff
@@ -74,6 +78,19 @@ def categorical_level_stats(spark: SparkSession, data_dir: str, cutoff: Cutoff =
     return comparison.level_stats(training, scoring, CATEGORICAL_FEATURES)
 
 
+def encode_categoricals(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, output_dir: str | None = None
+) -> DataFrame:
+    """The candidates with user, category, shop and brand as buying rates, each learned without the row's own fold.
+
+    This is how the classifier sees those ids. The mappings are kept in `output_dir`, which must be new.
+    """
+    rows = _labelled(Datasets.in_folder(spark, data_dir), cutoff, ["cate", "shop_id", "brand"])
+    folded = rows.withColumns({"segment": F.lit(WHOLE_SHOP).cast("long"), "fold": fold_of_pair(PRODUCTION.seed)})
+    encoder = TargetEncoder.fit(folded, CATEGORICAL_FEATURES, output_dir or new_folder(spark, "encodings"))
+    return encoder.transform(folded).select(*rows.columns, "fold", *[f"{name}_lift" for name in CATEGORICAL_FEATURES])
+
+
 def _labelled(datasets: Datasets, cutoff: Cutoff, attributes: Sequence[str]) -> DataFrame:
     rows = with_product_or_zero(datasets.labelled_candidates(cutoff), datasets.tables.products, attributes)
     return rows.select("user_id", "sku_id", *attributes, "label")

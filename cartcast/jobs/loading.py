@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.concurrency import map_concurrently
 from cartcast.operators.narrowing import narrowed, profile_ranges
 from cartcast.plans.datasets import FORECAST_INPUTS
-from cartcast.sources.deliveries import load_feed, quarantine_faulty_lines
+from cartcast.sources.deliveries import faulty_lines, load_feed
 from cartcast.sources.exports import replace_table
 from cartcast.sources.summaries import summary_table
 from cartcast.sources.tables import ShopTables
@@ -37,7 +37,7 @@ def load_review_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def rejected_file_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every delivered line that cannot be loaded, with the reason, so that its sender can correct it."""
     files = ShopTables.in_folder(spark, data_dir).export_files
-    return quarantine_faulty_lines(files, output_dir or new_folder(spark, "quarantine"))
+    return replace_table(faulty_lines(files), output_dir or new_folder(spark, "loaded"), "quarantine")
 
 
 def narrow_numeric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -50,13 +50,28 @@ def approx_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approximate_grid(triples, groups=["cutoff"])
 
 
+def threshold_select(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = THIS_WEEK, threshold: Decimal = EVEN_ODDS
+) -> DataFrame:
+    """The week's forecast at a given threshold: the triples whose score reaches it."""
+    triples = scores.roll_up(_delivery(ShopTables.in_folder(spark, data_dir), cutoff)).drop("n_rows")
+    return _as_double(triples.where(scores.reaches(threshold)), "score")
+
+
 def match_predictions(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
 ) -> DataFrame:
     """Show for each predicted triple whether the user bought in that category, and whether from that shop."""
+    _, truth = _week(spark, data_dir, cutoff)
+    return evaluation.with_hits(threshold_select(spark, data_dir, cutoff, threshold), truth)
+
+
+def missed_purchase_reasons(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
+) -> DataFrame:
+    """Show where a week's recall was lost: at the threshold, or earlier, in the choice of what to score."""
     predictions, truth = _week(spark, data_dir, cutoff)
-    selected = scores.roll_up(predictions).where(scores.reaches(threshold)).drop("n_rows")
-    return _as_double(evaluation.with_hits(selected, truth), "score")
+    return evaluation.miss_reasons(scores.roll_up(predictions), truth, threshold)
 
 
 def weighted_f_score(
@@ -99,10 +114,12 @@ def user_item_report(
 
 def validation_metrics(spark: SparkSession, data_dir: str, label_days: int = THIS_WEEK.label_days) -> DataFrame:
     """The exact AUC and log-loss of every delivered week's probabilities."""
-    tables = ShopTables.in_folder(spark, data_dir)
-    bought = labels.catalogue_purchases(tables.actions, tables.products)
-    weekly = scores.in_predicted_weeks(bought, tables.sku_scores, label_days)
-    return evaluation.auc_and_log_loss(scores.with_outcome(tables.sku_scores, weekly, ["cutoff"]), ["cutoff"])
+    return evaluation.auc_and_log_loss(_labelled_deliveries(spark, data_dir, label_days), ["cutoff"])
+
+
+def score_calibration(spark: SparkSession, data_dir: str, label_days: int = THIS_WEEK.label_days) -> DataFrame:
+    """Whether each week's probabilities can be taken at face value, which summing them into scores relies on."""
+    return evaluation.calibration(_labelled_deliveries(spark, data_dir, label_days), groups=["cutoff"])
 
 
 def threshold_curve(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
@@ -169,6 +186,14 @@ def _week(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> tuple[DataFrame
     return _delivery(tables, cutoff), labels.ground_truth(tables.actions, tables.products, cutoff.labels)
 
 
+def _labelled_deliveries(spark: SparkSession, data_dir: str, label_days: int) -> DataFrame:
+    """The predictions of all weeks, each with whether it came true."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    bought = labels.catalogue_purchases(tables.actions, tables.products)
+    weekly = scores.in_predicted_weeks(bought, tables.sku_scores, label_days)
+    return scores.with_outcome(tables.sku_scores, weekly, ["cutoff"])
+
+
 def _as_double(rows: DataFrame, column: str) -> DataFrame:
     """Scores are summed and compared as exact decimals, and only handed out as doubles."""
     return rows.withColumn(column, F.expr(f"double({column})"))

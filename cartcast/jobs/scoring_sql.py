@@ -60,6 +60,17 @@ SELECT grid_point, score_rank, g.threshold::DOUBLE AS threshold,
     (SELECT count(*) FROM {_TRIPLES} WHERE score >= g.threshold) AS n_selected
 FROM {_GRID} g"""
 
+THRESHOLD_SELECT = f"SELECT * REPLACE (score::DOUBLE AS score) FROM {week_triples('2018-04-16')} WHERE score >= 0.5"
+
+MISSED_PURCHASE_REASONS = f"""
+SELECT CASE WHEN user_id IS NULL OR cate IS NULL OR shop_id IS NULL THEN 'incomplete_key'
+        WHEN score >= 0.5 THEN 'predicted' WHEN score < 0.5 THEN 'below_threshold'
+        WHEN EXISTS (FROM {_TRIPLES} s WHERE s.user_id = t.user_id AND s.cate = t.cate) THEN 'other_shop'
+        ELSE 'not_scored' END AS outcome,
+    count(DISTINCT (user_id, cate, shop_id)) AS n_triples, count(*) AS n_purchases
+FROM {_TRUTH} t LEFT JOIN {_TRIPLES} USING (user_id, cate, shop_id)
+GROUP BY 1"""
+
 MATCH_PREDICTIONS = f"""
 SELECT user_id, cate, shop_id, score::DOUBLE AS score,
     EXISTS (FROM {_TRUTH} t WHERE t.user_id = p.user_id AND t.cate = p.cate) AS hit_user_cate,
@@ -106,13 +117,25 @@ SELECT *, {or_zero("6 * user_recall * user_precision", "5 * user_recall + user_p
     0.4 * f11 + 0.6 * f12 AS f_score
 FROM rates"""
 
+_LABELLED_SCORES = f"""(
+    SELECT cutoff, pred_prob,
+        EXISTS (
+            FROM {_WEEKLY_TRUTH} t WHERE t.cutoff = s.cutoff AND t.user_id = s.user_id AND t.sku_id = s.sku_id
+        ) AS bought
+    FROM sku_scores s WHERE pred_prob IS NOT NULL)"""
+
+SCORE_CALIBRATION = f"""
+SELECT cutoff, 1 + len([tenth FOR tenth IN range(1, 10) IF pred_prob * 10 >= tenth])::INT AS band,
+    count(*) AS n_rows, count(*) FILTER (bought) AS n_positive,
+    avg(pred_prob) AS claimed_rate, n_positive / n_rows AS observed_rate
+FROM {_LABELLED_SCORES} GROUP BY 1, 2"""
+
 VALIDATION_METRICS = f"""
 WITH labelled AS (
-    SELECT cutoff, pred_prob,
-        EXISTS (FROM {_WEEKLY_TRUTH} t WHERE (t.cutoff, t.user_id, t.sku_id) = (s.cutoff, s.user_id, s.sku_id)) AS bought,
+    SELECT *,
         rank() OVER (PARTITION BY cutoff ORDER BY pred_prob)
             + (count(*) OVER (PARTITION BY cutoff, pred_prob) - 1) / 2 AS mid_rank
-    FROM sku_scores s WHERE pred_prob IS NOT NULL)
+    FROM {_LABELLED_SCORES})
 SELECT cutoff, count(*) AS n_rows, count(*) FILTER (bought) AS n_positive,
     (sum(mid_rank) FILTER (bought) - n_positive * (n_positive + 1) / 2)
         / nullif(n_positive * (n_rows - n_positive), 0) AS auc,

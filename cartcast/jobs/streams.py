@@ -10,7 +10,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.calendar import THIS_WEEK, weeks_up_to
-from cartcast.operators.scores import EVEN_ODDS, delivered_for, reaches, roll_up
+from cartcast.jobs.scoring import threshold_select
+from cartcast.operators.scores import EVEN_ODDS
 from cartcast.periods import Cutoff
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.workspace import new_folder
@@ -68,5 +69,5 @@ def stream_forecast_f_score(
 ) -> DataFrame:
     """Keep the running F-score of the week's delivered forecast, day by day, to notice a bad one early."""
     tables, path = ShopTables.in_folder(spark, data_dir), output_dir or new_folder(spark, "live_f_score")
-    selected = roll_up(delivered_for(tables.sku_scores, cutoff.day)).where(reaches(threshold))
+    selected = threshold_select(spark, data_dir, cutoff, threshold)
     return LiveForecastScore(tables, path, selected, cutoff.labels).catch_up()

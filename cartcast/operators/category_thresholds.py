@@ -51,11 +51,14 @@ def category_thresholds(
     common = _matrix(options.groupBy("option").agg(*sums_of(KEY_COUNTS)).collect())
     start = int(np.argmax(_f_score(common, n_truth)))
     totals, moves = common[start], {}
-    while movers := _best_movers(options, _choice(start, moves), totals, n_truth, per_step):
+    while True:
+        movers = _best_movers(options, _choice(start, moves), totals, n_truth, per_step)
         counts = {mover.cate: _matrix(mover.options) for mover in movers}
-        choices = {cate: moves.get(cate, start) for cate in counts}
-        totals = _climb(counts, choices, totals, n_truth)
-        moves.update(choices)
+        before = {cate: moves.get(cate, start) for cate in counts}
+        after, totals = _climb(counts, before, totals, n_truth)
+        moves.update(after)
+        if after == before or len(movers) < per_step:
+            break
 
     chosen = options.where(F.col("option") == _choice(start, moves))
     return chosen.select("cate", "threshold", F.lit(float(_f_score(totals, n_truth))).alias("f_score"))
@@ -92,15 +95,16 @@ def _best_movers(options: DataFrame, choice: Column, totals: np.ndarray, n_truth
         with_f_scores(after_move)
         .groupBy("cate")
         .agg(F.expr("max(f_score) AS reachable"), F.expr("collect_list(counts) AS options"))
-        .where(F.col("reachable") > float(_f_score(totals, n_truth)) + 2 * MIN_GAIN)
         .orderBy(F.desc("reachable"), "cate")
         .take(limit)
     )
 
 
-def _climb(counts: dict[int, np.ndarray], choices: dict[int, int], totals: np.ndarray, n_truth: int) -> np.ndarray:
-    """Move the given categories in turn until none gains. Updates `choices` and returns the new overall counts."""
-    improved = True
+def _climb(
+    counts: dict[int, np.ndarray], choices: dict[int, int], totals: np.ndarray, n_truth: int
+) -> tuple[dict[int, int], np.ndarray]:
+    """Move the given categories in turn until none gains, and return their options and the new overall counts."""
+    choices, improved = dict(choices), True
     while improved:
         improved = False
         for cate, own in counts.items():
@@ -109,7 +113,7 @@ def _climb(counts: dict[int, np.ndarray], choices: dict[int, int], totals: np.nd
             best = int(np.argmax(scores))
             if scores[best] > scores[choices[cate]] + MIN_GAIN:
                 choices[cate], totals, improved = best, alternatives[best], True
-    return totals
+    return choices, totals
 
 
 def _matrix(rows: Sequence[Row]) -> np.ndarray:

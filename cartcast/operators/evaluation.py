@@ -104,6 +104,28 @@ def with_hits(selected: DataFrame, truth: DataFrame) -> DataFrame:
     return rows.selectExpr(*selected.columns, *[f"coalesce(hit_{grain}, false) AS hit_{grain}" for grain in GRAINS])
 
 
+def miss_reasons(scores: DataFrame, truth: DataFrame, threshold: Decimal | float) -> DataFrame:
+    """The purchases by `outcome`, which says how close the scored triples came to predicting them.
+
+    * `predicted`: the triple reached the threshold;
+    * `below_threshold`: it was scored, but too low;
+    * `other_shop`: the user was scored in that category, but only for other shops;
+    * `not_scored`: the user was not scored in that category at all;
+    * `incomplete_key`: the user, category or shop is unknown, so no forecast could have named it.
+    """
+    bought = truth.groupBy(*TRIPLE).agg(F.expr("count(*) AS n_purchases"))
+    scored_categories = scores.select(*USER_CATE).distinct().withColumn("in_scored_category", F.lit(True))
+    matched = lookup(bought.join(scores.select(*TRIPLE, "score"), list(TRIPLE), "left"), scored_categories, USER_CATE)
+    outcome = (
+        F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in TRIPLE)), "incomplete_key")
+        .when(reaches(threshold), "predicted")
+        .when(F.col("score").isNotNull(), "below_threshold")
+        .when(F.col("in_scored_category"), "other_shop")
+        .otherwise("not_scored")
+    )
+    return matched.groupBy(outcome.alias("outcome")).agg(F.expr("count(*) AS n_triples"), *sums_of(["n_purchases"]))
+
+
 def user_item_report(predicted: DataFrame, bought: DataFrame) -> DataFrame:
     """One row that scores predicted against bought pairs: by distinct user, and by row with repeats on both sides."""
     rows = stack([predicted.selectExpr(*PAIR, "true AS predicted"), bought.selectExpr(*PAIR, "true AS bought")])
@@ -127,6 +149,24 @@ def user_item_report(predicted: DataFrame, bought: DataFrame) -> DataFrame:
     ).withColumn("f_score", _blend())
 
 
+def calibration(labelled: DataFrame, bands: int = 10, groups: Sequence[str] = ()) -> DataFrame:
+    """Claimed against observed buying rates, in `bands` equal ranges of `pred_prob` that are numbered from 1.
+
+    A range includes its lower end. The outer ones also take in whatever lies beyond 0 and from 1 on.
+    """
+    band = F.expr(f"int(least(greatest(floor(pred_prob * {bands}) + 1, 1), {bands})) AS band")
+    return (
+        usable_predictions(labelled)
+        .groupBy(*groups, band)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(label = 1) AS n_positive"),
+            F.expr("double(sum(pred_prob)) / count(*) AS claimed_rate"),
+            F.expr("avg(label) AS observed_rate"),
+        )
+    )
+
+
 def auc_and_log_loss(labelled: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact, unweighted AUC and log-loss of `pred_prob` for a 0/1 `label`.
 

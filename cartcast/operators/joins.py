@@ -13,8 +13,8 @@ from cartcast.domain import PRODUCT_ATTRIBUTES
 MAX_BROADCAST_ROWS = 200_000
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a computed `table` in such a way that Spark can spread a hot key over many tasks.
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `facts` to a computed `table` in such a way that Spark can spread a hot key over many tasks.
 
     Adaptive execution only splits an oversized join partition when both sides come straight from a shuffle. A table
     that was just aggregated or joined on `keys` is already partitioned by them, gets no shuffle of its own, and so
@@ -23,7 +23,16 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     A table that is read from storage needs none of this and can be joined directly.
     """
-    return facts.join(table.hint("rebalance"), list(keys), how)
+    return facts.join(table if is_broadcast_sized(table) else table.hint("rebalance"), list(keys), "left")
+
+
+def lookup_each(facts: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """`lookup` in several tables. Those too large to broadcast are put together first, so `facts` is shuffled once."""
+    small = [table for table in tables if is_broadcast_sized(table)]
+    large = [table for table in tables if table not in small]
+    if large:
+        facts = lookup(facts, reduce(lambda left, right: left.join(right, list(keys), "full"), large), keys)
+    return reduce(lambda rows, table: rows.join(table, list(keys), "left"), small, facts)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

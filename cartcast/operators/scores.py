@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartcast.domain import PAIR, TRIPLE
 from cartcast.operators.joins import lookup, with_known
 from cartcast.operators.labels import per_cutoff
-from cartcast.operators.ranking import with_rank
+from cartcast.operators.ranking import first_rows, with_rank
 from cartcast.periods import Period, date_sql
 
 SELECTION_SIZE = 20_001
@@ -70,8 +70,8 @@ def ranked(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def top_k(scores: DataFrame, k: int = SELECTION_SIZE) -> DataFrame:
-    """Exactly the `k` best triples, or all if there are fewer. Each task keeps its own best; nothing else moves."""
-    return scores.orderBy(*best_first()).limit(k)
+    """Exactly the `k` best triples, or all if there are fewer."""
+    return first_rows(scores, best_first(), k)
 
 
 def reaches(threshold: Decimal | float | None) -> Column:

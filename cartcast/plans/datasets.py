@@ -12,7 +12,7 @@ from cartcast.domain import PAIR, PRODUCT_ATTRIBUTES, REVIEW_COUNTS, TRIPLE, USE
 from cartcast.operators import conversion, counts, decay, labels, shares
 from cartcast.operators.counts import CATEGORY_LOOKBACKS, PAIR_LOOKBACKS, trailing_columns
 from cartcast.operators.dimensions import product_dimension, user_profile
-from cartcast.operators.joins import lookup, stack
+from cartcast.operators.joins import lookup_each, stack
 from cartcast.periods import Cutoff, Period
 from cartcast.sources.schemas import CSV_COLUMNS
 from cartcast.sources.tables import ShopTables
@@ -220,17 +220,16 @@ def join_feature_blocks(
 ) -> DataFrame:
     """Widen `pairs` with stored feature blocks, and fill what is missing with 0.
 
-    Blocks with the same key are put together first, so the pairs are shuffled once per grain, and the widest blocks
-    come last, so that the fewest bytes travel. Gaps are filled only at the end: a SKU without a category must not
-    pick up the counts of a category that happens to have the id 0.
+    The pairs are shuffled at most once per grain, and the widest blocks come last, so that the fewest bytes travel.
+    Gaps are filled only at the end: a SKU without a category must not pick up the counts of a category that happens
+    to have the id 0.
 
     The two count blocks are mostly zeros and many times larger in memory than on disk, so their file size must not
     tempt Spark into broadcasting them.
     """
-    by_sku = product_dimension(products).join(product_conversion, "sku_id", "full").join(review_rates, "sku_id", "full")
-    by_user = user_profile(users).join(user_conversion, "user_id", "full")
+    with_user = lookup_each(pairs, [user_profile(users), user_conversion], ["user_id"])
     wide = (
-        lookup(lookup(pairs, by_user, ["user_id"]), by_sku, ["sku_id"])
+        lookup_each(with_user, [product_dimension(products), product_conversion, review_rates], ["sku_id"])
         .join(decayed_counts, list(TRIPLE), "left")
         .join(user_category_trailing.hint("merge"), list(USER_CATE), "left")
         .join(user_sku_trailing.hint("merge"), list(PAIR), "left")

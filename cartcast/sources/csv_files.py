@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cartcast.functions.parsing import parse_field
-
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of `schema` by name, in whatever order they stand, and ignore any others.
@@ -23,6 +21,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _typed(field: StructField) -> Column:
-    complaint = F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), F.col(field.name))
-    refusal = F.when(F.col(field.name) != "", F.raise_error(complaint))
-    return F.coalesce(parse_field(field.name, field.dataType), refusal).alias(field.name)
+    name, kind = field.name, field.dataType.simpleString()
+    # Exporters that hold whole numbers as floats append ".0".
+    value = f"try_cast(IF(endswith({name}, '.0'), left({name}, length({name}) - 2), {name}) AS {kind})"
+    refusal = f"IF({name} <> '', raise_error('{name} is not a valid {kind}: ' || {name}), NULL)"
+    return F.expr(f"coalesce({value}, {refusal}) AS {name}")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from cartcast.concurrency import run_concurrently
 from cartcast.functions.parsing import parse_field
 from cartcast.operators.dimensions import user_profile
-from cartcast.operators.joins import stack
 from cartcast.sources.exports import replace_table
 from cartcast.sources.schemas import CSV_COLUMNS
 from cartcast.storage.files import child
@@ -32,6 +31,7 @@ REJECTED_COLUMNS = ("file_id", "line_no", "feed", "reason", "line_text")
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINES_PER_CHUNK = 1000
+NOT_NAMED_ONCE = -1
 
 
 @dataclass(frozen=True)
@@ -55,53 +55,72 @@ def read_delivered_files(spark: SparkSession, path: str, feed: str) -> DataFrame
 
 def check_lines(files: DataFrame, feed: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """One row per non-empty record line of the feed's files: its typed values, and a `reason` if it is faulty."""
-    schema = CSV_COLUMNS[feed]
-    texts = {name: f"_{name}_text" for name in schema.names}
-    lines = _numbered_lines(files.where(F.col("feed") == feed), schema.names, lines_per_chunk)
-    parsed = (
-        lines.withColumn("_fields", F.expr("split(line_text, ',')"))
-        .withColumns({text: F.expr(f"get(_fields, _positions[{i}])") for i, text in enumerate(texts.values())})
-        .withColumns({field.name: parse_field(texts[field.name], field.dataType) for field in schema})
-        .withColumn("reason", _first_fault(texts, FEED_KEYS[feed]))
-    )
-    return parsed.select(*REJECTED_COLUMNS, "delivered_at", *schema.names)
+    names = CSV_COLUMNS[feed].names
+    parsed = _record_lines(files, [feed], lines_per_chunk).withColumns(_typed_values(feed))
+    judged = parsed.withColumn("reason", _first_fault(feed, {name: F.col(name) for name in names}))
+    return judged.select(*REJECTED_COLUMNS, "delivered_at", *names)
+
 
+def faulty_lines(files: DataFrame) -> DataFrame:
+    """The faulty lines of all feeds, from one pass over the files. Files of an unknown feed are ignored."""
+    faults = [F.when(F.col("feed") == feed, _first_fault(feed, _typed_values(feed))) for feed in CSV_COLUMNS]
+    lines = _record_lines(files, list(CSV_COLUMNS), LINES_PER_CHUNK)
+    return rejected_lines(lines.withColumn("reason", _computed_once(F.coalesce(*faults))))
 
-def _numbered_lines(files: DataFrame, needed: list[str], lines_per_chunk: int) -> DataFrame:
-    """Each record line with its number and its file's layout.
+
+def _record_lines(files: DataFrame, feeds: list[str], lines_per_chunk: int) -> DataFrame:
+    """Each record line with its number, its `_fields`, and the `_positions` of its feed's columns among them.
 
     The header is resolved once per file. The lines then travel in chunks, so that a file which dwarfs the others is
     parsed by many tasks instead of the one that read it.
     """
-    split = files.withColumn("_lines", F.expr(r"split(body, r'\r?\n')"))
-    headed = split.withColumn("_header", F.expr(f"split(regexp_replace(_lines[0], '^{BYTE_ORDER_MARK}', ''), ',')"))
-    named_once = " AND ".join(f"size(_header) - size(array_remove(_header, '{name}')) = 1" for name in needed)
-    positions = ", ".join(f"int(array_position(_header, '{name}')) - 1" for name in needed)
-    chunks = headed.selectExpr(
-        "file_id",
-        "feed",
-        "delivered_at",
-        f"{named_once} AS _header_is_valid",
-        f"array({positions}) AS _positions",
-        "size(_header) AS _width",
-        f"posexplode(transform(sequence(1, array_size(_lines), {lines_per_chunk}),"
-        f" start -> slice(_lines, start, {lines_per_chunk}))) AS (_chunk_no, _chunk)",
+    needed = " ".join(f"WHEN '{feed}' THEN array{tuple(CSV_COLUMNS[feed].names)}" for feed in feeds)
+    named_once = "size(_header) - size(array_remove(_header, name)) = 1"
+    position = f"IF({named_once}, int(array_position(_header, name)) - 1, {NOT_NAMED_ONCE})"
+    chunks = (
+        files.where(F.col("feed").isin(feeds))
+        .withColumn("_lines", F.expr(r"split(replace(body, '\r\n', '\n'), '\n')"))
+        .withColumn("_header", F.expr(f"split(regexp_replace(_lines[0], '^{BYTE_ORDER_MARK}', ''), ',')"))
+        .selectExpr(
+            "file_id",
+            "feed",
+            "delivered_at",
+            f"transform(CASE feed {needed} END, name -> {position}) AS _positions",
+            "size(_header) AS _width",
+            f"posexplode(transform(sequence(1, array_size(_lines), {lines_per_chunk}),"
+            f" start -> slice(_lines, start, {lines_per_chunk}))) AS (_chunk_no, _chunk)",
+        )
     )
     return (
         chunks.hint("rebalance", "file_id", "_chunk_no")
         .selectExpr("* EXCEPT (_chunk)", "posexplode(_chunk) AS (_offset, line_text)")
         .withColumn("line_no", F.expr(f"_chunk_no * {lines_per_chunk}L + _offset + 1"))
         .where("line_no > 1 AND line_text <> ''")
+        .withColumn("_fields", _computed_once(F.split("line_text", ",")))
     )
 
 
-def _first_fault(texts: dict[str, str], keys: tuple[str, ...]) -> Column:
-    unparsed = " OR ".join(f"({text} <> '' AND {name} IS NULL)" for name, text in texts.items())
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys) or "false"
-    return F.expr(
-        "CASE WHEN NOT _header_is_valid THEN 'header' WHEN size(_fields) <> _width THEN 'field_count' "
-        f"WHEN {unparsed} THEN 'bad_value' WHEN {keyless} THEN 'missing_key' END"
-    )
+def _computed_once(value: Column) -> Column:
+    """Spark copies a plain expression into every filter that uses it, but never the input of a generator."""
+    return F.explode(F.array(value))
+
+
+def _field_text(index: int) -> str:
+    return f"get(_fields, _positions[{index}])"
+
+
+def _typed_values(feed: str) -> dict[str, Column]:
+    return {field.name: parse_field(_field_text(i), field.dataType) for i, field in enumerate(CSV_COLUMNS[feed])}
+
+
+def _first_fault(feed: str, values: dict[str, Column]) -> Column:
+    reason = F.when(F.expr(f"array_contains(_positions, {NOT_NAMED_ONCE})"), "header")
+    reason = reason.when(F.expr("size(_fields) <> _width"), "field_count")
+    for index, value in enumerate(values.values()):
+        reason = reason.when(F.expr(f"{_field_text(index)} <> ''") & value.isNull(), "bad_value")
+    for key in FEED_KEYS[feed]:
+        reason = reason.when(F.expr(f"{_field_text(list(values).index(key))} = ''"), "missing_key")
+    return reason
 
 
 def accepted_records(checked: DataFrame, feed: str) -> DataFrame:
@@ -131,9 +150,3 @@ def load_feed(files: DataFrame, feed: str, output_dir: str) -> LoadedFeed:
                 lambda: replace_table(rejected_lines(checked), output_dir, f"{feed}_rejected"),
             )
         )
-
-
-def quarantine_faulty_lines(files: DataFrame, output_dir: str) -> DataFrame:
-    """Write the faulty lines of all feeds to `<output_dir>/quarantine`. Files of an unknown feed are ignored."""
-    faulty = stack(rejected_lines(check_lines(files, feed)) for feed in CSV_COLUMNS)
-    return replace_table(faulty, output_dir, "quarantine")

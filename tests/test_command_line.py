@@ -31,16 +31,12 @@ def test_a_forecast_is_the_same_from_csv_without_the_future_and_a_restart_reuses
     known = {"actions": "action_time < '2018-04-16'", "reviews": "dt < '2018-04-16'"}
     for table in FORECAST_INPUTS:
         rows = duckdb.sql(f"FROM '{odd_shop}/{table}.parquet' WHERE {known.get(table, 'true')}")
-        if table == "actions":
-            rows = rows.select("* REPLACE (date_trunc('second', action_time) AS action_time)")
         rows.select(*reversed(rows.columns)).write_csv(f"{tmp_path}/{table}.csv")
-        future = duckdb.sql(f"FROM '{odd_shop}/{table}.parquet' WHERE NOT {known.get(table, 'true')}")
-        rows.union(future).write_parquet(f"{tmp_path}/{table}.parquet")
 
     from_csv = forecast(tmp_path, "csv", tmp_path / "a")
     report = json.loads(capsys.readouterr().out)
     assert report["n_selected"] > 0 and report["in_sample"]["f_score"] > 0
-    assert_same(from_csv, forecast(tmp_path, "parquet", tmp_path / "b"))
+    assert_same(from_csv, forecast(odd_shop, "parquet", tmp_path / "b"))
 
     stored = set((tmp_path / "a" / "store").rglob("*"))
     assert_same(forecast(tmp_path, "csv", tmp_path / "a"), from_csv)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.evaluation import auc_and_log_loss
 from cartcast.operators.joins import broadcast_if_small
-from cartcast.operators.ranking import with_rank, with_running_totals
+from cartcast.operators.ranking import first_rows, with_rank, with_running_totals
 from cartcast.operators.thresholds import threshold_grid
 from tests.compare import auc, frame, rows_of, settings
 
@@ -27,7 +27,7 @@ def many_slices(spark):
 
 @few_examples
 @given(st.lists(st.tuples(st.integers(0, 2), scores), max_size=60))
-def test_ranks_and_running_totals_equal_those_of_a_plain_sort(spark, values):
+def test_ranks_leaders_and_running_totals_equal_those_of_a_plain_sort(spark, values):
     rows = [(key, group, score) for key, (group, score) in enumerate(values)]
     table, order = frame(spark, "key BIGINT, part INT, score DOUBLE", rows), [F.desc("score"), "key"]
     ranks, totals = [], []
@@ -36,6 +36,8 @@ def test_ranks_and_running_totals_equal_those_of_a_plain_sort(spark, values):
         ranks += zip(keys, itertools.count(1))
         totals += [(key, running, sum(keys)) for key, running in zip(keys, itertools.accumulate(keys))]
     assert rows_of(with_rank(table, order, "rank", ["part"]).select("key", "rank")) == sorted(ranks)
+    best = [row[:1] for row in sorted(rows, key=lambda r: (-r[2], r[0]))[:3]]
+    assert rows_of(first_rows(table.repartition(3), order, 3).select("key")) == sorted(best)
     summed = with_running_totals(table, order, ["key"], ["part"])
     assert rows_of(summed.select("key", "running_key", "total_key")) == sorted(totals)
 

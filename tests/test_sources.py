@@ -34,6 +34,13 @@ def test_a_missing_csv_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), CSV_COLUMNS["products"]).collect()
 
 
+def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("sku_id,brand,shop_id,cate\n1,2,3,4\n")
+    (tmp_path / "b.csv").write_text("cate,brand,shop_id,sku_id\n4,2,3,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), CSV_COLUMNS["products"]).collect()
+
+
 def test_a_csv_value_that_does_not_parse_is_an_error(spark, tmp_path):
     (tmp_path / "products.csv").write_text("sku_id,brand,shop_id,cate\n1,2,3,4.5\n")
     with pytest.raises(PySparkException, match="cate is not a valid bigint: 4.5"):
