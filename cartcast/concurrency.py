@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,9 +20,9 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Apply `action` to each item, `width` at a time, keeping the caller's job group and scheduler pool."""
+    calls = [partial(inheritable_thread_target(spark)(action), item) for item in items]
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda call: call(), calls))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

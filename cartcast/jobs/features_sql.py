@@ -24,7 +24,8 @@ def _user_sku_trailing(cutoff: str) -> str:
     return f"""
     SELECT user_id, sku_id, {_trailing("user_sku", cutoff, (1, 2, 3, 5, 7, 10, 15, 21, 30))}
     FROM actions
-    WHERE action_time >= DATE '{cutoff}' - 30 AND action_time < '{cutoff}' AND user_id IS NOT NULL AND sku_id IS NOT NULL
+    WHERE action_time >= DATE '{cutoff}' - 30 AND action_time < '{cutoff}'
+        AND user_id IS NOT NULL AND sku_id IS NOT NULL
     GROUP BY user_id, sku_id"""
 
 
@@ -53,7 +54,8 @@ def _decayed_counts(start: str, cutoff: str) -> str:
 def _conversion(key: str, prefix: str, cutoff: str) -> str:
     return f"""
     SELECT {key}, {ratios(prefix)}
-    FROM (SELECT {key}, {TYPE_COUNTS} FROM {actions_between("2018-02-01", cutoff)} WHERE {key} IS NOT NULL GROUP BY 1)"""
+    FROM (SELECT {key}, {TYPE_COUNTS} FROM {actions_between("2018-02-01", cutoff)} GROUP BY {key})
+    WHERE {key} IS NOT NULL"""
 
 
 _REVIEW_SUMS = each("coalesce(sum({t}), 0)::BIGINT AS {t}", ("comments", "good_comments", "bad_comments"))
@@ -127,12 +129,13 @@ PRODUCT_CONVERSION = _conversion("sku_id", "product", "2018-04-09")
 
 SHOP_CONVERSION = f"""
 SELECT cate, shop_id, n_skus, {ratios("shop")}, {_REVIEW_RATIOS}
-FROM (SELECT cate, shop_id, count(*) AS n_skus FROM products WHERE cate IS NOT NULL AND shop_id IS NOT NULL GROUP BY 1, 2)
+FROM (SELECT cate, shop_id, count(*) AS n_skus FROM products GROUP BY 1, 2)
 LEFT JOIN (SELECT cate, shop_id, {TYPE_COUNTS} FROM {HISTORY} JOIN products USING (sku_id) GROUP BY 1, 2)
     USING (cate, shop_id)
 LEFT JOIN (
     SELECT cate, shop_id, {_REVIEW_SUMS} FROM reviews JOIN products USING (sku_id)
-    WHERE dt >= '2018-03-01' AND dt < '2018-04-09' GROUP BY 1, 2) USING (cate, shop_id)"""
+    WHERE dt >= '2018-03-01' AND dt < '2018-04-09' GROUP BY 1, 2) USING (cate, shop_id)
+WHERE cate IS NOT NULL AND shop_id IS NOT NULL"""
 
 SHARE_OF_USER = _pair_shares("user_id, sku_id", "user_id", "u{t}_z{t}_ratio")
 

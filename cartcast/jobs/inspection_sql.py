@@ -7,7 +7,9 @@ _UNKNOWN_USER = "user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM use
 _UNKNOWN_SKU = "sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM products)"
 
 
-def _findings(table: str, content: str = "*", user: str = "false", sku: str = "false", impossible: str = "false") -> str:
+def _findings(
+    table: str, content: str = "*", user: str = "false", sku: str = "false", impossible: str = "false"
+) -> str:
     return f"""
     SELECT '{table}' AS table_name, count(*) AS n_rows,
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT {content} FROM {table})) AS n_repeats,

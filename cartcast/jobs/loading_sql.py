@@ -4,7 +4,7 @@ from cartcast.jobs.common_sql import each
 
 _USER_ATTRIBUTES = ("age", "sex", "user_lv_cd", "city_level", "province", "city", "county")
 _COLUMNS = {
-    "actions": {"user_id": "BIGINT", "sku_id": "BIGINT", "action_time": "TIMESTAMP", "module_id": "BIGINT", "type": "INT"},
+    "actions": dict(user_id="BIGINT", sku_id="BIGINT", action_time="TIMESTAMP", module_id="BIGINT", type="INT"),
     "users": {"user_id": "BIGINT", **dict.fromkeys(_USER_ATTRIBUTES, "INT")},
     "products": dict.fromkeys(("sku_id", "brand", "shop_id", "cate"), "BIGINT"),
     "reviews": {"dt": "DATE", **dict.fromkeys(("sku_id", "comments", "good_comments", "bad_comments"), "BIGINT")},
@@ -36,7 +36,7 @@ def checked_lines(feed: str) -> str:
     unparsed = " OR ".join(f"({text[name]} <> '' AND {name} IS NULL)" for name in columns)
     return rf"""(
     WITH files AS (
-        SELECT *, string_split(replace(regexp_replace(body, '^\x{{FEFF}}', ''), chr(13) || chr(10), chr(10)), chr(10)) AS lines
+        SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n') AS lines
         FROM export_files WHERE feed = '{feed}'),
     numbered AS (
         SELECT file_id, feed, delivered_at, string_split(lines[1], ',') AS header,

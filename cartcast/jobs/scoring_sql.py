@@ -161,7 +161,8 @@ SELECT user_id, cate, shop_id, row_number() OVER (ORDER BY {_BEST_FIRST}) AS sco
 FROM {week_triples("2018-04-16")}"""
 
 THRESHOLD_SELECTION_EXPORT = f"""
-SELECT user_id, cate, shop_id FROM {week_triples("2018-04-16")} WHERE score >= (SELECT threshold FROM {_best_of(_CURVE)})"""
+SELECT user_id, cate, shop_id FROM {week_triples("2018-04-16")}
+WHERE score >= (SELECT threshold FROM {_best_of(_CURVE)})"""
 
 TOP_K_SELECTION_EXPORT = f"""
 SELECT user_id, cate, shop_id FROM {week_triples("2018-04-16")} ORDER BY {_BEST_FIRST} LIMIT 20001"""

@@ -28,7 +28,8 @@ WITH on_time AS (SELECT * FROM actions WHERE load_date <= '2018-04-16'),
 first_saved AS (
     WITH actions AS (SELECT * FROM on_time)
     SELECT user_id, sku_id, label AS old_label FROM {labelled_pairs("2018-04-09")})
-SELECT *, CASE WHEN old_label IS NULL THEN 'inserted' WHEN old_label = label THEN 'unchanged' ELSE 'updated' END AS repair
+SELECT *,
+    CASE WHEN old_label IS NULL THEN 'inserted' WHEN old_label = label THEN 'unchanged' ELSE 'updated' END AS repair
 FROM {labelled_pairs("2018-04-09")} LEFT JOIN first_saved USING (user_id, sku_id)"""
 
 PRODUCT_CATALOGUE_UPSERT = f"""

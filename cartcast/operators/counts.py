@@ -22,7 +22,9 @@ CATEGORY_LOOKBACKS = (1, 2, 3, 7, 10, 20)
 
 
 def in_period(actions: DataFrame, period: Period) -> DataFrame:
-    """The actions that happened in `period`."""
+    """The actions that happened in `period`. Of a log that is divided by `action_date`, other days stay unopened."""
+    if "action_date" in actions.columns:
+        actions = actions.where(period.holds_date("action_date"))
     return actions.where(period.holds_time())
 
 

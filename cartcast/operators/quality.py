@@ -89,7 +89,8 @@ def action_summary(actions: DataFrame, products: DataFrame, period: Period) -> D
     """For every action type: its actions in `period`, their distinct users and their distinct user-category keys."""
     recent = in_period(actions, period).where(KNOWN_TYPE)
     per_pair = recent.groupBy("type", "user_id", "sku_id").agg(F.expr("count(*) AS n_actions"))
-    per_cate = with_product(per_pair, products, ["cate"]).groupBy("type", "user_id", "cate").agg(*sums_of(["n_actions"]))
+    categorised = with_product(per_pair, products, ["cate"])
+    per_cate = categorised.groupBy("type", "user_id", "cate").agg(*sums_of(["n_actions"]))
     per_user = per_cate.groupBy("type", "user_id").agg(*sums_of(["n_actions"]), F.expr("count(cate) AS n_cates"))
     all_types = actions.sparkSession.range(1, numPartitions=1).selectExpr(
         f"explode(array{ACTION_TYPES}) AS type", "0L AS n_actions"

@@ -129,8 +129,8 @@ class RepairableLabels:
 
     def read(self) -> DataFrame:
         """The candidates with their label, the one first saved, and the kind of `repair` that lies between the two."""
-        repair = "CASE WHEN old_label IS NULL THEN 'inserted' WHEN old_label <> label THEN 'updated' ELSE 'unchanged' END"
-        return candidates_among(self.table.read()).withColumn("repair", F.expr(repair))
+        repair = F.expr("IF(old_label IS NULL, 'inserted', IF(old_label = label, 'unchanged', 'updated'))")
+        return candidates_among(self.table.read()).withColumn("repair", repair)
 
     @staticmethod
     def _strongest(rows: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ class Catalogue:
     def start_from(self, products: DataFrame) -> None:
         """Store `products` as the state before any file, unless the catalogue has been started already."""
         if not self.table.exists:
-            no_line = ["CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"]
+            no_line = ["NULL::TIMESTAMP_NTZ AS delivered_at", "NULL::BIGINT AS file_id", "NULL::BIGINT AS line_no"]
             self.table.merge(product_dimension(products).selectExpr("*", *no_line, "false AS is_new"))
 
     def apply_files(self, files: DataFrame) -> None:
@@ -172,4 +172,5 @@ class Catalogue:
     def _newest(rows: DataFrame) -> DataFrame:
         line = ("delivered_at", "file_id", "line_no")
         winner = F.max_by(F.struct(*PRODUCT_ATTRIBUTES, *line), F.struct(*line)).alias("winner")
-        return rows.groupBy("sku_id").agg(winner, F.expr("every(is_new) AS is_new")).select("sku_id", "winner.*", "is_new")
+        newest = rows.groupBy("sku_id").agg(winner, F.expr("every(is_new) AS is_new"))
+        return newest.select("sku_id", "winner.*", "is_new")

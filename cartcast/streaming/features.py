@@ -26,9 +26,11 @@ class LiveProductConversion(LiveTable):
         super().__init__(tables, path)
         self.since = since
 
+    def relevant(self, actions: DataFrame) -> DataFrame:
+        return super().relevant(actions).where(f"action_time >= {midnight_sql(self.since)}")
+
     def summarise(self, actions: DataFrame) -> DataFrame:
-        counts = type_counts(actions.where(f"action_time >= {midnight_sql(self.since)}"), ["sku_id"])
-        return counts.select("*", *conversion_ratios("product"))
+        return type_counts(actions, ["sku_id"]).select("*", *conversion_ratios("product"))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("sku_id").agg(*sums_of(TYPE_COUNTS)).select("*", *conversion_ratios("product"))

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartcast.domain import PAIR
 from cartcast.sources.schemas import ACTIONS
 from cartcast.sources.summaries import summary_table
 from cartcast.sources.tables import ShopTables
@@ -29,9 +30,13 @@ class LiveTable(ABC):
         self.path = str(path)
         self.table = MergeTable(self.spark, child(path, "table"), self.combine)
 
+    def relevant(self, actions: DataFrame) -> DataFrame:
+        """The rows and columns that the result needs. This is applied to the stream, so it reaches the file scan."""
+        return actions.select(*PAIR, "action_time", "type")
+
     @abstractmethod
     def summarise(self, actions: DataFrame) -> DataFrame:
-        """Reduce some actions to rows of the stored table, one per key."""
+        """Reduce some relevant actions to rows of the stored table, one per key."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -42,13 +47,16 @@ class LiveTable(ABC):
         return stored
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.progress is None or batch_id > self.table.progress:
+        last = -1 if self.table.progress is None else self.table.progress
+        if batch_id == last + 1:
             self.table.merge(self.summarise(batch), batch_id)
+        elif batch_id != last:
+            raise RuntimeError(f"the table in {self.path} is at batch {last}, but its checkpoint at batch {batch_id}")
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start following the log, or resume where an earlier run with the same `path` stopped."""
         actions = action_stream(self.spark, self.tables.paths["actions"], files_per_batch)
-        writer = actions.writeStream.foreachBatch(self.take_in)
+        writer = self.relevant(actions).writeStream.foreachBatch(self.take_in)
         return triggered(writer, interval).start(checkpointLocation=child(self.path, "checkpoint"))
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from cartcast.functions.events import action_date
 from cartcast.operators.counts import in_period, sums_of
 from cartcast.operators.evaluation import F_SCORES, GRAINS, with_f_scores, with_hits
 from cartcast.operators.joins import stack
-from cartcast.operators.labels import purchased_triples
+from cartcast.operators.labels import purchased_triples, purchases
 from cartcast.periods import Period, date_sql
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.blocks import BlockKey, BlockStore
@@ -35,11 +35,14 @@ class LiveForecastScore(LiveTable):
         self.forecast = BlockStore(self.spark, self.path).table(
             BlockKey("forecast", str(week)), lambda: selected.select(*TRIPLE).distinct()
         )
-        self._sizes = self.forecast.selectExpr("count(DISTINCT user_id, cate) AS user_cate", "count(*) AS triple").first()
+        sizes = [f"count(DISTINCT {', '.join(keys)}) AS {grain}" for grain, keys in GRAINS.items()]
+        self._sizes = self.forecast.selectExpr(*sizes).first()
+
+    def relevant(self, actions: DataFrame) -> DataFrame:
+        return purchases(in_period(super().relevant(actions), self.week))
 
     def summarise(self, actions: DataFrame) -> DataFrame:
-        day = action_date().alias("action_date")
-        truth = purchased_triples(in_period(actions, self.week), self.tables.products, day)
+        truth = purchased_triples(actions, self.tables.products, action_date().alias("action_date"))
         return with_hits(truth.groupBy("action_date", *TRIPLE).agg(F.expr("count(*) AS n_truth")), self.forecast)
 
     def combine(self, summaries: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from cartcast.storage.files import Files
 
 # A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
 BATCH_BYTES = 512 * 2**30
+# By default Spark ignores files that are dated a week before the newest, as a restored or copied one may be.
+MAX_FILE_AGE = "36500d"
 
 
 def action_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,7 +22,7 @@ def action_stream(spark: SparkSession, path: str, files_per_batch: int | None =
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    return spark.readStream.schema(ACTIONS).options(**limit).parquet(path)
+    return spark.readStream.schema(ACTIONS).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path)
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:

@@ -63,13 +63,12 @@ def odd_rows(seed=7):
     actions = []
     for _ in range(2500):
         time = moment()
-        loaded = min(max(time.date(), date(2018, 1, 29)), date(2018, 4, 24)) + timedelta(rng.choice([0, 1, 1, 1, 2, 12]))
-        values = (rng.choice(user_ids), rng.choice(sku_ids), time, rng.randint(1, 9), rng.choice([1, 1, 2, 2, 3, 5, 0, 9]))
+        delay, kind = timedelta(rng.choice([0, 1, 1, 1, 2, 12])), rng.choice([1, 1, 2, 2, 3, 5, 0, 9])
+        loaded = min(max(time.date(), date(2018, 1, 29)), date(2018, 4, 24)) + delay
+        values = (rng.choice(user_ids), rng.choice(sku_ids), time, rng.randint(1, 9), kind)
         actions.append((*(sometimes_null(value, 0.05) for value in values), loaded))
-    reviews = [
-        (moment().date(), rng.choice(sku_ids), *(sometimes_null(rng.choice([0, 0, 0, 1, -1, 7]), 0.3) for _ in range(3)))
-        for _ in range(120)
-    ]
+    review_counts = [None, None, 0, 0, 0, 1, -1, 7]
+    reviews = [(moment().date(), rng.choice(sku_ids), *rng.choices(review_counts, k=3)) for _ in range(120)]
     cutoffs = [date(2018, 3, 19), date(2018, 4, 2), date(2018, 4, 5), date(2018, 4, 9), date(2018, 4, 16)]
     probabilities = ["0", "0.1", "0.2", "0.25", "0.3", "0.499999", "0.5", "1", "-0.1", "1.5"]
     scores = [
@@ -95,8 +94,9 @@ def odd_rows(seed=7):
 
 # Deliberately damaged CSV fields, made up for the tests.
 DAMAGED_FIELDS = [
-    " 7", "+7", "7.5", "7.00", "1e3", "null", "\N{FULLWIDTH DIGIT ONE}", "2147483648", "9223372036854775808", '"7"', "-",
-    "7\r", "2018-02-30", "2018-2-3", "2018-03-01 24:00:00", "2018-03-01 10:00", "2018-03-01T10:00:00", "2018-03-01.0",
+    *(" 7", "+7", "7.5", "7.00", "1e3", "null", "-", '"7"', "7\r", "\N{FULLWIDTH DIGIT ONE}"),
+    *("2147483648", "9223372036854775808"),
+    *("2018-02-30", "2018-2-3", "2018-03-01.0", "2018-03-01 24:00:00", "2018-03-01 10:00", "2018-03-01T10:00:00"),
 ]
 SOUND_FIELDS = {
     "date": ["2018-03-01", "2016-02-29"],

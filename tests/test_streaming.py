@@ -1,14 +1,17 @@
 """Streams give the same result however the log is cut into batches, and wherever they are stopped."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartcast.jobs import streams, streams_sql
+from cartcast.jobs import features_sql, streams, streams_sql
+from cartcast.jobs.calendar import LAST_WEEK
 from cartcast.jobs.listing import all_jobs
 from cartcast.periods import Period
+from cartcast.plans.datasets import Datasets
 from cartcast.sources.tables import ShopTables
 from cartcast.streaming.archive import ActionArchive
 from cartcast.streaming.features import LiveCategoryWindows, LiveProductConversion
@@ -20,7 +23,7 @@ STREAM_JOBS = [name for name, job in all_jobs().items() if job.__module__ == str
 
 
 class GrowingShop:
-    """The odd shop, whose log arrives in three files of rows in random order."""
+    """The odd shop, whose log arrives in three files of rows in random order, each dated a month before the last."""
 
     def __init__(self, folder):
         self.folder, self.data_dir = folder, str(folder)
@@ -33,7 +36,10 @@ class GrowingShop:
 
     def deliver(self, files):
         for _ in range(files):
-            write_table(self.folder / "actions.parquet" / f"{len(self.waiting)}.parquet", "actions", self.waiting.pop(0))
+            path = self.folder / "actions.parquet" / f"{len(self.waiting)}.parquet"
+            write_table(path, "actions", self.waiting.pop(0))
+            modified = datetime(2018, 5 + len(self.waiting), 1).timestamp()
+            os.utime(path, (modified, modified))
 
 
 def forget_last_batch(folder):
@@ -73,6 +79,12 @@ def test_a_failure_within_a_batch_loses_and_doubles_nothing(spark, odd_shop, tmp
     assert resumed.table.progress == 2
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_table_is_refused(spark, odd_shop, tmp_path):
+    tables = ShopTables.in_folder(spark, odd_shop)
+    with pytest.raises(RuntimeError, match="checkpoint at batch 5"):
+        LiveCategoryWindows(tables, str(tmp_path)).take_in(tables.actions, 5)
+
+
 def test_a_running_stream_sees_newly_listed_products(spark, tmp_path):
     (tmp_path / "actions.parquet").mkdir()
     live = LiveCategoryWindows(ShopTables.in_folder(spark, str(tmp_path)), str(tmp_path / "out"))
@@ -95,3 +107,11 @@ def test_the_archive_is_divided_by_day_and_the_rest_is_quarantined(spark, odd_sh
     assert len(list((tmp_path / "archive" / "action_date=2018-04-09").glob("*.parquet"))) == 1
     one_day = f"FROM ({streams_sql.STREAM_ACTION_ARCHIVE}) WHERE action_date = '2018-04-09'"
     assert_same(archive.read(Period.starting(date(2018, 4, 9), 1)), run_sql(odd_shop, one_day))
+
+
+def test_feature_windows_cut_from_the_archive_open_only_their_own_days(spark, odd_shop, tmp_path):
+    streams.stream_action_archive(spark, odd_shop, str(tmp_path))
+    for path in (tmp_path / "archive" / "action_date=2018-04-09").glob("*.parquet"):
+        path.write_text("deliberately unreadable, made up for the test")
+    from_archive = Datasets(ShopTables(spark, {"actions": f"{tmp_path}/archive"}))
+    assert_same(from_archive.user_sku_trailing(LAST_WEEK), run_sql(odd_shop, features_sql.USER_SKU_TRAILING))
