@@ -1,4 +1,4 @@
-"""Command line: run the weekly forecast or any single job. Cluster settings come from Spark's own configuration."""
+"""Command line: the weekly forecast, a load or any single job. Cluster settings come from Spark's configuration."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from cartcast.models.settings import PRODUCTION, QUICK
 from cartcast.periods import Cutoff
 from cartcast.plans.datasets import FORECAST_INPUTS
 from cartcast.plans.forecast import forecast_global, forecast_per_category
+from cartcast.sources.deliveries import load_feed, read_delivered_files
 from cartcast.sources.exports import replace_table
 from cartcast.sources.tables import FORMATS, ShopTables
 from cartcast.storage.blocks import BlockStore
@@ -47,6 +48,12 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--per-category", action="store_true", help="fit one model per category")
     forecast.add_argument("--settings", choices=PRESETS, default="production")
 
+    load = commands.add_parser("load", help="load delivered CSV files of any layout, and set faulty lines aside")
+    load.set_defaults(command=_load)
+    load.add_argument("feed", choices=FORECAST_INPUTS)
+    load.add_argument("--files", required=True, help="file, folder or glob")
+    load.add_argument("--output", required=True, help="folder for the typed table and the rejected lines")
+
     run = commands.add_parser("run", help="run one job over a folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -73,6 +80,11 @@ def _forecast(options: argparse.Namespace) -> None:
     print(json.dumps(result.report, indent=2, default=str))
 
 
+def _load(options: argparse.Namespace) -> None:
+    loaded = load_feed(read_delivered_files(_session(), options.files, options.feed), options.feed, options.output)
+    print(json.dumps({"accepted": loaded.accepted.count(), "rejected": loaded.rejected.count()}))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters

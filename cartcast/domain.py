@@ -10,7 +10,7 @@ ACTION_TYPES = (BROWSE, PURCHASE, FOLLOW, REVIEW, ADD_TO_CART)
 # Columns that hold the number of actions of each type.
 TYPE_COUNTS = tuple(f"type_{t}" for t in ACTION_TYPES)
 
-# Models score pairs. Forecasts are made of triples, and are judged on triples and on user-category keys.
+# Models score pairs. Forecasts are made of triples, and are evaluated on triples and on user-category keys.
 PAIR = ("user_id", "sku_id")
 USER_CATE = ("user_id", "cate")
 TRIPLE = ("user_id", "cate", "shop_id")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType
 
 # Accepted spellings. Exporters that hold whole numbers or seconds as floats append ".0".
 INTEGER_PATTERN = r"-?[0-9]+(\.0)?"
-DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.0)?"
 
 

@@ -51,7 +51,7 @@ def week_triples(cutoff: str) -> str:
     return f"(SELECT * EXCLUDE (cutoff) FROM {ALL_TRIPLES} WHERE cutoff = '{cutoff}')"
 
 
-def judged(cases: str, predicted: str, truth: str) -> str:
+def evaluated(cases: str, predicted: str, truth: str) -> str:
     """Precision, recall and F-scores for each `case_id` in `cases`, by evaluating every case on its own.
 
     `predicted` and `truth` hold each case's triples and purchases.

@@ -34,7 +34,7 @@ def labelled_candidates(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAS
 
 
 def ground_truth(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
-    """A week's purchases by user, category and shop, against which its forecast is judged."""
+    """A week's purchases by user, category and shop, against which its forecast is evaluated."""
     return Datasets.in_folder(spark, data_dir).ground_truth(cutoff)
 
 
@@ -78,16 +78,11 @@ def categorical_level_stats(spark: SparkSession, data_dir: str, cutoff: Cutoff =
     return comparison.level_stats(training, scoring, CATEGORICAL_FEATURES)
 
 
-def encode_categoricals(
-    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, output_dir: str | None = None
-) -> DataFrame:
-    """The candidates with user, category, shop and brand as buying rates, each learned without the row's own fold.
-
-    This is how the classifier sees those ids. The mappings are kept in `output_dir`, which must be new.
-    """
+def encode_categoricals(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
+    """User, category, shop and brand as the classifier sees them: buying rates learned outside the row's own fold."""
     rows = _labelled(Datasets.in_folder(spark, data_dir), cutoff, ["cate", "shop_id", "brand"])
     folded = rows.withColumns({"segment": F.lit(WHOLE_SHOP).cast("long"), "fold": fold_of_pair(PRODUCTION.seed)})
-    encoder = TargetEncoder.fit(folded, CATEGORICAL_FEATURES, output_dir or new_folder(spark, "encodings"))
+    encoder = TargetEncoder.fit(folded, CATEGORICAL_FEATURES, new_folder(spark, "encodings"))
     return encoder.transform(folded).select(*rows.columns, "fold", *[f"{name}_lift" for name in CATEGORICAL_FEATURES])
 
 

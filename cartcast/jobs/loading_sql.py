@@ -28,7 +28,7 @@ def checked_lines(feed: str) -> str:
     columns = _COLUMNS[feed]
     text = {name: f"fields[list_position(header, '{name}')]" for name in columns}
     values = ", ".join(
-        f"CASE WHEN regexp_full_match({text[name]}, '{_SPELLINGS[kind]}')"
+        f"CASE WHEN regexp_full_match({text[name]}, '{_SPELLINGS[kind]}') AND {text[name]} NOT LIKE '0000-%'"
         rf" THEN try_cast(regexp_replace({text[name]}, '\.0$', '') AS {kind}) END AS {name}"
         for name, kind in columns.items()
     )

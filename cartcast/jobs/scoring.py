@@ -1,4 +1,4 @@
-"""Jobs that rank, judge and export the probabilities that an outside scorer delivers each week."""
+"""Jobs that rank, evaluate and export the probabilities that an outside scorer delivers each week."""
 
 from __future__ import annotations
 
@@ -77,35 +77,35 @@ def missed_purchase_reasons(
 def weighted_f_score(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
 ) -> DataFrame:
-    """Judge a week's forecast at one threshold: precision and recall at both grains, and the weighted F-score."""
+    """Evaluate a week's forecast at one threshold: precision and recall at both grains, and the weighted F-score."""
     per_grain = [f"{figure}_{grain}" for grain in GRAINS for figure in ("n", "hits", "precision", "recall")]
-    judged = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold)
-    return judged.select("n_truth", *per_grain, *F_SCORES)
+    evaluated = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold)
+    return evaluated.select("n_truth", *per_grain, *F_SCORES)
 
 
 def category_f_scores(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
 ) -> DataFrame:
-    """Judge a week's forecast within each category, to find those in which it is weak."""
-    judged = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold, ["cate"])
-    relevant = judged.where("cate IS NOT NULL AND (n_triple > 0 OR n_truth > 0)")
+    """Evaluate a week's forecast within each category, to find those in which it is weak."""
+    evaluated = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold, ["cate"])
+    relevant = evaluated.where("cate IS NOT NULL AND (n_triple > 0 OR n_truth > 0)")
     return relevant.selectExpr("cate", "n_triple AS n_selected", "n_truth", *F_SCORES)
 
 
 def recency_baseline_f_score(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: float = 0.5
 ) -> DataFrame:
-    """Judge the forecast "whoever was just active will buy", which a model has to beat to be worth running."""
+    """Evaluate the forecast "whoever was just active will buy", which a model has to beat to be worth running."""
     datasets = Datasets.in_folder(spark, data_dir)
     activity = datasets.decayed_counts(cutoff).selectExpr(*TRIPLE, f"{' + '.join(DECAYED_COLUMNS)} AS pred_prob")
-    judged = evaluation.weighted_f_score(activity, datasets.ground_truth(cutoff), threshold)
-    return judged.selectExpr("n_triple AS n_selected", "n_truth", *F_SCORES)
+    evaluated = evaluation.weighted_f_score(activity, datasets.ground_truth(cutoff), threshold)
+    return evaluated.selectExpr("n_triple AS n_selected", "n_truth", *F_SCORES)
 
 
 def user_item_report(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
 ) -> DataFrame:
-    """Judge a week's likely user-product pairs: did they find the buyers, and did they find the products."""
+    """Evaluate a week's likely user-product pairs: did they find the buyers, and did they find the products."""
     tables = ShopTables.in_folder(spark, data_dir)
     predicted = _delivery(tables, cutoff).where(F.col("pred_prob") >= F.lit(threshold))
     bought = with_known(labels.purchases(in_period(tables.actions, cutoff.labels)), PAIR)
@@ -138,7 +138,7 @@ def category_threshold_search(spark: SparkSession, data_dir: str, cutoff: Cutoff
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str, label_days: int = THIS_WEEK.label_days) -> DataFrame:
-    """Judge each delivered week at the threshold tuned on the week before, as it would really be used."""
+    """Evaluate each delivered week at the threshold tuned on the week before, as it would really be used."""
     tables = ShopTables.in_folder(spark, data_dir)
     weekly = scores.in_predicted_weeks(labels.purchases(tables.actions), tables.sku_scores, label_days)
     truth = labels.purchased_triples(weekly, tables.products, "cutoff")

@@ -1,6 +1,6 @@
 """What the scoring jobs return, in DuckDB SQL. Each threshold is evaluated on its own, without running totals."""
 
-from cartcast.jobs.common_sql import ALL_TRIPLES, actions_between, judged, or_zero, week_purchases, week_triples
+from cartcast.jobs.common_sql import ALL_TRIPLES, actions_between, evaluated, or_zero, week_purchases, week_triples
 from cartcast.jobs.features_sql import WEIGHTED_ACTIONS
 
 _TRUTH = week_purchases("2018-04-09")
@@ -27,7 +27,7 @@ def _at_thresholds(thresholds: str) -> str:
     cases = f"(SELECT *, (cutoff, threshold) AS case_id FROM (SELECT DISTINCT cutoff, threshold FROM {thresholds}))"
     predicted = f"(SELECT * FROM {cases} JOIN {ALL_TRIPLES} USING (cutoff) WHERE score >= threshold)"
     truth = f"(SELECT * FROM {cases} JOIN {_WEEKLY_TRUTH} USING (cutoff))"
-    return f"(SELECT * FROM {thresholds} JOIN {judged(cases, predicted, truth)} USING (cutoff, threshold))"
+    return f"(SELECT * FROM {thresholds} JOIN {evaluated(cases, predicted, truth)} USING (cutoff, threshold))"
 
 
 def _best_of(curve: str) -> str:
@@ -36,7 +36,7 @@ def _best_of(curve: str) -> str:
 
 
 def _single_forecast(predicted: str) -> str:
-    return judged(
+    return evaluated(
         "(SELECT 0 AS case_id)", f"(SELECT *, 0 AS case_id FROM {predicted})", f"(SELECT *, 0 AS case_id FROM {_TRUTH})"
     )
 
@@ -82,7 +82,7 @@ SELECT n_truth, n_user_cate, hits_user_cate, p1 AS precision_user_cate, r1 AS re
     n_triple, hits_triple, p2 AS precision_triple, r2 AS recall_triple, f11, f12, f_score
 FROM {_single_forecast(_LIKELY)}"""
 
-_PER_CATEGORY = judged(
+_PER_CATEGORY = evaluated(
     f"(SELECT cate AS case_id FROM {_LIKELY} UNION SELECT cate FROM {_TRUTH} WHERE cate IS NOT NULL)",
     f"(SELECT *, cate AS case_id FROM {_LIKELY})",
     f"(SELECT *, cate AS case_id FROM {_TRUTH})",

@@ -1,6 +1,6 @@
 """What the streaming jobs hold once they have caught up, in DuckDB SQL over the whole log."""
 
-from cartcast.jobs.common_sql import TYPE_COUNTS, each, judged, labelled_pairs, ratios, week_purchases, week_triples
+from cartcast.jobs.common_sql import TYPE_COUNTS, each, evaluated, labelled_pairs, ratios, week_purchases, week_triples
 
 STREAM_ACTION_ARCHIVE = "SELECT action_time::DATE AS action_date, * FROM actions WHERE action_time IS NOT NULL"
 
@@ -30,7 +30,7 @@ STREAM_CANDIDATE_LABELS = " UNION ALL ".join(
 )
 
 _MIDNIGHTS = "(SELECT DATE '2018-04-16' + unnest([1, 2, 3, 4, 5, 6, 7]) AS case_id)"
-_DAY_BY_DAY = judged(
+_DAY_BY_DAY = evaluated(
     _MIDNIGHTS,
     f"(SELECT * FROM {_MIDNIGHTS} JOIN {week_triples('2018-04-16')} ON score >= 0.5)",
     f"(SELECT * FROM {_MIDNIGHTS} JOIN {week_purchases('2018-04-16')} ON action_time < case_id)",

@@ -47,7 +47,6 @@ def daily_counts_upsert(
     counts = DailyCounts(spark, output_dir or new_folder(spark, "daily_counts"))
     for through in (*deliveries, latest_load_date(actions)):
         counts.merge_delivery(actions, through)
-    counts.table.compact()
     return counts.read()
 
 
@@ -70,7 +69,6 @@ def late_label_repair(
     labels = RepairableLabels(spark, output_dir or new_folder(spark, "labels"), cutoff)
     for through in (cutoff.labels.end, latest_load_date(tables.actions)):
         labels.merge_delivery(tables.actions, tables.products, through)
-    labels.table.compact()
     return labels.read()
 
 
@@ -80,5 +78,4 @@ def product_catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str
     catalogue = Catalogue(spark, output_dir or new_folder(spark, "catalogue"))
     catalogue.start_from(tables.products)
     catalogue.apply_files(tables.export_files)
-    catalogue.table.compact()
     return catalogue.read()

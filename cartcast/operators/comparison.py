@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from cartcast.functions.arithmetic import INFINITY, share
 from cartcast.operators.joins import stack
 
+PROFILE = ("mean", "zero_share", "infinite_share")
+COLUMNS_PER_SCAN = 40
+
 
 def level_stats(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each value of each categorical feature: its training rows, their buyers, and its scoring rows.
@@ -45,26 +49,43 @@ def shared_categories(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
-    """For each numeric feature and side: the mean of its finite values, and its shares of zeros and of infinities.
+    """The `feature_profile` of two stored tables side by side, and how far each mean has moved."""
+    sides = {"train": training, "scoring": scoring}
+    before, after = (
+        feature_profile(table, features).withColumnsRenamed({name: f"{side}_{name}" for name in PROFILE})
+        for side, table in sides.items()
+    )
+    return before.join(after, "feature").selectExpr(
+        "feature", *[f"{side}_{name}" for name in PROFILE for side in sides], "scoring_mean - train_mean AS mean_shift"
+    )
+
 
-    The cells are unpivoted inside the scan and summed per feature before the shuffle. That keeps the work in
-    generated code, which an aggregation with several hundred columns would be too wide for.
+def feature_profile(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each numeric feature: the mean of its finite values, and its shares of zeros and of infinities.
+
+    Most cells are 0, and a null counts as one of them. Only the other cells are aggregated; the zeros follow from the
+    number of rows. The columns are read in groups that are narrow enough for Spark to generate fused code.
     """
-    cells = f"posexplode(array({', '.join(f'double({name})' for name in features)})) AS (position, value)"
-    statistics = {
-        "mean": f"IF(abs(value) < {INFINITY}, value, NULL)",
-        "zero_share": "int(value = 0)",
-        "infinite_share": f"int(abs(value) = {INFINITY})",
-    }
-    sides = {"train": training, "scoring": scoring}
-    names = training.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(features))).alias("position", "feature")
+    n_rows = f"{table.count()}L"
+    cells = [
+        table.select(F.posexplode(F.expr(f"CAST(array({', '.join(group)}) AS ARRAY<DOUBLE>)")))
+        .where("col <> 0")
+        .selectExpr(f"{index * COLUMNS_PER_SCAN} + pos AS position", "col AS value")
+        for index, group in enumerate(itertools.batched(features, COLUMNS_PER_SCAN))
+    ]
+    every_feature = table.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS position")
+    sums = (
+        stack([*cells, every_feature])
+        .groupBy("position")
+        .agg(
+            F.expr("count(value) AS n_nonzero"),
+            F.expr(f"count_if(abs(value) = {INFINITY}) AS n_infinite"),
+            F.expr(f"sum(IF(abs(value) < {INFINITY}, value, 0)) AS total"),
+        )
     )
-    for side, table in sides.items():
-        averages = [F.expr(f"avg({value}) AS {side}_{name}") for name, value in statistics.items()]
-        names = names.join(table.selectExpr(cells).groupBy("position").agg(*averages), "position", "left")
-    return names.selectExpr(
-        "feature",
-        *[f"{side}_{name}" for name in statistics for side in sides],
-        "scoring_mean - train_mean AS mean_shift",
+    return sums.select(
+        F.get(F.lit(list(features)), "position").alias("feature"),
+        share("total", f"{n_rows} - n_infinite").alias("mean"),
+        share(f"{n_rows} - n_nonzero", n_rows).alias("zero_share"),
+        share("n_infinite", n_rows).alias("infinite_share"),
     )

@@ -1,11 +1,11 @@
-"""Which pairs are scored, which of them were bought, and the purchases that a forecast is judged against."""
+"""Which pairs are scored, which of them were bought, and the purchases that a forecast is evaluated against."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.domain import PAIR, PURCHASE, TRIPLE

@@ -45,7 +45,7 @@ class DailyCounts:
     KEYS = ("action_date", *PAIR)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergeTable(spark, path, self._add_up)
+        self.table = MergeTable(spark, path, self._add_up, sort_by="action_date")
 
     def merge_delivery(self, actions: DataFrame, through: date) -> None:
         """Take in the rows loaded up to `through`. Those taken in before are skipped, so a replay counts once."""

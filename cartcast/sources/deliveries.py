@@ -57,8 +57,8 @@ def check_lines(files: DataFrame, feed: str, lines_per_chunk: int = LINES_PER_CH
     """One row per non-empty record line of the feed's files: its typed values, and a `reason` if it is faulty."""
     names = CSV_COLUMNS[feed].names
     parsed = _record_lines(files, [feed], lines_per_chunk).withColumns(_typed_values(feed))
-    judged = parsed.withColumn("reason", _first_fault(feed, {name: F.col(name) for name in names}))
-    return judged.select(*REJECTED_COLUMNS, "delivered_at", *names)
+    evaluated = parsed.withColumn("reason", _first_fault(feed, {name: F.col(name) for name in names}))
+    return evaluated.select(*REJECTED_COLUMNS, "delivered_at", *names)
 
 
 def faulty_lines(files: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ class MergeTable:
     """A stored table with one row per key, into which changes are merged by a single writer.
 
     `combine` reduces any rows of the table's schema to one per key, for example by adding counts or keeping the
-    newest. It must not matter in which order or grouping it meets them.
+    newest. It must not matter in which order or grouping it meets them. Files are sorted by the key column `sort_by`,
+    if there is one, so that a reader who filters on it skips most of their pages.
 
     A merge writes only the changed keys, as a new part, so its cost follows the change and not the table. Reading
     combines the parts, and parts are folded together once the newer ones outweigh an older one. Each step becomes
@@ -25,10 +26,13 @@ class MergeTable:
     its progress therefore always agree, and the writer can tell which changes are already in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], sort_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self._combine = combine
+        self._sort_by = sort_by
         self._files = Files(spark)
         self._version = 0
         self._commit: dict[str, Any] = {"parts": [], "progress": None}
@@ -78,7 +82,7 @@ class MergeTable:
 
     def _publish(self, kept: list[dict[str, Any]], rows: DataFrame, progress: Any) -> None:
         name = unique_name("part")
-        rows.write.parquet(child(self.path, name))
+        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(child(self.path, name))
         part = {"name": name, "bytes": self._files.total_bytes(child(self.path, name))}
         commit = {"parts": [*kept, part], "progress": progress, "schema": rows.schema.jsonValue()}
         if not self._files.publish_json(self._commit_path(self._version + 1), commit):

@@ -24,7 +24,7 @@ FIGURES = ("n_truth", *F_SCORES)
 class LiveForecastScore(LiveTable):
     """The F-scores of the triples in `selected` against the purchases of `week`, up to each of its midnights.
 
-    The forecast is stored when `path` is first used, and a resumed run keeps judging that one. Each purchase is
+    The forecast is stored when `path` is first used, and a resumed run keeps evaluating that one. Each purchase is
     matched with the forecast once, on arrival; the figures are then refreshed from the stored matches.
     """
 

@@ -95,7 +95,7 @@ def odd_rows(seed=7):
 # Deliberately damaged CSV fields, made up for the tests.
 DAMAGED_FIELDS = [
     *(" 7", "+7", "7.5", "7.00", "1e3", "null", "-", '"7"', "7\r", "\N{FULLWIDTH DIGIT ONE}"),
-    *("2147483648", "9223372036854775808"),
+    *("2147483648", "9223372036854775808", "0000-01-01"),
     *("2018-02-30", "2018-2-3", "2018-03-01.0", "2018-03-01 24:00:00", "2018-03-01 10:00", "2018-03-01T10:00:00"),
 ]
 SOUND_FIELDS = {

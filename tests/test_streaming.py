@@ -16,7 +16,7 @@ from cartcast.sources.tables import ShopTables
 from cartcast.streaming.archive import ActionArchive
 from cartcast.streaming.features import LiveCategoryWindows, LiveProductConversion
 from cartcast.streaming.source import action_stream
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, run_sql, settings
 from tests.shops import action, odd_rows, write_table
 
 STREAM_JOBS = [name for name, job in all_jobs().items() if job.__module__ == streams.__name__]
@@ -115,3 +115,25 @@ def test_feature_windows_cut_from_the_archive_open_only_their_own_days(spark, od
         path.write_text("deliberately unreadable, made up for the test")
     from_archive = Datasets(ShopTables(spark, {"actions": f"{tmp_path}/archive"}))
     assert_same(from_archive.user_sku_trailing(LAST_WEEK), run_sql(odd_shop, features_sql.USER_SKU_TRAILING))
+
+
+def test_a_busy_day_is_archived_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS user_id",
+        "xxhash64(id) AS sku_id",
+        "CAST(date_add(DATE '2018-04-01', IF(id % 3 = 0, 0, int(id % 100))) AS TIMESTAMP_NTZ) AS action_time",
+    ).write.parquet(f"{tmp_path}/log")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
+        assert ActionArchive(spark, str(tmp_path)).catch_up(action_stream(spark, f"{tmp_path}/log")).count() == 60_000
+    files = {day.name[-10:]: len(list(day.glob("*.parquet"))) for day in (tmp_path / "archive").glob("action_date=*")}
+    assert files["2018-04-01"] > 1 == min(files.values())
+
+
+def test_batches_are_merged_with_adaptive_execution_so_that_hot_keys_are_split(spark, odd_shop, tmp_path):
+    class Checking(LiveCategoryWindows):
+        def summarise(self, actions):
+            summary = super().summarise(actions)
+            assert summary._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan"
+            return summary
+
+    assert Checking(ShopTables.in_folder(spark, odd_shop), str(tmp_path)).catch_up().count() > 0
