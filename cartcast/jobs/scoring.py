@@ -28,8 +28,8 @@ from cartcast.storage.workspace import new_folder
 def score_rollup(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
     """Sum a week's probabilities, and the number of them that came true, per user, category and shop."""
     tables = ShopTables.in_folder(spark, data_dir)
-    bought = labels.catalogue_purchases(in_period(tables.actions, cutoff.labels), tables.products)
-    return _as_double(scores.roll_up(scores.with_outcome(_delivery(tables, cutoff), bought)), "score")
+    week = in_period(tables.actions, cutoff.labels)
+    return _as_double(scores.roll_up(scores.with_outcome(_delivery(tables, cutoff), week, tables.products)), "score")
 
 
 def rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +189,8 @@ def _week(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> tuple[DataFrame
 def _labelled_deliveries(spark: SparkSession, data_dir: str, label_days: int) -> DataFrame:
     """The predictions of all weeks, each with whether it came true."""
     tables = ShopTables.in_folder(spark, data_dir)
-    bought = labels.catalogue_purchases(tables.actions, tables.products)
-    weekly = scores.in_predicted_weeks(bought, tables.sku_scores, label_days)
-    return scores.with_outcome(tables.sku_scores, weekly, ["cutoff"])
+    weekly = scores.in_predicted_weeks(tables.actions, tables.sku_scores, label_days)
+    return scores.with_outcome(tables.sku_scores, weekly, tables.products, ["cutoff"])
 
 
 def _as_double(rows: DataFrame, column: str) -> DataFrame:

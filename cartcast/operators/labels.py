@@ -20,9 +20,9 @@ def purchases(actions: DataFrame) -> DataFrame:
     return actions.where(f"type = {PURCHASE}")
 
 
-def catalogue_purchases(actions: DataFrame, products: DataFrame) -> DataFrame:
-    """The purchases that can set a label: those by a known user of a SKU that is in the catalogue."""
-    return with_known(purchases(actions), PAIR).join(products.select("sku_id"), "sku_id", "left_semi")
+def labellable(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose purchase could set a label: they have a user, and their SKU is in the catalogue."""
+    return with_known(rows, PAIR).join(products.select("sku_id"), "sku_id", "left_semi")
 
 
 def candidates(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
@@ -42,7 +42,7 @@ def label_evidence(actions: DataFrame, products: DataFrame, cutoffs: Sequence[Cu
     evidence from different parts of the log can be put together, in any order, by `merge_label_evidence`.
     """
     touched = per_cutoff(with_known(actions, PAIR), {cutoff.day: cutoff.candidates for cutoff in cutoffs})
-    bought = per_cutoff(catalogue_purchases(actions, products), {cutoff.day: cutoff.labels for cutoff in cutoffs})
+    bought = per_cutoff(labellable(purchases(actions), products), {cutoff.day: cutoff.labels for cutoff in cutoffs})
     return merge_label_evidence(
         touched.selectExpr("cutoff", *PAIR, "true AS is_candidate", "0 AS label").unionByName(
             bought.selectExpr("cutoff", *PAIR, "false AS is_candidate", "1 AS label")
@@ -86,7 +86,7 @@ def lookback_recall(actions: DataFrame, products: DataFrame, cutoff: Cutoff, loo
     A pair is a candidate for every look-back that reaches its latest action, so one pass over the pairs serves all.
     """
     touched = with_known(in_period(actions, Period.before(cutoff.day, max(lookbacks))), PAIR)
-    bought = catalogue_purchases(in_period(actions, cutoff.labels), products)
+    bought = labellable(purchases(in_period(actions, cutoff.labels)), products)
     days_back = F.datediff(F.expr(date_sql(cutoff.day)), action_date())
     pairs = (
         stack([touched.select(*PAIR, days_back.alias("days_back")), bought.selectExpr(*PAIR, "1 AS bought")])

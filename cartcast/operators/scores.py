@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.domain import PAIR, TRIPLE
 from cartcast.operators.joins import lookup, with_known
-from cartcast.operators.labels import per_cutoff
+from cartcast.operators.labels import labellable, per_cutoff, purchases
 from cartcast.operators.ranking import first_rows, with_rank
 from cartcast.periods import Period, date_sql
 
@@ -43,10 +43,13 @@ def roll_up(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return usable_predictions(predictions).groupBy(*groups, *TRIPLE).agg(*totals)
 
 
-def with_outcome(predictions: DataFrame, bought: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Add `label`: 1 if the prediction's pair is in `bought`, however often, and 0 otherwise."""
+def with_outcome(
+    predictions: DataFrame, actions: DataFrame, products: DataFrame, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add `label`: 1 if `actions` hold any purchase of the prediction's pair and its SKU is in the catalogue."""
     keys = [*groups, *PAIR]
-    positives = bought.select(*keys).distinct().withColumn("label", F.lit(1))
+    # Removing repeats after the join would reuse its partitions, and Spark would then not split a best-selling SKU.
+    positives = labellable(purchases(actions).select(*keys).distinct(), products).withColumn("label", F.lit(1))
     return lookup(predictions, positives, keys).fillna(0, ["label"])
 
 

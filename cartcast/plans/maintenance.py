@@ -22,7 +22,7 @@ from cartcast.periods import Cutoff, Period, date_sql
 from cartcast.sources.deliveries import accepted_records, check_lines, rejected_lines
 from cartcast.storage.files import child
 from cartcast.storage.merge_table import MergeTable
-from cartcast.storage.workspace import scratch_folder, written
+from cartcast.storage.workspace import Scratch
 
 
 def latest_load_date(actions: DataFrame) -> date:
@@ -157,8 +157,8 @@ class Catalogue:
 
     def apply_files(self, files: DataFrame) -> None:
         """Merge the accepted lines of the product files among `files`, and set their faulty lines aside."""
-        with scratch_folder(self.spark) as scratch:
-            checked = written(check_lines(files, "products"), child(scratch, "lines"))
+        with Scratch(self.spark) as scratch:
+            checked = scratch.write(check_lines(files, "products"))
             changes = self._newest(accepted_records(checked, "products").withColumn("is_new", F.lit(True)))
             run_concurrently(
                 self.spark, lambda: self.table.merge(changes), lambda: self.rejected.merge(rejected_lines(checked))

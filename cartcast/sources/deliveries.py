@@ -22,8 +22,7 @@ from cartcast.functions.parsing import parse_field
 from cartcast.operators.dimensions import user_profile
 from cartcast.sources.exports import replace_table
 from cartcast.sources.schemas import CSV_COLUMNS
-from cartcast.storage.files import child
-from cartcast.storage.workspace import scratch_folder, written
+from cartcast.storage.workspace import Scratch
 
 # The fields that must not be empty. The log has none: guests act, too.
 FEED_KEYS = {"actions": (), "users": ("user_id",), "products": ("sku_id",), "reviews": ("dt", "sku_id")}
@@ -141,8 +140,8 @@ def load_feed(files: DataFrame, feed: str, output_dir: str) -> LoadedFeed:
     """
     spark = files.sparkSession
     lines = check_lines(files, feed).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    with scratch_folder(spark) as scratch:
-        checked = written(lines, child(scratch, "lines"))
+    with Scratch(spark) as scratch:
+        checked = scratch.write(lines)
         return LoadedFeed(
             *run_concurrently(
                 spark,

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -40,25 +39,26 @@ class Files:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """The Hadoop file system that serves `path`, and the path as that file system takes it."""
         located = self._path_class(str(path))
         return located.getFileSystem(self._conf), located
 
     def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def info(self, path: str) -> FileInfo:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         status = system.getFileStatus(located)
         return FileInfo(status.isFile(), status.getLen(), status.getModificationTime())
 
     def total_bytes(self, folder: str) -> int:
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         return system.getContentSummary(located).getLength()
 
     def read_json(self, path: str) -> Any:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -67,7 +67,7 @@ class Files:
 
     def write_json(self, path: str, content: Any) -> None:
         """Write `content` to `path` in place. Dates are written in ISO form."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.create(located, True)
         try:
             stream.write(json.dumps(content, indent=2, default=str).encode())
@@ -76,7 +76,7 @@ class Files:
 
     def publish_json(self, path: str, content: Any) -> bool:
         """Make `path` appear with all of `content` or not at all. Return False if it was there already."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         if system.exists(located):
             return False
         draft = child(located.getParent().toString(), unique_name("_draft"))
@@ -97,18 +97,7 @@ class Files:
         return target
 
     def _move(self, source: str, target: str) -> None:
-        system, located = self._locate(target)
+        system, located = self.locate(target)
         system.mkdirs(located.getParent())
         if not system.rename(self._path_class(source), located):
             raise OSError(f"could not move {source} to {target}")
-
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder inside `parent`, and remove that folder again afterwards."""
-        path = child(parent, unique_name("scratch"))
-        system, located = self._locate(path)
-        system.mkdirs(located)
-        try:
-            yield path
-        finally:
-            system.delete(located, True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,22 +36,50 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(_checkpoint_folder(spark), unique_name(purpose))
 
 
-def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A new folder on the shared file system that lasts for one `with` block."""
-    return Files(spark).temporary_folder(_checkpoint_folder(spark))
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and freeze its content and partitions, safe from the loss of executors."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as Parquet to a path that must not exist yet, and read them back.
 
     Unlike a checkpoint, the result has a known size, so Spark broadcasts it when it is small, and later steps read
     only the columns they need.
     """
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Temporary tables on the shared file system, in a new folder that lasts for one `with` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._files = Files(spark)
+        self._folder = new_folder(spark, "scratch")
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove()
+
+    def new_path(self) -> str:
+        return child(self._folder, unique_name("folder"))
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """`rows`, read back from a temporary table."""
+        name = unique_name("table")
+        table = written(rows, child(self._folder, name), partition_by)
+        self._names[table] = name
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Free the space of a table from `write` before the block ends."""
+        self._remove(self._names.pop(table))
+
+    def _remove(self, *names: str) -> None:
+        system, located = self._files.locate(child(self._folder, *names))
+        system.delete(located, True)

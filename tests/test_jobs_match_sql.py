@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,6 +16,7 @@ UNUSUAL_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+STATIC_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def statement_of(job):
@@ -22,21 +24,22 @@ def statement_of(job):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.fixture(params=[job for job in all_jobs().values() if statement_of(job)], ids=lambda job: job.__name__)
-def job(request):
-    return request.param
+JOBS = [job for job in all_jobs().values() if statement_of(job)]
+SESSIONS = {"medium_shop": {}, "odd_shop": UNUSUAL_SESSION, "small_shop": STATIC_PLANS, "empty_shop": {}}
 
 
-def test_on_typical_tables(spark, medium_shop, job):
-    expected = run_sql(medium_shop, statement_of(job))
-    assert expected.num_rows > 0
-    assert_same(job(spark, medium_shop), expected)
+@pytest.fixture(scope="module", params=SESSIONS)
+def runs(request, spark):
+    """A shop, and the pending result of each selected job on it. The jobs run side by side and share one store."""
+    shop = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with settings(spark, SESSIONS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield shop, {job: pool.submit(lambda job: job(spark, shop).toArrow(), job) for job in JOBS if job in selected}
 
 
-def test_on_odd_rows_in_an_unusual_session(spark, odd_shop, job):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_same(job(spark, odd_shop), run_sql(odd_shop, statement_of(job)))
-
-
-def test_on_empty_tables(spark, empty_shop, job):
-    assert_same(job(spark, empty_shop), run_sql(empty_shop, statement_of(job)))
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_the_job_returns_what_its_statement_says(runs, job, medium_shop):
+    shop, results = runs
+    expected = run_sql(shop, statement_of(job))
+    assert expected.num_rows > 0 or shop != medium_shop
+    assert_same(results[job].result(), expected)

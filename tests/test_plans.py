@@ -12,6 +12,7 @@ from cartcast.operators import conversion, counts, decay, shares
 from cartcast.operators.joins import lookup_each
 from cartcast.operators.ranking import with_rank
 from cartcast.operators.sampling import with_holdout
+from cartcast.operators.scores import with_outcome
 from cartcast.sources.deliveries import faulty_lines
 from cartcast.sources.tables import ShopTables
 from tests.compare import rows_of, settings
@@ -85,6 +86,12 @@ def test_several_large_tables_cost_the_facts_one_join_that_can_be_split(spark, s
     assert plan.count("LeftOuter") == plan.count("skew=true") == 1
 
 
+def test_the_purchases_of_a_best_seller_are_split_when_they_meet_the_catalogue(spark, skewed_log, tables):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(with_outcome(tables.sku_scores, skewed_log.withColumn("type", F.lit(2)), tables.products))
+    assert re.search(r"skew=true.*LeftSemi", plan)
+
+
 def test_a_holdout_is_marked_without_shuffling_the_rows(spark, small_shop):
     assert "Exchange hashpartitioning" not in final_plan(with_holdout(labelling.labelled_candidates(spark, small_shop)))
 

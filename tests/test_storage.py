@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cartcast.sources.tables import ShopTables
 from cartcast.storage.blocks import BlockKey, BlockStore
 from cartcast.storage.merge_table import MAX_PARTS, MergeTable
 from cartcast.storage.snapshots import SnapshotStore
-from cartcast.storage.workspace import new_folder, scratch_folder
+from cartcast.storage.workspace import Scratch, new_folder
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shops import action, write_table
 
@@ -119,10 +120,12 @@ def test_a_failed_merge_changes_neither_rows_nor_progress(spark, tmp_path):
 def test_working_folders_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert shared in new_folder(spark, "anything")
-    with scratch_folder(spark) as scratch:
-        spark.range(1).write.parquet(f"{scratch}/ids")
-    assert shared in scratch
-    assert not Path(scratch.removeprefix("file:")).exists()
+    with Scratch(spark) as scratch:
+        tables = [scratch.write(spark.range(1)) for _ in range(2)]
+        first, second = (Path(urlparse(table.inputFiles()[0]).path) for table in tables)
+        scratch.release(tables[0])
+        assert first.is_relative_to(shared) and not first.exists() and second.exists()
+    assert not second.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
