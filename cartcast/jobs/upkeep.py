@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK, weeks_up_to
 from cartcast.jobs.features import user_category_counts
 from cartcast.periods import Cutoff
-from cartcast.plans.maintenance import Catalogue, DailyCounts, RepairableLabels, RollingCounts, latest_load_date
+from cartcast.plans.maintenance import Catalogue, DailyCounts, RepairableLabels, RollingCounts
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.snapshots import SnapshotStore
 from cartcast.storage.workspace import new_folder
@@ -45,7 +45,7 @@ def daily_counts_upsert(
     """
     actions = ShopTables.in_folder(spark, data_dir).actions
     counts = DailyCounts(spark, output_dir or new_folder(spark, "daily_counts"))
-    for through in (*deliveries, latest_load_date(actions)):
+    for through in (*deliveries, date.max):
         counts.merge_delivery(actions, through)
     return counts.read()
 
@@ -67,8 +67,8 @@ def late_label_repair(
     """Save the labels as they stood when their week ended, repair them from later rows, and show what changed."""
     tables = ShopTables.in_folder(spark, data_dir)
     labels = RepairableLabels(spark, output_dir or new_folder(spark, "labels"), cutoff)
-    for through in (cutoff.labels.end, latest_load_date(tables.actions)):
-        labels.merge_delivery(tables.actions, tables.products, through)
+    labels.merge_delivery(tables.actions, tables.products, through=cutoff.labels.end)
+    labels.merge_delivery(tables.actions, tables.products)
     return labels.read()
 
 

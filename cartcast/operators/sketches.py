@@ -24,7 +24,9 @@ def category_reach(actions: DataFrame, products: DataFrame, period: Period) -> D
     """Per category and action type: the exact number of actions, and estimates of its users and user-shop pairs."""
 
     def distinct(value: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_PRECISION}))"
+        # A sketch's own estimate depends on the order in which it met its values. That of a union does not.
+        sketch = f"hll_sketch_agg({value}, {DISTINCT_PRECISION})"
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
     user_shop = "IF(user_id IS NULL OR shop_id IS NULL, NULL, xxhash64(user_id, shop_id))"
     recent = in_period(actions, period).where(KNOWN_TYPE)

@@ -6,6 +6,7 @@ complete once it is there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,23 @@ from cartcast.storage.merge_table import MergeTable
 from cartcast.storage.workspace import Scratch
 
 
-def latest_load_date(actions: DataFrame) -> date:
-    """The day of the newest delivery in the log; the earliest possible day if the log is empty."""
-    return actions.agg(F.max("load_date")).first()[0] or date.min
+def _latest_load(actions: DataFrame, seen: date, through: date = date.max) -> date:
+    """The newest load date up to `through` that the log really has, or `seen` if none is newer than that."""
+    if through <= seen:
+        return seen
+    unseen = actions.where(f"load_date > {date_sql(seen)} AND load_date <= {date_sql(through)}")
+    return unseen.agg(F.max("load_date")).first()[0] or seen
 
 
-def _not_yet_merged(actions: DataFrame, table: MergeTable, through: date) -> DataFrame | None:
-    """The rows loaded up to `through` that `table` has not seen, or None if it is that far already."""
-    arrived = actions.where(f"load_date <= {date_sql(through)}")
-    if table.progress is None:
-        return arrived
-    seen = date.fromisoformat(table.progress)
-    return arrived.where(f"load_date > {date_sql(seen)}") if through > seen else None
+def _merge_new_rows(
+    table: MergeTable, actions: DataFrame, through: date, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge the summary of the rows loaded up to `through` that `table` has not taken in yet."""
+    seen = date.fromisoformat(table.progress) if table.exists else None
+    latest = _latest_load(actions, seen or date.min, through)
+    if latest != seen:
+        unseen = actions if seen is None else actions.where(f"load_date > {date_sql(seen)}")
+        table.merge(summarise(unseen.where(f"load_date <= {date_sql(latest)}")), latest)
 
 
 class DailyCounts:
@@ -47,17 +53,18 @@ class DailyCounts:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, self._add_up, sort_by="action_date")
 
-    def merge_delivery(self, actions: DataFrame, through: date) -> None:
+    def merge_delivery(self, actions: DataFrame, through: date = date.max) -> None:
         """Take in the rows loaded up to `through`. Those taken in before are skipped, so a replay counts once."""
-        delivery = _not_yet_merged(actions, self.table, through)
-        if delivery is not None:
-            dated = with_known(delivery, ["action_time"]).withColumn("action_date", action_date())
-            counts = tally(dated, self.KEYS, load_date=F.col("load_date")).groupBy(*self.KEYS)
-            self.table.merge(counts.agg(*sums_by_type(), F.expr("max(load_date) AS last_load_date")), through)
+        _merge_new_rows(self.table, actions, through, self._count)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _count(self, delivery: DataFrame) -> DataFrame:
+        dated = with_known(delivery, ["action_time"]).withColumn("action_date", action_date())
+        per_key = tally(dated, self.KEYS, load_date=F.col("load_date")).groupBy(*self.KEYS)
+        return per_key.agg(*sums_by_type(), F.expr("max(load_date) AS last_load_date"))
+
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.KEYS).agg(*sums_of(TYPE_COUNTS), F.expr("max(last_load_date) AS last_load_date"))
 
@@ -77,14 +84,16 @@ class RollingCounts:
         Rows that arrived since the last move are the exception. They are added wherever they fall in the new window,
         and are not taken out of the old one, which never held them.
         """
-        window, loaded, stored = Period.before(cutoff, self.days), latest_load_date(actions), self.table.progress
+        window, stored = Period.before(cutoff, self.days), self.table.progress
         if stored is None:
+            loaded = _latest_load(actions, date.min)
             changes = in_period(actions, window).withColumn("n", F.lit(1))
         else:
             start, end, seen = (date.fromisoformat(stored[key]) for key in ("start", "end", "loaded"))
             if window.start < start or window.end < end:
                 raise ValueError(f"the counts cover {Period(start, end)} and cannot move back to {window}")
-            if window == Period(start, end) and loaded <= seen:
+            loaded = _latest_load(actions, seen)
+            if window == Period(start, end) and loaded == seen:
                 return
             entering = Period(max(end, window.start), window.end).holds_time()
             expiring = Period(start, min(end, window.start)).holds_time()
@@ -117,15 +126,16 @@ class RepairableLabels:
 
     def __init__(self, spark: SparkSession, path: str, cutoff: Cutoff) -> None:
         self.cutoff = cutoff
-        self.table = MergeTable(spark, path, self._strongest)
+        self.table = MergeTable(spark, path, self._strongest, definition=f"labels for {cutoff}")
 
-    def merge_delivery(self, actions: DataFrame, products: DataFrame, through: date) -> None:
+    def merge_delivery(self, actions: DataFrame, products: DataFrame, through: date = date.max) -> None:
         """Take in the rows loaded up to `through`. The first call saves the labels, and later ones repair them."""
-        delivery = _not_yet_merged(actions, self.table, through)
-        if delivery is not None:
-            first_label = "int(NULL)" if self.table.exists else "IF(is_candidate, label, NULL)"
-            evidence = label_evidence(delivery, products, [self.cutoff]).drop("cutoff")
-            self.table.merge(evidence.withColumn("old_label", F.expr(first_label)), through)
+        first_label = F.expr("int(NULL)" if self.table.exists else "IF(is_candidate, label, NULL)")
+
+        def evidence(delivery: DataFrame) -> DataFrame:
+            return label_evidence(delivery, products, [self.cutoff]).drop("cutoff").withColumn("old_label", first_label)
+
+        _merge_new_rows(self.table, actions, through, evidence)
 
     def read(self) -> DataFrame:
         """The candidates with their label, the one first saved, and the kind of `repair` that lies between the two."""

@@ -18,7 +18,8 @@ class MergeTable:
 
     `combine` reduces any rows of the table's schema to one per key, for example by adding counts or keeping the
     newest. It must not matter in which order or grouping it meets them. Files are sorted by the key column `sort_by`,
-    if there is one, so that a reader who filters on it skips most of their pages.
+    if there is one, so that a reader who filters on it skips most of their pages. A table that was started with another
+    `definition`, such as other dates, is refused.
 
     A merge writes only the changed keys, as a new part, so its cost follows the change and not the table. Reading
     combines the parts, and parts are folded together once the newer ones outweigh an older one. Each step becomes
@@ -27,12 +28,18 @@ class MergeTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], sort_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        sort_by: str | None = None,
+        definition: str = "",
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self._combine = combine
         self._sort_by = sort_by
+        self._definition = definition
         self._files = Files(spark)
         self._version = 0
         self._commit: dict[str, Any] = {"parts": [], "progress": None}
@@ -84,7 +91,12 @@ class MergeTable:
         name = unique_name("part")
         (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(child(self.path, name))
         part = {"name": name, "bytes": self._files.total_bytes(child(self.path, name))}
-        commit = {"parts": [*kept, part], "progress": progress, "schema": rows.schema.jsonValue()}
+        commit = {
+            "definition": self._definition,
+            "parts": [*kept, part],
+            "progress": progress,
+            "schema": rows.schema.jsonValue(),
+        }
         if not self._files.publish_json(self._commit_path(self._version + 1), commit):
             raise RuntimeError(f"another writer changed {self.path} during this merge")
         self._latest()
@@ -101,5 +113,8 @@ class MergeTable:
             else:
                 stride //= 2
         if version != self._version:
-            self._commit, self._version = self._files.read_json(self._commit_path(version)), version
+            commit = self._files.read_json(self._commit_path(version))
+            if commit["definition"] != self._definition:
+                raise ValueError(f"{self.path} holds {commit['definition']!r}, not {self._definition!r}")
+            self._commit, self._version = commit, version
         return self._commit

@@ -23,7 +23,7 @@ class LiveProductConversion(LiveTable):
     """Each SKU's action counts and conversion ratios over all actions from `since` on."""
 
     def __init__(self, tables: ShopTables, path: str, since: date) -> None:
-        super().__init__(tables, path)
+        super().__init__(tables, path, f"product conversion since {since}")
         self.since = since
 
     def relevant(self, actions: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ class LiveCategoryWindows(LiveTable):
     """Each category's action counts over the `days` before every midnight."""
 
     def __init__(self, tables: ShopTables, path: str, days: int = 7) -> None:
-        super().__init__(tables, path)
+        super().__init__(tables, path, f"category counts over {days} days")
         self.days = days
 
     def summarise(self, actions: DataFrame) -> DataFrame:
@@ -57,6 +57,9 @@ class LiveCategoryWindows(LiveTable):
 class LiveDecayedCounts(LiveTable):
     """Recency-weighted counts per user, category and shop, each as of the midnight after its latest action."""
 
+    def __init__(self, tables: ShopTables, path: str) -> None:
+        super().__init__(tables, path, "decayed counts")
+
     def summarise(self, actions: DataFrame) -> DataFrame:
         return running_decayed_counts(actions, self.tables.products)
 
@@ -68,7 +71,7 @@ class LiveCandidateLabels(LiveTable):
     """The labelled candidates of several cutoffs. A purchase may arrive before the action that makes its candidate."""
 
     def __init__(self, tables: ShopTables, path: str, cutoffs: Sequence[Cutoff]) -> None:
-        super().__init__(tables, path)
+        super().__init__(tables, path, f"labels for {', '.join(map(str, cutoffs))}")
         self.cutoffs = cutoffs
 
     def summarise(self, actions: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ class LiveTable(ABC):
     stream sees SKUs that were listed after its start.
     """
 
-    def __init__(self, tables: ShopTables, path: str) -> None:
+    def __init__(self, tables: ShopTables, path: str, definition: str) -> None:
         self.spark = tables.spark
         self.tables = tables
         self.path = str(path)
-        self.table = MergeTable(self.spark, child(path, "table"), self.combine)
+        self.table = MergeTable(self.spark, child(path, "table"), self.combine, definition=definition)
 
     def relevant(self, actions: DataFrame) -> DataFrame:
         """The rows and columns that the result needs. This is applied to the stream, so it reaches the file scan."""

@@ -29,7 +29,7 @@ class LiveForecastScore(LiveTable):
     """
 
     def __init__(self, tables: ShopTables, path: str, selected: DataFrame, week: Period) -> None:
-        super().__init__(tables, path)
+        super().__init__(tables, path, f"matched purchases of {week}")
         self.week = week
         self.figures = MergeTable(self.spark, child(path, "figures"), self._of_latest_batch)
         self.forecast = BlockStore(self.spark, self.path).table(

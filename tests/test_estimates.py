@@ -6,8 +6,11 @@ from collections import defaultdict
 import pytest
 
 from cartcast.jobs import features_sql, inspection, scoring
+from cartcast.jobs.calendar import THIS_WEEK
 from cartcast.jobs.common_sql import ALL_TRIPLES, actions_between
-from tests.compare import rows_of, run_sql
+from cartcast.operators.sketches import category_reach
+from cartcast.sources.schemas import PRODUCTS
+from tests.compare import frame, rows_of, run_sql
 
 
 @pytest.fixture(params=["large_shop", "odd_shop", "empty_shop"])
@@ -33,6 +36,20 @@ def test_reach_is_within_five_percent(spark, shop):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_reach_does_not_depend_on_repeats_order_or_partitions(spark):
+    log = spark.range(120_000, numPartitions=1).selectExpr(
+        "id % CAST(power(10, id % 5 + 1) + 1 AS BIGINT) AS user_id",
+        "id % 2 AS sku_id",
+        "TIMESTAMP_NTZ '2018-04-01 00:00:00' AS action_time",
+        "int(id % 5 + 1) AS type",
+    )
+    products = frame(spark, PRODUCTS, [(0, 1, 1, 7), (1, 1, None, 8)])
+    once = rows_of(category_reach(log, products, THIS_WEEK.history).drop("n_actions"))
+    assert {row[-1] for row in once if row[0] == 8} == {0}
+    for variant in (log.union(log).repartition(7), log.sortWithinPartitions("user_id"), log.repartition(40)):
+        assert rows_of(category_reach(variant, products, THIS_WEEK.history).drop("n_actions")) == once
+
+
 def test_sketched_thresholds_stand_close_to_their_ranks(spark, shop):
     negated = defaultdict(list)
     for cutoff, value in rows_of(run_sql(shop, f"SELECT cutoff, -score::DOUBLE FROM {ALL_TRIPLES}")):

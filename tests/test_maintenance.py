@@ -9,7 +9,7 @@ from cartcast.jobs import loading_sql, upkeep, upkeep_sql
 from cartcast.jobs.calendar import LAST_WEEK
 from cartcast.operators.counts import in_period, type_counts
 from cartcast.periods import Period
-from cartcast.plans.maintenance import Catalogue, RepairableLabels, RollingCounts
+from cartcast.plans.maintenance import Catalogue, DailyCounts, RepairableLabels, RollingCounts
 from cartcast.sources.schemas import ACTIONS, PRODUCTS
 from cartcast.sources.tables import ShopTables
 from tests.compare import assert_same, frame, rows_of, run_sql
@@ -32,6 +32,13 @@ def test_running_twice_on_one_store_equals_running_once(spark, odd_shop, tmp_pat
     assert_same(job(spark, odd_shop, output_dir=str(tmp_path)), run_sql(odd_shop, getattr(upkeep_sql, name.upper())))
 
 
+def test_asking_for_days_that_have_not_arrived_does_not_skip_them_later(spark, odd_shop, tmp_path):
+    log, counts = ShopTables.in_folder(spark, odd_shop).actions, DailyCounts(spark, str(tmp_path))
+    counts.merge_delivery(log.where("load_date <= '2018-04-01'"), through=date(2018, 4, 16))
+    counts.merge_delivery(log)
+    assert_same(counts.read(), run_sql(odd_shop, upkeep_sql.DAILY_COUNTS_UPSERT))
+
+
 def test_rolling_counts_stay_right_with_late_rows_and_long_jumps(spark, odd_shop, tmp_path):
     log = ShopTables.in_folder(spark, odd_shop).actions
     known_pairs = set()
@@ -69,6 +76,8 @@ def test_late_rows_add_candidates_and_turn_labels(spark, tmp_path):
         (2, 10, 1, 0, "updated"),
         (3, 10, 1, None, "inserted"),
     ]
+    with pytest.raises(ValueError, match="holds 'labels for 2018-04-09"):
+        RepairableLabels(spark, str(tmp_path), LAST_WEEK.shifted(1)).read()
 
 
 def test_product_files_can_be_applied_in_any_order_and_again(spark, odd_shop, tmp_path):
