@@ -9,12 +9,13 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartcast import __version__
 from cartcast.storage.files import Files, child, unique_name
 from cartcast.storage.workspace import shared_folder
 
@@ -22,6 +23,20 @@ log = logging.getLogger(__name__)
 
 RECEIPT = "finished.json"
 
+# The packages whose code decides what a block or a model holds.
+COMPUTING_PACKAGES = ("", ".functions", ".operators", ".models", ".plans", ".sources")
+
+
+@cache
+def code_digest() -> str:
+    """Changes with the library's logic, so that a new release never reads what an older one computed."""
+    digest = hashlib.sha256()
+    for package in COMPUTING_PACKAGES:
+        for module in sorted(resources.files(f"cartcast{package}").iterdir(), key=lambda entry: entry.name):
+            if module.name.endswith(".py"):
+                digest.update(module.read_bytes())
+    return digest.hexdigest()
+
 
 @dataclass(frozen=True)
 class BlockKey:
@@ -33,12 +48,12 @@ class BlockKey:
 
     @property
     def folder_name(self) -> str:
-        identity = json.dumps([__version__, self.parameters], sort_keys=True, default=str)
+        identity = json.dumps([code_digest(), self.parameters], sort_keys=True, default=str)
         return f"{self.dates}_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
 
 class BlockStore:
-    """Keeps each block under `<root>/<name>/<dates>_<digest of the parameters>`.
+    """Keeps each block under `<root>/<name>/<dates>_<digest of parameters and code>`.
 
     Every attempt writes to a new folder, and only a receipt published afterwards makes it the finished one. An attempt
     that was cut short is therefore never read, and nothing is ever overwritten or deleted.

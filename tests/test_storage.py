@@ -46,6 +46,13 @@ def test_a_half_written_block_is_never_taken_for_a_finished_one(spark, tmp_path)
     assert BlockStore(spark, str(tmp_path)).table(key, lambda: pytest.fail("built again")).count() == 10
 
 
+def test_a_block_from_other_code_is_not_reused(spark, tmp_path, monkeypatch):
+    store, key = BlockStore(spark, str(tmp_path)), BlockKey("ids", "2018-04-09")
+    store.table(key, lambda: spark.range(1))
+    monkeypatch.setattr("cartcast.storage.blocks.code_digest", lambda: "another release")
+    assert store.table(key, lambda: spark.range(2)).count() == 2
+
+
 def test_a_restart_builds_only_what_is_missing(spark, small_shop, tmp_path):
     tables = ShopTables.in_folder(spark, small_shop)
     stopped = Datasets(tables, BlockStore(spark, str(tmp_path)))
