@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cartcast.operators.joins import stack
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by name, in whatever order they stand, and ignore any others.
+    """Read the columns of `schema` by name, in whatever order each file has them, and ignore any others.
 
-    An empty field is null. A missing column, a value that does not parse, or files whose headers differ stop the job
-    rather than feed wrong values into a forecast.
+    An empty field is null. A missing column or a value that does not parse stops the job rather than feed wrong values
+    into a forecast.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", encoding="UTF-8")
+    return stack(_read_layout(spark, paths, schema) for paths in _files_by_header(spark, path))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Spark applies one header to all files of a read, so files are read in groups that share theirs."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) == 1:
+        return [[path]]
+    headers = (
+        lines.where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
+        .groupBy("file_path")
+        .agg(F.expr("min_by(value, place) AS header"))
+    )
+    layouts = headers.groupBy("header").agg(F.expr("collect_list(file_path) AS urls")).collect()
+    return [[unquote(url) for url in layout.urls] for layout in layouts] if len(layouts) > 1 else [[path]]
+
+
+def _read_layout(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    text = spark.read.csv(paths, header=True, enforceSchema=False, mode="FAILFAST", encoding="UTF-8")
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; its header is {text.columns}")
+        raise ValueError(f"{paths[0]} lacks the columns {missing}; its header is {text.columns}")
     return text.select(*[_typed(field) for field in schema])
 
 
