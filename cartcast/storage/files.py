@@ -57,23 +57,29 @@ class Files:
         system, located = self.locate(folder)
         return system.getContentSummary(located).getLength()
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str) -> bytes:
         system, located = self.locate(path)
         stream = system.open(located)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Write `content` to `path` in place. Dates are written in ISO form."""
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self.locate(path)
         stream = system.create(located, True)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Write `content` to `path` in place. Dates are written in ISO form."""
+        self.write_bytes(path, json.dumps(content, indent=2, default=str).encode())
+
     def publish_json(self, path: str, content: Any) -> bool:
         """Make `path` appear with all of `content` or not at all. Return False if it was there already."""
         system, located = self.locate(path)
@@ -101,3 +107,27 @@ class Files:
         system.mkdirs(located.getParent())
         if not system.rename(self._path_class(source), located):
             raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolders:
+    """Names new folders under `parent`, and frees them on request. It never removes one that it did not name itself."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._files = Files(spark)
+        self._parent = parent
+        self._made: dict[str, str] = {}
+
+    def new_name(self, prefix: str) -> str:
+        name = unique_name(prefix)
+        self._made[name] = child(self._parent, name)
+        return name
+
+    def qualified(self, name: str) -> str:
+        """The absolute path of `name`, with its file system."""
+        system, located = self._files.locate(child(self._parent, name))
+        return system.makeQualified(located).toString()
+
+    def free(self, name: str) -> None:
+        if name in self._made:
+            system, located = self._files.locate(self._made.pop(name))
+            system.delete(located, True)
