@@ -66,7 +66,7 @@ def with_list_verdict(
     host, path = _host_and_path(F.col(url_col))
     # What lies beyond the deepest pattern cannot matter, so all captures of a site and day are often judged as one.
     visit = F.struct(
-        F.substring_index(host, ".", max_labels).alias("host"),
+        F.substring_index(host, ".", -max_labels).alias("host"),
         F.substring_index(path, "/", max_segments).alias("path"),
         F.col(time_col).try_cast("date").alias("day"),
     )
@@ -93,4 +93,4 @@ def with_list_verdict(
 def _host_and_path(address: Column) -> tuple[Column, Column]:
     """Both in lower case, the host without a final dot and the path without doubled or final slashes."""
     host, path = (F.regexp_extract(F.lower(address.cast("string")), ADDRESS, group) for group in (1, 2))
-    return F.rtrim(host, F.lit(".")), F.rtrim(F.regexp_replace(path, "//+", "/"), F.lit("/"))
+    return F.btrim(host, F.lit(".")), F.regexp_replace(path, "/(?=/|$)", "")
