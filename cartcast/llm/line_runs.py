@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,6 @@ from cartcast.llm.frames import private_name
 from cartcast.storage.commits import CommitLog
 from cartcast.storage.files import OwnFolders
 
-RUN_SCHEMA = "line BINARY, n_docs BIGINT"
-
 
 class LineRuns:
     """An index, kept in the folder `path` by a single writer, that knows which lines are in `min_docs` documents.
@@ -77,7 +74,7 @@ class LineRuns:
     def _merged(self, runs: list[dict[str, Any]]) -> DataFrame:
         if not runs:
             return self.spark.range(0).selectExpr("binary(NULL) AS line", "id AS n_docs")
-        return reduce(DataFrame.union, map(self._read_run, runs)).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
+        return self._read_runs(runs).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
 
     # Spark knows a folder's buckets only from a catalogue entry. Dropping that entry again leaves the files alone.
 
@@ -88,12 +85,13 @@ class LineRuns:
         self.spark.sql(f"DROP TABLE {table}")
         return {"name": name, "level": level}
 
-    def _read_run(self, run: dict[str, Any]) -> DataFrame:
-        table = f"line_run{private_name()}"
-        location = self._folders.qualified(run["name"]).replace("\\", "\\\\").replace("'", "\\'")
+    def _read_runs(self, runs: list[dict[str, Any]]) -> DataFrame:
+        """The runs as one table, so that one task reads the same bucket of all of them."""
+        table = f"line_runs{private_name()}"
+        folders = self._folders.qualified("{" + ",".join(run["name"] for run in runs) + "}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({RUN_SCHEMA}) USING parquet CLUSTERED BY (line) SORTED BY (line)"
-            f" INTO {self._log.latest()['buckets']} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {table} (line BINARY, n_docs BIGINT) USING parquet CLUSTERED BY (line) SORTED BY (line)"
+            f" INTO {self._log.latest()['buckets']} BUCKETS LOCATION {folders!r}"
         )
         rows = self.spark.table(table)
         self.spark.sql(f"DROP TABLE {table}")
