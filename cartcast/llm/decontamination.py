@@ -2,8 +2,8 @@
 
 Every window of words holds several k-grams, and the one with the least hash is its fingerprint. Neighbouring windows
 mostly choose the same one, so few fingerprints stand for a text. Equal windows always choose equal fingerprints, so no
-shared window can be missed (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Where the fingerprints of a document and
-the benchmark meet, the hit is extended to the windows around it, and these are compared word for word.
+shared window can be missed (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Where the fingerprints of a document
+and the benchmark meet, the hit is extended to the windows around it, and these are compared word for word.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.frames import ascii_lower, private_name, row_key, with_results
+from cartcast.llm.frames import ascii_lower, bind, private_name, row_key, with_results
 from cartcast.operators.joins import stack
 from cartcast.storage.workspace import Scratch, checkpointed
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The other characters are listed one by one,
+# which Java's regular expressions look up in a table; ranges would be tried in turn, at four times the cost.
+SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 # The benchmark's tables are broadcast only if it has at most so many bytes of windows; otherwise the joins shuffle.
 MAX_BROADCAST_BYTES = 64 << 20
 BYTES_PER_WINDOW = 48
@@ -38,20 +39,30 @@ class Winnowing:
     def width(self) -> int:
         return self.span - self.k + 1
 
-    def fingerprint_of_start(self, words: str) -> Column:
+    def grams(self, words: Column) -> Column:
+        """The rolling hash of the k-gram that starts at each word, and null where too few words are left."""
+
+        def roll(hashes: Column) -> Column:
+            grams = hashes
+            for offset in range(1, self.k):
+                following = F.slice(hashes, offset + 1, F.size(hashes))
+                grams = F.zip_with(grams, following, lambda gram, word: F.shiftleft(gram, 1).bitwiseXOR(word))
+            return grams
+
+        return bind(F.transform(words, lambda word: F.xxhash64(word)), roll)
+
+    def fingerprint_of_start(self, words: Column) -> Column:
         """The fingerprint of the first `span` words of an array."""
-        return F.array_min(F.array([F.xxhash64(F.slice(words, first + 1, self.k)) for first in range(self.width)]))
+        return F.array_min(F.slice(self.grams(words), 1, self.width))
 
     def select(self, texts: DataFrame, reach: int) -> DataFrame:
         """The fingerprints of `texts` (row, words), each with the `start` of the first window that chose it.
 
         Its `context` has the words from there on, enough for `reach` words from any window that can have chosen it.
         """
-        grams = f"transform(sequence(1, size(words) - {self.k - 1}), i -> xxhash64(slice(words, i, {self.k})))"
-        # An outer explode keeps the optimiser from computing the arrays once more, just to see if they are empty.
-        windows = texts.selectExpr("*", f"IF(size(words) >= {self.span}, {grams}, NULL) AS grams").selectExpr(
-            "*", f"explode_outer(sequence(0, array_size(grams) - {self.width})) AS start"
-        )
+        grams = F.when(F.size("words") >= self.span, self.grams(F.col("words")))
+        starts = F.expr(f"explode(sequence(0, array_size(grams) - {self.span}))")
+        windows = texts.withColumn("grams", grams).withColumn("start", starts)
         least = ", ".join(f"grams[start + {offset}]" for offset in range(self.width))
         # Of equal hashes the last is chosen, so the choice is new if it has just come in or if a smaller one just left.
         is_new = f"start = 0 OR grams[start + {self.width - 1}] = fingerprint OR get(grams, start - 1) < fingerprint"
@@ -64,7 +75,11 @@ class Winnowing:
 
 def words(text_col: str) -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), F.lit(WORD), 0)
+    return _split(ascii_lower(F.col(text_col).cast("string")))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATOR), "")
 
 
 def with_contamination(
@@ -88,7 +103,7 @@ def with_contamination(
         }
 
     # Counting comes before the join, so that the texts are not shuffled for a caller who only wants the figures.
-    n_words = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = F.size(_split(F.col(text_col).cast("string"))).cast("long")
     return with_results(docs.withColumn("n_words", n_words), row_key(id_col, text_col), hits, columns)
 
 
@@ -136,9 +151,7 @@ def _matches(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFr
     """All occurrences in `texts` of the windows that have one of these `lengths`, some of them more than once."""
     winnowing = Winnowing(min(lengths))
     windows = windows.where(F.col("length").isin(lengths))
-    wanted = windows.withColumn("words", F.split("phrase", " ")).select(
-        winnowing.fingerprint_of_start("words").alias("fingerprint")
-    )
+    wanted = windows.select(winnowing.fingerprint_of_start(F.split("phrase", " ")).alias("fingerprint"))
     hits = winnowing.select(texts, reach=max(lengths)).join(wanted, "fingerprint", "semi")
     extended = (
         hits.withColumn("shift", F.explode(F.lit(list(range(winnowing.width)))))
