@@ -52,7 +52,7 @@ class BlockSizes:
 
 @dataclass(frozen=True)
 class BandJoin:
-    """Links two texts if they share a band, pass `is_candidate` and have a Jaccard similarity of `threshold` or more."""
+    """Links two texts if they share a band, pass `is_candidate` and reach a Jaccard similarity of `threshold`."""
 
     minhash: MinHash
     threshold: float

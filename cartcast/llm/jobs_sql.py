@@ -6,17 +6,20 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM texts WHERE is_item AND len(words) > 0
 ), runs AS (
-    SELECT id, size, unnest(generate_series(1, len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
+    SELECT id, size, unnest(range(1, len(words) - size + 2)) AS start,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
 ), hits AS (
-    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR) FILTER (item_id NOTNULL)) AS items
+    SELECT id, count(DISTINCT word) AS n_hit,
+        list_sort(list(DISTINCT item_id::VARCHAR) FILTER (item_id NOTNULL)) AS items
     FROM (SELECT id, item_id, unnest(range(start, start + size)) AS word FROM runs JOIN windows USING (phrase, size))
     GROUP BY id
 )

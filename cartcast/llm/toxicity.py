@@ -119,7 +119,9 @@ def fit_toxicity(
     return learner.fit(examples.rows, examples.labels == 1, prior)
 
 
-def with_toxicity(docs: DataFrame, model: LinearModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+def with_toxicity(
+    docs: DataFrame, model: LinearModel, text_col: str = "text", score_col: str = "toxicity"
+) -> DataFrame:
     """Add a score from 0 to 1; from 0.5 on, a text is taken to be toxic.
 
     Null, empty and wordless texts get the lowest score that the model gives. Nothing is shuffled.

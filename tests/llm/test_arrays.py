@@ -13,7 +13,7 @@ from cartcast.llm.sparse import SparseRows
 from tests.llm.corpora import WORD, shingle_set
 
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
-pieces = st.sampled_from(["a", "B", "é", "É", "7", "😀", "longer-than-eight", "longerthaneight", " ", "\n", ",", "\x00"])
+pieces = st.sampled_from(["a", "B", "é", "É", "7", "😀", "overeight", "overeighty", " ", "\n", ",", "\x00"])
 batches = st.lists(st.lists(pieces, max_size=25).map("".join), min_size=1, max_size=6)
 
 

@@ -57,7 +57,8 @@ def test_no_window_is_missed_among_many_tied_fingerprints(spark, monkeypatch, wi
 
 def test_odd_rows_and_items(spark):
     item = prose(random.Random(1), 30, "bb")
-    items = [(1, item), (1, item), (10, item), (2, "ONE"), (None, "without an id"), (3, None), (4, "?"), (5, "iß σας")]
+    items = [(1, item), (1, item), (10, item), (2, "ONE"), (None, "without an id")]
+    items += [(3, None), (4, "?"), (5, "iß σας")]
     nine, ten = (" ".join(item.split()[5:stop]) for stop in (14, 15))
     rows = [*ODD_ROWS, (1, nine), (2, f"x {ten}.\n{ten}"), (3, f"{corpora.long_text()} {item}")]
     assert_marked_right(spark, rows, items)

@@ -40,7 +40,8 @@ def test_a_signature_holds_the_minima_of_the_universal_hashes():
     minhash, hashed = MinHash(bands=3, band_size=2), shingles(pa.array([prose(random.Random(0), 40), ""]), 5)
     permutations = list(zip(*minhash.permutations[:, :, 0].tolist()))
     expected = [
-        [min((a * (x >> 32) + b) % 2**64 >> 32 for x in row.tolist()) % 2**16 for a, b in permutations] for row in hashed
+        [min((a * (x >> 32) + b) % 2**64 >> 32 for x in row.tolist()) % 2**16 for a, b in permutations]
+        for row in hashed
     ]
     assert minhash.values(minhash.signatures(hashed)).tolist() == expected
 

@@ -30,7 +30,8 @@ def replay(entries, url, fetched_at):
     covering = []
     for entry in standing.values():
         domain, _, folder = entry[1].partition("/")
-        if entry[2] != "remove" and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(folder and f"{folder}/"):
+        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(folder and f"{folder}/")
+        if covers and entry[2] != "remove":
             covering.append((-len(domain), -len(folder), entry[2] != "block", entry))
     return min(covering)[-1] if covering else (None,) * 4
 
