@@ -42,12 +42,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row, or a whole shorter item, with the benchmark. Null texts stay."""
+    """Drop documents that share ten words in a row, or a whole shorter item, with the benchmark. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a sampled segmentation as `piece_ids`, with `n_pieces` and `lossless`. Null and empty texts have no pieces."""
+    """Add a sampled segmentation as `piece_ids`, with `n_pieces` and `lossless`. Null and empty texts get no ids."""
     return with_pieces(docs, PieceVocabulary.load(spark))
 
 
