@@ -1,12 +1,11 @@
 """Stored tables that are kept up to date from new deliveries, instead of being rebuilt from the whole log.
 
-The tables that follow the log remember the last `load_date` they have taken in. They assume that a day's load is
-complete once it is there.
+The tables that follow the log remember which files and load dates they have taken in, so each row counts exactly once,
+in whichever file and run it arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +21,11 @@ from cartcast.operators.labels import candidates_among, label_evidence
 from cartcast.periods import Cutoff, Period, date_sql
 from cartcast.sources.deliveries import accepted_records, check_lines, rejected_lines
 from cartcast.storage.files import child
+from cartcast.storage.intake import LogIntake
 from cartcast.storage.merge_table import MergeTable
 from cartcast.storage.workspace import Scratch
 
 
-def _latest_load(actions: DataFrame, seen: date, through: date = date.max) -> date:
-    """The newest load date up to `through` that the log really has, or `seen` if none is newer than that."""
-    if through <= seen:
-        return seen
-    unseen = actions.where(f"load_date > {date_sql(seen)} AND load_date <= {date_sql(through)}")
-    return unseen.agg(F.max("load_date")).first()[0] or seen
-
-
-def _merge_new_rows(
-    table: MergeTable, actions: DataFrame, through: date, summarise: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge the summary of the rows loaded up to `through` that `table` has not taken in yet."""
-    seen = date.fromisoformat(table.progress) if table.exists else None
-    latest = _latest_load(actions, seen or date.min, through)
-    if latest != seen:
-        unseen = actions if seen is None else actions.where(f"load_date > {date_sql(seen)}")
-        table.merge(summarise(unseen.where(f"load_date <= {date_sql(latest)}")), latest)
-
-
 class DailyCounts:
     """Action counts per day, user and SKU. A late row adds to the day on which it happened."""
 
@@ -52,10 +33,13 @@ class DailyCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, self._add_up, sort_by="action_date")
+        self._intake = LogIntake(self.table)
 
     def merge_delivery(self, actions: DataFrame, through: date = date.max) -> None:
         """Take in the rows loaded up to `through`. Those taken in before are skipped, so a replay counts once."""
-        _merge_new_rows(self.table, actions, through, self._count)
+        with self._intake.arrivals(actions, through) as arrived:
+            if arrived.load_dates or not self.table.exists:
+                self.table.merge(self._count(arrived.new_rows(actions)), arrived.progress)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -77,6 +61,7 @@ class RollingCounts:
     def __init__(self, spark: SparkSession, path: str, days: int) -> None:
         self.days = days
         self.table = MergeTable(spark, path, self._add_up)
+        self._intake = LogIntake(self.table)
 
     def move_to(self, actions: DataFrame, cutoff: date) -> None:
         """Add the days that enter the window and take out those that expire; the days in between are not read again.
@@ -85,28 +70,26 @@ class RollingCounts:
         and are not taken out of the old one, which never held them.
         """
         window, stored = Period.before(cutoff, self.days), self.table.progress
-        if stored is None:
-            loaded = _latest_load(actions, date.min)
-            changes = in_period(actions, window).withColumn("n", F.lit(1))
-        else:
-            start, end, seen = (date.fromisoformat(stored[key]) for key in ("start", "end", "loaded"))
-            if window.start < start or window.end < end:
-                raise ValueError(f"the counts cover {Period(start, end)} and cannot move back to {window}")
-            loaded = _latest_load(actions, seen)
-            if window == Period(start, end) and loaded == seen:
+        held = Period(window.start, window.start)
+        if stored is not None:
+            held = Period(date.fromisoformat(stored["start"]), date.fromisoformat(stored["end"]))
+        if window.start < held.start or window.end < held.end:
+            raise ValueError(f"the counts cover {held} and cannot move back to {window}")
+
+        with self._intake.arrivals(actions) as arrived:
+            if window == held and not arrived.load_dates:
                 return
-            entering = Period(max(end, window.start), window.end).holds_time()
-            expiring = Period(start, min(end, window.start)).holds_time()
-            unseen = F.expr(f"load_date > {date_sql(seen)}")
-            added, removed = entering | (unseen & window.holds_time()), expiring & ~unseen
-            changes = actions.where(added | removed).withColumn("n", F.when(added, 1).otherwise(-1))
-
-        per_pair = with_known(changes, PAIR).groupBy(*PAIR).agg(F.expr("sum(n) AS n_actions"), *sums_by_type())
-        self.table.merge(
-            per_pair.withColumn("since", F.expr(date_sql(cutoff))),
-            {"start": window.start, "end": window.end, "loaded": loaded},
-            rewrite=True,
-        )
+            entering = Period(max(held.end, window.start), window.end).holds_time()
+            expiring = Period(held.start, min(held.end, window.start)).holds_time()
+            rows = arrived.flagged(actions.where(entering | expiring | (window.holds_time() & arrived.may_be_new())))
+            added, removed = entering | (F.col("is_new") & window.holds_time()), expiring & ~F.col("is_new")
+            changes = rows.where(added | removed).withColumn("n", F.when(added, 1).otherwise(-1))
+            per_pair = with_known(changes, PAIR).groupBy(*PAIR).agg(F.expr("sum(n) AS n_actions"), *sums_by_type())
+            self.table.merge(
+                per_pair.withColumn("since", F.expr(date_sql(cutoff))),
+                {"start": window.start, "end": window.end, **arrived.progress},
+                rewrite=True,
+            )
 
     def read(self) -> DataFrame:
         """The counts, with `is_new` for the pairs that entered the table at the current cutoff."""
@@ -127,15 +110,15 @@ class RepairableLabels:
     def __init__(self, spark: SparkSession, path: str, cutoff: Cutoff) -> None:
         self.cutoff = cutoff
         self.table = MergeTable(spark, path, self._strongest, definition=f"labels for {cutoff}")
+        self._intake = LogIntake(self.table)
 
     def merge_delivery(self, actions: DataFrame, products: DataFrame, through: date = date.max) -> None:
         """Take in the rows loaded up to `through`. The first call saves the labels, and later ones repair them."""
         first_label = F.expr("int(NULL)" if self.table.exists else "IF(is_candidate, label, NULL)")
-
-        def evidence(delivery: DataFrame) -> DataFrame:
-            return label_evidence(delivery, products, [self.cutoff]).drop("cutoff").withColumn("old_label", first_label)
-
-        _merge_new_rows(self.table, actions, through, evidence)
+        with self._intake.arrivals(actions, through) as arrived:
+            if arrived.load_dates or not self.table.exists:
+                evidence = label_evidence(arrived.new_rows(actions), products, [self.cutoff])
+                self.table.merge(evidence.drop("cutoff").withColumn("old_label", first_label), arrived.progress)
 
     def read(self) -> DataFrame:
         """The candidates with their label, the one first saved, and the kind of `repair` that lies between the two."""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ class ShopTables:
         self.spark = spark
         self.paths = {name: str(path) for name, path in paths.items()}
         self.file_format = file_format
-        self._versions: dict[str, str] = {}
+        self._digests: dict[str, dict[str, int]] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> ShopTables:
@@ -65,16 +68,21 @@ class ShopTables:
         """Delivered CSV files waiting to be loaded, one row per file."""
         return self.read("export_files")
 
-    def version(self, name: str) -> str:
-        """A string that changes whenever a file of the table is added, removed or rewritten."""
-        if name not in self._versions:
-            self._versions[name] = f"{self.paths[name]}@{self._describe_files(self.paths[name])}"
-        return self._versions[name]
+    def version(self, name: str, before: date = date.max) -> str:
+        """A string that changes whenever a file of the table is added, removed or rewritten.
 
-    def _describe_files(self, path: str) -> str:
+        Of a table that is divided by `action_date`, only the days `before` the given one count.
+        """
+        if name not in self._digests:
+            self._digests[name] = self._digests_by_day(self.paths[name])
+        digests = [digest for day, digest in self._digests[name].items() if day < before.isoformat()]
+        return f"{self.paths[name]}@{len(digests)}:{reduce(xor, digests, 0)}"
+
+    def _digests_by_day(self, path: str) -> dict[str, int]:
+        """Files that belong to no one day are listed under the empty string."""
         files = Files(self.spark)
         if files.exists(path) and (info := files.info(path)).is_file:
-            return f"{info.length}:{info.modified_ms}"
+            return {"": info.length << 64 | info.modified_ms}
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}:{digest}"
+        by_day = listing.groupBy(F.regexp_extract("path", "/action_date=([0-9-]{10})/", 1))
+        return dict(by_day.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())

@@ -6,12 +6,14 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
 REPLACED = "_replaced"
+REPLACING = "_replacing"
 
 
 def child(folder: str, *names: str) -> str:
@@ -57,6 +59,25 @@ class Files:
         system, located = self.locate(folder)
         return system.getContentSummary(located).getLength()
 
+    def names_in(self, folder: str) -> list[str]:
+        """What lies directly in `folder`; nothing if there is no such folder."""
+        system, located = self.locate(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(located)] if system.exists(located) else []
+
+    def first_line(self, path: str) -> str | None:
+        """The first line of a plain or compressed text file, or None if it is empty. The rest is not read."""
+        system, located = self.locate(path)
+        codec = self._codecs.getCodec(located)
+        stream = codec.createInputStream(system.open(located)) if codec else system.open(located)
+        try:
+            return self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    @cached_property
+    def _codecs(self) -> Any:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+
     def read_bytes(self, path: str) -> bytes:
         system, located = self.locate(path)
         stream = system.open(located)
@@ -92,16 +113,31 @@ class Files:
     def replace_folder(self, parent: str, name: str, write: Callable[[str], None]) -> str:
         """Have `write` fill a new folder, then put that in the place of `<parent>/<name>` and return its path.
 
-        If `write` fails, readers keep seeing the earlier content. The earlier content is not destroyed either: it is
-        kept under `<parent>/_replaced`, from where a bad run can be rolled back.
+        If `write` fails, readers keep seeing the earlier content. The earlier content is not destroyed either: it waits
+        in `<parent>/_replacing` until the new folder stands, and is then kept under `<parent>/_replaced`, from where a
+        bad run can be rolled back. If a run stopped in between, the next one first puts the earlier content back.
         """
         draft, target = child(parent, unique_name("_draft")), child(parent, name)
+        self._settle(parent, name)
         write(draft)
-        if self.exists(target):
-            self._move(target, child(parent, REPLACED, unique_name(name)))
-        self._move(draft, target)
+        try:
+            if self.exists(target):
+                self._move(target, child(parent, REPLACING, name))
+            self._move(draft, target)
+        finally:
+            self._settle(parent, name)
         return target
 
+    def half_replaced(self, parent: str) -> list[str]:
+        """Where the folders lie that have left their place in `parent` without a new one having taken it yet."""
+        waiting = self.names_in(child(parent, REPLACING))
+        return [child(parent, REPLACING, name) for name in waiting if not self.exists(child(parent, name))]
+
+    def _settle(self, parent: str, name: str) -> None:
+        waiting, target = child(parent, REPLACING, name), child(parent, name)
+        if self.exists(waiting):
+            self._move(waiting, child(parent, REPLACED, unique_name(name)) if self.exists(target) else target)
+
     def _move(self, source: str, target: str) -> None:
         system, located = self.locate(target)
         system.mkdirs(located.getParent())
@@ -119,12 +155,15 @@ class OwnFolders:
 
     def new_name(self, prefix: str) -> str:
         name = unique_name(prefix)
-        self._made[name] = child(self._parent, name)
+        self._made[name] = self.path(name)
         return name
 
+    def path(self, name: str) -> str:
+        return child(self._parent, name)
+
     def qualified(self, name: str) -> str:
         """The absolute path of `name`, with its file system."""
-        system, located = self._files.locate(child(self._parent, name))
+        system, located = self._files.locate(self.path(name))
         return system.makeQualified(located).toString()
 
     def free(self, name: str) -> None:

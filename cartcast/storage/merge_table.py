@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartcast.storage.files import Files, child, unique_name
+from cartcast.storage.commits import CommitLog
+from cartcast.storage.files import Files, OwnFolders
 
 MAX_PARTS = 8
 
@@ -25,6 +28,9 @@ class MergeTable:
     combines the parts, and parts are folded together once the newer ones outweigh an older one. Each step becomes
     visible through one numbered commit file, which also records the writer's `progress`. After a stop, the table and
     its progress therefore always agree, and the writer can tell which changes are already in.
+
+    Parts that this object wrote are freed once they have been out of use for `grace_seconds`, which gives readers
+    elsewhere time to finish. Parts behind a frame that it handed out itself are never freed.
     """
 
     def __init__(
@@ -34,30 +40,32 @@ class MergeTable:
         combine: Callable[[DataFrame], DataFrame],
         sort_by: str | None = None,
         definition: str = "",
+        grace_seconds: float = 0,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self._combine = combine
         self._sort_by = sort_by
-        self._definition = definition
-        self._files = Files(spark)
-        self._version = 0
-        self._commit: dict[str, Any] = {"parts": [], "progress": None}
+        self._grace_seconds = grace_seconds
+        self._log = CommitLog(spark, self.path, definition, empty={"parts": [], "progress": None})
+        self._folders = OwnFolders(spark, self.path)
+        self._kept_until: dict[str, float] = {}
 
     @property
     def exists(self) -> bool:
-        return bool(self._latest()["parts"])
+        return bool(self._log.latest()["parts"])
 
     @property
     def progress(self) -> Any:
         """What the writer passed with the last merge; None before the first."""
-        return self._latest()["progress"]
+        return self._log.latest()["progress"]
 
     def read(self) -> DataFrame:
         """The table as of the last commit. Later merges do not disturb the returned frame."""
-        parts = self._latest()["parts"]
+        parts = self._log.latest()["parts"]
         if not parts:
             raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
+        self._kept_until |= {part["name"]: math.inf for part in parts}
         return self._rows(parts) if len(parts) == 1 else self._combine(self._rows(parts))
 
     def merge(self, changes: DataFrame, progress: Any = None, rewrite: bool = False) -> None:
@@ -65,12 +73,12 @@ class MergeTable:
 
         With `rewrite`, the whole table is written anew in the same pass, which is cheaper when most keys change.
         """
-        parts = self._latest()["parts"]
+        parts = self._log.latest()["parts"]
         if rewrite and parts:
             changes, parts = self._combine(self._rows(parts).unionByName(changes)), []
         self._publish(parts, changes, progress)
 
-        sizes = [part["bytes"] for part in self._commit["parts"]]
+        sizes = [part["bytes"] for part in self._log.latest()["parts"]]
         outweighed = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= size)
         self._fold(min(next(outweighed, len(sizes)), MAX_PARTS - 1))
 
@@ -79,42 +87,23 @@ class MergeTable:
         self._fold(0)
 
     def _fold(self, first: int) -> None:
-        parts = self._latest()["parts"]
+        parts = self._log.latest()["parts"]
         if len(parts) - first > 1:
-            self._publish(parts[:first], self._combine(self._rows(parts[first:])), self._commit["progress"])
+            self._publish(parts[:first], self._combine(self._rows(parts[first:])), self.progress)
 
     def _rows(self, parts: list[dict[str, Any]]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._commit["schema"]))
-        return reader.parquet(*[child(self.path, part["name"]) for part in parts])
+        reader = self.spark.read.schema(StructType.fromJson(self._log.latest()["schema"]))
+        return reader.parquet(*[self._folders.path(part["name"]) for part in parts])
 
     def _publish(self, kept: list[dict[str, Any]], rows: DataFrame, progress: Any) -> None:
-        name = unique_name("part")
-        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(child(self.path, name))
-        part = {"name": name, "bytes": self._files.total_bytes(child(self.path, name))}
-        commit = {
-            "definition": self._definition,
-            "parts": [*kept, part],
-            "progress": progress,
-            "schema": rows.schema.jsonValue(),
-        }
-        if not self._files.publish_json(self._commit_path(self._version + 1), commit):
-            raise RuntimeError(f"another writer changed {self.path} during this merge")
-        self._latest()
-
-    def _commit_path(self, version: int) -> str:
-        return child(self.path, "commits", f"{version:010d}.json")
-
-    def _latest(self) -> dict[str, Any]:
-        """The newest commit, found by probing in growing strides instead of listing all of them."""
-        version, stride = self._version, 1
-        while stride:
-            if self._files.exists(self._commit_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._version:
-            commit = self._files.read_json(self._commit_path(version))
-            if commit["definition"] != self._definition:
-                raise ValueError(f"{self.path} holds {commit['definition']!r}, not {self._definition!r}")
-            self._commit, self._version = commit, version
-        return self._commit
+        before, name = self._log.latest()["parts"], self._folders.new_name("part")
+        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(self._folders.path(name))
+        part = {"name": name, "bytes": Files(self.spark).total_bytes(self._folders.path(name))}
+        self._log.commit({"parts": [*kept, part], "progress": progress, "schema": rows.schema.jsonValue()})
+
+        now = time.monotonic()
+        for folded in before[len(kept) :]:
+            self._kept_until.setdefault(folded["name"], now + self._grace_seconds)
+        for expired in [name for name, until in self._kept_until.items() if until <= now]:
+            self._folders.free(expired)
+            del self._kept_until[expired]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.periods import date_sql
-from cartcast.storage.files import Files
+from cartcast.storage.files import REPLACING, Files, child
 
 
 class SnapshotStore:
@@ -23,7 +24,12 @@ class SnapshotStore:
         Files(self.spark).replace_folder(self.path, f"as_of={as_of.isoformat()}", rows.write.parquet)
 
     def read(self, as_of: date | None = None) -> DataFrame:
-        """The snapshot for `as_of`, or all snapshots."""
-        table = self.spark.read.parquet(self.path)
+        """The snapshot for `as_of`, or all snapshots. One whose replacement was cut short is read as it was before."""
+        files, folders = Files(self.spark), []
+        if waiting := files.half_replaced(self.path):
+            folders.append(self.spark.read.option("basePath", child(self.path, REPLACING)).parquet(*waiting))
+        if not waiting or any(name.startswith("as_of=") for name in files.names_in(self.path)):
+            folders.append(self.spark.read.parquet(self.path))
+        table = reduce(DataFrame.unionByName, folders)
         table = table.select(F.col("as_of").cast("date"), *table.drop("as_of").columns)
         return table if as_of is None else table.where(f"as_of = {date_sql(as_of)}")

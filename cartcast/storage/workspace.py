@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.storage.files import Files, child, unique_name
+from cartcast.storage.files import OwnFolders, child, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,20 +14,20 @@ _setup_lock = threading.Lock()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's own folder under the shared one."""
+    """This application's own folder under the shared one. A single machine without the setting uses its warehouse."""
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get(CHECKPOINT_SETTING, None)
             if shared is None and not (context.master == "local" or context.master.startswith("local[")):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cartcast-"))
+            context.setCheckpointDir(shared or child(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
         return context.getCheckpointDir()
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder that later applications with the same setting will find again."""
-    return child(spark.conf.get(CHECKPOINT_SETTING, None) or _checkpoint_folder(spark), "cartcast", name)
+    """A folder beside this application's own, which later applications with the same settings will find again."""
+    return child(_checkpoint_folder(spark).rpartition("/")[0], "cartcast", name)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,30 +55,27 @@ class Scratch:
     """Temporary tables on the shared file system, in a new folder that lasts for one `with` block."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._files = Files(spark)
-        self._folder = new_folder(spark, "scratch")
+        self._parent = OwnFolders(spark, _checkpoint_folder(spark))
+        self._name = self._parent.new_name("scratch")
+        self._folders = OwnFolders(spark, self._parent.path(self._name))
         self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._remove()
+        self._parent.free(self._name)
 
     def new_path(self) -> str:
-        return child(self._folder, unique_name("folder"))
+        return self._folders.path(self._folders.new_name("folder"))
 
     def write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """`rows`, read back from a temporary table."""
-        name = unique_name("table")
-        table = written(rows, child(self._folder, name), partition_by)
+        name = self._folders.new_name("table")
+        table = written(rows, self._folders.path(name), partition_by)
         self._names[table] = name
         return table
 
     def release(self, table: DataFrame) -> None:
         """Free the space of a table from `write` before the block ends."""
-        self._remove(self._names.pop(table))
-
-    def _remove(self, *names: str) -> None:
-        system, located = self._files.locate(child(self._folder, *names))
-        system.delete(located, True)
+        self._folders.free(self._names.pop(table))

@@ -14,7 +14,7 @@ from cartcast.operators.conversion import conversion_ratios
 from cartcast.operators.counts import sums_of, type_counts
 from cartcast.operators.decay import merge_decayed_counts, running_decayed_counts
 from cartcast.operators.labels import candidates_among, label_evidence, merge_label_evidence
-from cartcast.periods import Cutoff, midnight_sql
+from cartcast.periods import Cutoff, Period, midnight_sql
 from cartcast.sources.tables import ShopTables
 from cartcast.streaming.live_table import LiveTable
 
@@ -74,6 +74,10 @@ class LiveCandidateLabels(LiveTable):
         super().__init__(tables, path, f"labels for {', '.join(map(str, cutoffs))}")
         self.cutoffs = cutoffs
 
+    def relevant(self, actions: DataFrame) -> DataFrame:
+        days = [day for cutoff in self.cutoffs for day in (cutoff.candidates.start, cutoff.labels.end)]
+        return super().relevant(actions).where(Period(min(days), max(days)).holds_time() if days else "false")
+
     def summarise(self, actions: DataFrame) -> DataFrame:
         return label_evidence(actions, self.tables.products, self.cutoffs)
 

@@ -15,6 +15,9 @@ from cartcast.storage.files import child
 from cartcast.storage.merge_table import MergeTable
 from cartcast.streaming.source import action_stream, await_all, triggered
 
+# How long a query on a live table may run before the stream frees the files that it started with.
+READER_SECONDS = 3600
+
 
 class LiveTable(ABC):
     """A result that is kept current from the log in `tables`, and stored under `path` with the stream's checkpoint.
@@ -28,7 +31,9 @@ class LiveTable(ABC):
         self.spark = tables.spark
         self.tables = tables
         self.path = str(path)
-        self.table = MergeTable(self.spark, child(path, "table"), self.combine, definition=definition)
+        self.table = MergeTable(
+            self.spark, child(path, "table"), self.combine, definition=definition, grace_seconds=READER_SECONDS
+        )
 
     def relevant(self, actions: DataFrame) -> DataFrame:
         """The rows and columns that the result needs. This is applied to the stream, so it reaches the file scan."""

@@ -1,5 +1,7 @@
 """Stored blocks, snapshots and merge tables survive stops and reruns."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,6 +16,7 @@ from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK
 from cartcast.plans.datasets import Datasets
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.blocks import BlockKey, BlockStore
+from cartcast.storage.files import Files
 from cartcast.storage.merge_table import MAX_PARTS, MergeTable
 from cartcast.storage.snapshots import SnapshotStore
 from cartcast.storage.workspace import Scratch, new_folder
@@ -85,6 +88,16 @@ def test_a_new_input_file_rebuilds_only_the_blocks_that_read_it(spark, tmp_path)
     assert run() == (2, ["user_conversion"])
 
 
+def test_a_new_day_of_a_divided_log_leaves_the_blocks_of_earlier_cutoffs_alone(spark, tmp_path):
+    def deliver(user, day):
+        write_table(tmp_path / "log" / f"action_date={day}" / f"{user}.parquet", "actions", [action(user, 1, day, 1)])
+        datasets = Datasets(ShopTables(spark, {"actions": f"{tmp_path}/log"}))
+        return datasets.user_conversion(LAST_WEEK).count(), len(datasets.store.built)
+
+    deliveries = ["2018-04-08", "2018-04-09", "2018-04-08"]
+    assert [deliver(user, day) for user, day in enumerate(deliveries)] == [(1, 1), (1, 0), (2, 1)]
+
+
 def test_saving_a_snapshot_replaces_that_one_only(spark, tmp_path):
     store, first, second = SnapshotStore(spark, str(tmp_path)), date(2018, 4, 9), date(2018, 4, 16)
     store.save(first, spark.range(3))
@@ -98,6 +111,36 @@ def test_saving_a_snapshot_replaces_that_one_only(spark, tmp_path):
     assert files_under(tmp_path / "as_of=2018-04-16") == untouched
 
 
+@pytest.mark.parametrize("other_days", [[], [date(2018, 4, 16)]])
+def test_a_stop_between_the_two_renames_loses_no_snapshot(spark, tmp_path, monkeypatch, other_days):
+    store, day, move = SnapshotStore(spark, str(tmp_path)), date(2018, 4, 9), Files._move
+    for as_of in (day, *other_days):
+        store.save(as_of, spark.range(1))
+
+    def move_and_die(files, source, target):
+        move(files, source, target)
+        patch.setattr(Files, "_move", lambda *_: sys.exit("stopped"))
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "_move", move_and_die)
+        store.save(day, spark.range(5, 6))
+    assert not (tmp_path / "as_of=2018-04-09").exists()
+    assert rows_of(store.read()) == [(as_of, 0) for as_of in (day, *other_days)]
+    store.save(day, spark.range(7, 8))
+    assert rows_of(store.read(day)) == [(day, 7)]
+
+
+@pytest.mark.parametrize(("grace_seconds", "parts_left"), [(0, 1), (3600, 3)])
+def test_folded_parts_are_freed_after_their_grace(spark, tmp_path, grace_seconds, parts_left):
+    table = MergeTable(spark, str(tmp_path), add_up, grace_seconds=grace_seconds)
+    table.merge(ones(spark, 0, 2))
+    table.merge(ones(spark, 0, 50))
+    assert len(list(tmp_path.glob("part-*"))) == parts_left
+    MergeTable(spark, str(tmp_path), add_up).merge(ones(spark, 0, 1), rewrite=True)
+    assert len(list(tmp_path.glob("part-*"))) == parts_left + 1
+    assert rows_of(table.read())[:3] == [(0, 3), (1, 2), (2, 1)]
+
+
 def test_small_merges_neither_rewrite_the_table_nor_pile_up(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), add_up)
     table.merge(ones(spark, 0, 50_000))
@@ -139,3 +182,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+RESTARTED_PROGRAM = """
+import sys
+from pyspark.sql import SparkSession
+from cartcast.storage.blocks import BlockKey, BlockStore
+
+options = {"spark.master": "local[1]", "spark.ui.enabled": "false", "spark.sql.warehouse.dir": sys.argv[1]}
+store = BlockStore(SparkSession.builder.config(map=options).getOrCreate())
+store.artifact(BlockKey("ids", "all"), lambda path: None)
+print(len(store.built), sys.argv[1] in store.root)
+"""
+
+
+def test_without_any_setting_a_second_process_reuses_the_blocks_of_the_first(tmp_path, monkeypatch):
+    monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path))
+    command, root = [sys.executable, "-c", RESTARTED_PROGRAM, str(tmp_path)], Path(__file__).parents[1]
+    assert [subprocess.check_output(command, cwd=root, text=True) for _ in range(2)] == ["1 True\n", "0 True\n"]
