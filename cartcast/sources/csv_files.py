@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cartcast.concurrency import map_concurrently
 from cartcast.operators.joins import stack
+from cartcast.storage.files import Files
+
+# So many files have their first line fetched at a time, which is all waiting for the file system.
+HEADER_READERS = 32
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,17 +28,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Spark applies one header to all files of a read, so files are read in groups that share theirs."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) == 1:
-        return [[path]]
-    headers = (
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
-        .groupBy("file_path")
-        .agg(F.expr("min_by(value, place) AS header"))
-    )
-    layouts = headers.groupBy("header").agg(F.expr("collect_list(file_path) AS urls")).collect()
-    return [[unquote(url) for url in layout.urls] for layout in layouts] if len(layouts) > 1 else [[path]]
+    paths = [unquote(url) for url in spark.read.text(path).inputFiles()]
+    layouts = defaultdict(list)
+    for file, header in zip(paths, map_concurrently(spark, Files(spark).first_line, paths, HEADER_READERS)):
+        if header is not None:
+            layouts[header].append(file)
+    return list(layouts.values()) if len(layouts) > 1 else [[path]]
 
 
 def _read_layout(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

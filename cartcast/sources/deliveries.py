@@ -1,8 +1,8 @@
 """Loading delivered CSV files, in which every file has its own layout and any line may be damaged.
 
-A delivery is a table of `file_id`, `feed`, `delivered_at` and `body`, the file's whole text. Columns are found by
-their exact name in line 1. Fields are split at commas, without quoting or trimming. Every later non-empty line is
-either accepted or set aside with the first reason that applies:
+A delivery is a table of `file_id`, `feed`, `delivered_at` and `body`, the file's whole text, or else files of any
+size on a file system. Columns are found by their exact name in line 1. Fields are split at commas, without quoting or
+trimming. Every later non-empty line is either accepted or set aside with the first reason that applies:
 
 * `header`: a needed column is not named exactly once;
 * `field_count`: the line has more or fewer fields than the header;
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from cartcast.concurrency import run_concurrently
 from cartcast.functions.parsing import parse_field
 from cartcast.operators.dimensions import user_profile
+from cartcast.operators.joins import broadcast_if_small
 from cartcast.sources.exports import replace_table
 from cartcast.sources.schemas import CSV_COLUMNS
+from cartcast.sources.text_files import numbered_lines
 from cartcast.storage.workspace import Scratch
 
 # The fields that must not be empty. The log has none: guests act, too.
@@ -41,21 +43,14 @@ class LoadedFeed:
     rejected: DataFrame
 
 
-def read_delivered_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Turn UTF-8 files on a file system into a delivery for `feed`. A file's id is a hash of its path."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(feed).alias("feed"),
-        F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS delivered_at"),
-        F.expr("CAST(content AS STRING) AS body"),
-    )
-
-
 def check_lines(files: DataFrame, feed: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """One row per non-empty record line of the feed's files: its typed values, and a `reason` if it is faulty."""
+    return _checked(_record_lines(files, [feed], lines_per_chunk), feed)
+
+
+def _checked(lines: DataFrame, feed: str) -> DataFrame:
     names = CSV_COLUMNS[feed].names
-    parsed = _record_lines(files, [feed], lines_per_chunk).withColumns(_typed_values(feed))
+    parsed = lines.withColumns(_typed_values(feed))
     evaluated = parsed.withColumn("reason", _first_fault(feed, {name: F.col(name) for name in names}))
     return evaluated.select(*REJECTED_COLUMNS, "delivered_at", *names)
 
@@ -73,9 +68,6 @@ def _record_lines(files: DataFrame, feeds: list[str], lines_per_chunk: int) -> D
     The header is resolved once per file. The lines then travel in chunks, so that a file which dwarfs the others is
     parsed by many tasks instead of the one that read it.
     """
-    needed = " ".join(f"WHEN '{feed}' THEN array{tuple(CSV_COLUMNS[feed].names)}" for feed in feeds)
-    named_once = "size(_header) - size(array_remove(_header, name)) = 1"
-    position = f"IF({named_once}, int(array_position(_header, name)) - 1, {NOT_NAMED_ONCE})"
     chunks = (
         files.where(F.col("feed").isin(feeds))
         .withColumn("_lines", F.expr(r"split(replace(body, '\r\n', '\n'), '\n')"))
@@ -84,19 +76,28 @@ def _record_lines(files: DataFrame, feeds: list[str], lines_per_chunk: int) -> D
             "file_id",
             "feed",
             "delivered_at",
-            f"transform(CASE feed {needed} END, name -> {position}) AS _positions",
-            "size(_header) AS _width",
+            *_layout(feeds),
             f"posexplode(transform(sequence(1, array_size(_lines), {lines_per_chunk}),"
             f" start -> slice(_lines, start, {lines_per_chunk}))) AS (_chunk_no, _chunk)",
         )
     )
-    return (
-        chunks.hint("rebalance", "file_id", "_chunk_no")
-        .selectExpr("* EXCEPT (_chunk)", "posexplode(_chunk) AS (_offset, line_text)")
-        .withColumn("line_no", F.expr(f"_chunk_no * {lines_per_chunk}L + _offset + 1"))
-        .where("line_no > 1 AND line_text <> ''")
-        .withColumn("_fields", _computed_once(F.split("line_text", ",")))
+    lines = chunks.hint("rebalance", "file_id", "_chunk_no").selectExpr(
+        "* EXCEPT (_chunk)", "posexplode(_chunk) AS (_offset, line_text)"
     )
+    return _with_fields(lines.withColumn("line_no", F.expr(f"_chunk_no * {lines_per_chunk}L + _offset + 1")))
+
+
+def _layout(feeds: list[str]) -> list[str]:
+    """What a file's `_header` says: the `_positions` of the columns that its feed needs, and its `_width`."""
+    needed = " ".join(f"WHEN '{feed}' THEN array{tuple(CSV_COLUMNS[feed].names)}" for feed in feeds)
+    named_once = "size(_header) - size(array_remove(_header, name)) = 1"
+    position = f"IF({named_once}, int(array_position(_header, name)) - 1, {NOT_NAMED_ONCE})"
+    return [f"transform(CASE feed {needed} END, name -> {position}) AS _positions", "size(_header) AS _width"]
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    records = lines.where("line_no > 1 AND line_text <> ''")
+    return records.withColumn("_fields", _computed_once(F.split("line_text", ",")))
 
 
 def _computed_once(value: Column) -> Column:
@@ -138,14 +139,33 @@ def load_feed(files: DataFrame, feed: str, output_dir: str) -> LoadedFeed:
 
     The text is parsed once, into a scratch table from which both outputs take only their own columns.
     """
-    spark = files.sparkSession
-    lines = check_lines(files, feed).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    with Scratch(files.sparkSession) as scratch:
+        return _publish(check_lines(files, feed), feed, output_dir, scratch)
+
+
+def load_files(spark: SparkSession, path: str, feed: str, output_dir: str) -> LoadedFeed:
+    """`load_feed` for UTF-8 files on a file system, each read by as many tasks as it has splits.
+
+    A file's id is a hash of its path, and it counts as delivered when it was last modified, in UTC.
+    """
+
+    def describe(files: DataFrame) -> DataFrame:
+        return files.withColumns({"feed": F.lit(feed), "_header": F.split("first_line", ",")}).selectExpr(
+            "file_id", "feed", "convert_timezone('UTC', modified::TIMESTAMP_NTZ) AS delivered_at", *_layout([feed])
+        )
+
     with Scratch(spark) as scratch:
-        checked = scratch.write(lines)
-        return LoadedFeed(
-            *run_concurrently(
-                spark,
-                lambda: replace_table(accepted_records(checked, feed), output_dir, feed),
-                lambda: replace_table(rejected_lines(checked), output_dir, f"{feed}_rejected"),
-            )
+        lines, files = numbered_lines(spark, path, scratch)
+        records = _with_fields(lines.join(broadcast_if_small(describe(files)), "file_id"))
+        return _publish(_checked(records, feed), feed, output_dir, scratch)
+
+
+def _publish(checked: DataFrame, feed: str, output_dir: str, scratch: Scratch) -> LoadedFeed:
+    checked = scratch.write(checked.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)")))
+    return LoadedFeed(
+        *run_concurrently(
+            checked.sparkSession,
+            lambda: replace_table(accepted_records(checked, feed), output_dir, feed),
+            lambda: replace_table(rejected_lines(checked), output_dir, f"{feed}_rejected"),
         )
+    )

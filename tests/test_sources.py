@@ -1,6 +1,7 @@
 """Reading CSV, loading deliveries and writing exports. All damaged text here is made up for the tests."""
 
 import csv
+import gzip
 import json
 from datetime import date, datetime
 
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs import loading, scoring
 from cartcast.sources.csv_files import read_csv
-from cartcast.sources.deliveries import check_lines, load_feed, read_delivered_files
+from cartcast.sources.deliveries import check_lines, load_feed, load_files
 from cartcast.sources.exports import replace_csv
 from cartcast.sources.schemas import CSV_COLUMNS, EXPORT_FILES
 from cartcast.sources.tables import ShopTables
+from cartcast.sources.text_files import numbered_lines
+from cartcast.storage.files import Files
+from cartcast.storage.workspace import Scratch
 from tests.compare import assert_same, frame, rows_of, settings
 
 
@@ -42,6 +46,12 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
         assert rows_of(read_csv(spark, str(tmp_path), CSV_COLUMNS["products"])) == [(1, 2, 3, 4)] * 100
 
 
+def test_a_header_is_found_without_reading_the_rest_of_the_file(spark, tmp_path):
+    whole = gzip.compress("\n".join(["a,b", *map(str, range(500_000))]).encode())
+    (tmp_path / "cut off.csv.gz").write_bytes(whole[: len(whole) // 2])
+    assert Files(spark).first_line(f"{tmp_path}/cut off.csv.gz") == "a,b"
+
+
 def test_a_csv_value_that_does_not_parse_is_an_error(spark, tmp_path):
     (tmp_path / "products.csv").write_text("sku_id,brand,shop_id,cate\n1,2,3,4.5\n")
     with pytest.raises(PySparkException, match="cate is not a valid bigint: 4.5"):
@@ -61,7 +71,7 @@ def test_each_faulty_line_gets_the_first_reason_that_applies(spark, tmp_path):
     ]
     (inbox / "monday.csv").write_bytes("\r\n".join(lines).encode())
     (inbox / "tuesday.csv").write_text("dt,sku_id,comments\n2018-03-02,7\n")
-    loaded = load_feed(read_delivered_files(spark, str(inbox), "reviews"), "reviews", str(tmp_path / "out"))
+    loaded = load_files(spark, str(inbox), "reviews", str(tmp_path / "out"))
     assert rows_of(loaded.accepted.drop("file_id", "delivered_at")) == [(2, date(2018, 3, 1), 7, 3, None, -1)]
     assert rows_of(loaded.rejected.select("line_no", "reason", "line_text")) == [
         (2, "header", "2018-03-02,7"),
@@ -81,6 +91,30 @@ def test_one_long_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark)
     assert lines.task.value_counts().max() < 1000
 
 
+def test_files_read_in_small_splits_load_like_their_whole_texts(spark, odd_shop, tmp_path):
+    delivered = ShopTables.in_folder(spark, odd_shop).export_files.where("feed = 'products' AND body IS NOT NULL")
+    header = "sku_id,brand,shop_id,cate"
+    endings = [f"{mark}{header}\r\n1,2,3,4{end}" for mark in ("", "\N{BYTE ORDER MARK}") for end in ("\r", "\r\n")]
+    bodies = [row.body * 20 for row in delivered.collect()] + endings
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        in_splits = load_files(spark, f"{tmp_path}/*.csv", "products", f"{tmp_path}/splits")
+    files = frame(spark, EXPORT_FILES, [(key, "products", datetime(2018, 4, 1), b) for key, b in enumerate(bodies)])
+    whole = load_feed(files, "products", f"{tmp_path}/whole")
+    assert_same(*(loaded.accepted.drop("file_id", "delivered_at") for loaded in (in_splits, whole)))
+    assert_same(*(loaded.rejected.drop("file_id") for loaded in (in_splits, whole)))
+
+
+def test_one_large_file_is_read_and_numbered_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("\n".join(map(str, range(1, 20_001))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}), Scratch(spark) as scratch:
+        lines = numbered_lines(spark, str(tmp_path), scratch)[0].withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(lines) == 20_000 and (lines.line_no == lines.line_text.astype(int)).all()
+    assert lines.task.value_counts().max() < 3000
+
+
 def test_loading_again_replaces_both_tables(spark, odd_shop, tmp_path):
     first = loading.load_user_files(spark, odd_shop, str(tmp_path)).toArrow()
     assert_same(loading.load_user_files(spark, odd_shop, str(tmp_path)), first)
