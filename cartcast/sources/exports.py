@@ -29,8 +29,8 @@ def replace_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def export_scores(ranked: DataFrame, output_dir: str, score_column: str) -> DataFrame:
-    """Write every ranked triple to `<output_dir>/scores`, best first when the files are read in name order."""
-    return replace_csv(ranked.select(*TRIPLE, "score_rank", score_column).orderBy("score_rank"), output_dir, "scores")
+    """Write triples to `<output_dir>/scores` in the order that ranking left them: best first, by file name."""
+    return replace_csv(ranked.select(*TRIPLE, "score_rank", score_column), output_dir, "scores")
 
 
 def export_selection(selected: DataFrame, output_dir: str) -> DataFrame:
