@@ -7,22 +7,25 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from cartcast.jobs.listing import all_jobs
-from cartcast.models.settings import PRODUCTION, QUICK
+from cartcast.models.settings import PRODUCTION, QUICK, BoostingSettings
 from cartcast.periods import Cutoff
 from cartcast.plans.datasets import FORECAST_INPUTS
 from cartcast.plans.forecast import forecast_global, forecast_per_category
-from cartcast.sources.deliveries import load_feed, read_delivered_files
+from cartcast.sources.deliveries import load_files
 from cartcast.sources.exports import replace_table
 from cartcast.sources.tables import FORMATS, ShopTables
 from cartcast.storage.blocks import BlockStore
+from cartcast.storage.files import Files
 
 PRESETS = {"production": PRODUCTION, "quick": QUICK}
+WINDOW_LENGTHS = ("feature_days", "candidate_days", "label_days")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,12 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     for table in FORECAST_INPUTS:
         forecast.add_argument(f"--{table}", required=True, help=f"file or folder with the {table}")
     forecast.add_argument("--format", choices=FORMATS, default="parquet", help="format of the inputs")
-    forecast.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day of the week to forecast")
-    forecast.add_argument("--history-start", type=date.fromisoformat, required=True, help="first day of the ratios")
     forecast.add_argument("--output", required=True, help="folder for scores, selection and report")
     forecast.add_argument("--store", help="folder for blocks and models; by default under spark.checkpoint.dir")
     forecast.add_argument("--per-category", action="store_true", help="fit one model per category")
-    forecast.add_argument("--settings", choices=PRESETS, default="production")
+    _add_forecast_options(forecast, dates_required=True)
 
     load = commands.add_parser("load", help="load delivered CSV files of any layout, and set faulty lines aside")
     load.set_defaults(command=_load)
@@ -58,46 +59,75 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    run.add_argument("--cutoff", type=date.fromisoformat)
-    run.add_argument("--history-start", type=date.fromisoformat)
-    run.add_argument("--settings", choices=PRESETS)
     run.add_argument("--output", help="folder for what the job writes, or else for its result; without it, show rows")
+    run.add_argument("--grid", type=json.loads, help='settings to search, as in {"max_depth": [5, 7]}')
+    run.add_argument("--distinct-truth", action="store_true", default=None, help="count a repeated purchase once")
+    _add_forecast_options(run, dates_required=False)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
 
+def _add_forecast_options(command: argparse.ArgumentParser, dates_required: bool) -> None:
+    windows = command.add_argument_group("windows")
+    dated = {"type": date.fromisoformat, "required": dates_required}
+    windows.add_argument("--cutoff", dest="day", help="first day of the window to forecast", **dated)
+    windows.add_argument("--history-start", help="first day of the conversion ratios", **dated)
+    for name in WINDOW_LENGTHS:
+        windows.add_argument(_flag(name), type=int, help=f"by default {getattr(Cutoff, name)}")
+
+    model = command.add_argument_group("model")
+    model.add_argument("--settings", help="production (the default), quick, or the report.json of a search or fit")
+    for name, value in asdict(PRODUCTION).items():
+        model.add_argument(_flag(name), type=type(value), help=f"overrides the settings; in production {value}")
+    model.add_argument("--selection-size", type=int, help="how many triples a forecast per category selects")
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _given(options: argparse.Namespace, *names: str) -> dict[str, Any]:
+    return {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("cartcast").getOrCreate()
 
 
+def _settings(options: argparse.Namespace) -> BoostingSettings:
+    source = options.settings or "production"
+    base = PRESETS.get(source) or BoostingSettings(**Files(_session()).read_json(source)["settings"])
+    return replace(base, **_given(options, *asdict(base)))
+
+
 def _forecast(options: argparse.Namespace) -> None:
+    size = _given(options, "selection_size")
+    if size and not options.per_category:
+        raise SystemExit("--selection-size needs --per-category; one model selects by a tuned threshold")
     spark = _session()
     tables = ShopTables(spark, {table: getattr(options, table) for table in FORECAST_INPUTS}, options.format)
     plan = forecast_per_category if options.per_category else forecast_global
-    cutoff = Cutoff(options.cutoff, options.history_start)
-    result = plan(tables, cutoff, options.output, PRESETS[options.settings], BlockStore(spark, options.store))
+    cutoff = Cutoff(**_given(options, "day", "history_start", *WINDOW_LENGTHS))
+    result = plan(tables, cutoff, options.output, _settings(options), BlockStore(spark, options.store), **size)
     print(json.dumps(result.report, indent=2, default=str))
 
 
 def _load(options: argparse.Namespace) -> None:
-    loaded = load_feed(read_delivered_files(_session(), options.files, options.feed), options.feed, options.output)
+    loaded = load_files(_session(), options.files, options.feed, options.output)
     print(json.dumps({"accepted": loaded.accepted.count(), "rejected": loaded.rejected.count()}))
 
 
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    dates = {name: day for name, day in [("day", options.cutoff), ("history_start", options.history_start)] if day}
-    for name, given in [("cutoff", dates), ("settings", options.settings)]:
-        if given and name not in accepted:
-            raise SystemExit(f"{options.job} takes no {name}")
-
-    arguments = {}
-    if dates:
-        arguments["cutoff"] = replace(accepted["cutoff"].default, **dates)
-    if options.settings:
-        arguments["settings"] = PRESETS[options.settings]
+    arguments = _given(options, "selection_size", "grid", "distinct_truth")
+    if windows := _given(options, "day", "history_start", *WINDOW_LENGTHS):
+        arguments["cutoff"] = replace(accepted["cutoff"].default, **windows) if "cutoff" in accepted else None
+    if _given(options, "settings", *asdict(PRODUCTION)):
+        arguments["settings"] = _settings(options)
+    if refused := [name for name in arguments if name not in accepted]:
+        raise SystemExit(f"{options.job} takes no {refused[0]}")
     if "output_dir" in accepted:
         arguments["output_dir"] = options.output
 

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 INFINITY = "double('Infinity')"
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: str, denominator: str, infinite: bool = True) -> Column:
     """Division in which a nonzero number over 0 is infinite, with that number's sign, and 0/0 is null.
 
-    "Bought without ever browsing" is a signal in its own right, which null would hide.
+    "Bought without ever browsing" is a signal in its own right, which null would hide. For consumers that cannot take
+    infinities, `infinite=False` gives null there too.
     """
+    if not infinite:
+        return share(numerator, denominator)
     return F.expr(
         f"CASE WHEN ({denominator}) = 0 AND ({numerator}) <> 0 THEN signum({numerator}) * {INFINITY} "
         f"ELSE try_divide({numerator}, {denominator}) END"

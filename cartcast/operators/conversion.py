@@ -1,4 +1,7 @@
-"""Ratios of sums: purchases per other action, and good or bad reviews per review."""
+"""Ratios of sums: purchases per other action, and good or bad reviews per review.
+
+A nonzero sum over 0 is infinite, or with `infinite=False` null.
+"""
 
 from __future__ import annotations
 
@@ -20,29 +23,34 @@ def conversion_columns(prefix: str) -> list[str]:
     return [f"{prefix}_action_{t}_ratio" for t in CONVERTING_TYPES]
 
 
-def conversion_ratios(prefix: str) -> list[Column]:
+def conversion_ratios(prefix: str, infinite: bool = True) -> list[Column]:
     """Purchases per browse, follow, review and cart add, from the columns `type_1` to `type_5`."""
     names = conversion_columns(prefix)
-    return [ratio(f"type_{PURCHASE}", f"type_{t}").alias(name) for t, name in zip(CONVERTING_TYPES, names)]
+    return [ratio(f"type_{PURCHASE}", f"type_{t}", infinite).alias(name) for t, name in zip(CONVERTING_TYPES, names)]
 
 
-def user_conversion(actions: DataFrame, period: Period) -> DataFrame:
+def user_conversion(actions: DataFrame, period: Period, infinite: bool = True) -> DataFrame:
     """The conversion ratios of each user who acted in `period`."""
-    return type_counts(in_period(actions, period), ["user_id"]).select("user_id", *conversion_ratios("user"))
+    return type_counts(in_period(actions, period), ["user_id"]).select("user_id", *conversion_ratios("user", infinite))
 
 
-def product_conversion(actions: DataFrame, period: Period) -> DataFrame:
+def product_conversion(actions: DataFrame, period: Period, infinite: bool = True) -> DataFrame:
     """The conversion ratios of each SKU that was acted on in `period`, by users and guests alike."""
-    return type_counts(in_period(actions, period), ["sku_id"]).select("sku_id", *conversion_ratios("product"))
+    return type_counts(in_period(actions, period), ["sku_id"]).select("sku_id", *conversion_ratios("product", infinite))
 
 
-def review_rates(reviews: DataFrame, period: Period) -> DataFrame:
+def review_rates(reviews: DataFrame, period: Period, infinite: bool = True) -> DataFrame:
     """Each SKU's review counts summed over `period`, with the shares of good and of bad reviews."""
-    return _review_sums(reviews, period).select("*", *_review_ratios())
+    return _review_sums(reviews, period).select("*", *_review_ratios(infinite))
 
 
 def shop_conversion(
-    actions: DataFrame, products: DataFrame, reviews: DataFrame, action_period: Period, review_period: Period
+    actions: DataFrame,
+    products: DataFrame,
+    reviews: DataFrame,
+    action_period: Period,
+    review_period: Period,
+    infinite: bool = True,
 ) -> DataFrame:
     """Conversion ratios and review rates for each shop within a category, whether or not it saw any activity.
 
@@ -55,15 +63,15 @@ def shop_conversion(
         .join(_review_sums(reviews, review_period), "sku_id", "left")
     )
     totals = per_sku.groupBy(*keys).agg(F.expr("count(*) AS n_skus"), *_sums_or_zero(*TYPE_COUNTS, *REVIEW_COUNTS))
-    return totals.select(*keys, "n_skus", *conversion_ratios("shop"), *_review_ratios())
+    return totals.select(*keys, "n_skus", *conversion_ratios("shop", infinite), *_review_ratios(infinite))
 
 
 def _review_sums(reviews: DataFrame, period: Period) -> DataFrame:
     return reviews.where(period.holds_date("dt")).groupBy("sku_id").agg(*_sums_or_zero(*REVIEW_COUNTS))
 
 
-def _review_ratios() -> list[Column]:
-    return [ratio(name.removesuffix("_rate"), "comments").alias(name) for name in REVIEW_RATES]
+def _review_ratios(infinite: bool) -> list[Column]:
+    return [ratio(name.removesuffix("_rate"), "comments", infinite).alias(name) for name in REVIEW_RATES]
 
 
 def _sums_or_zero(*columns: str) -> list[Column]:

@@ -1,7 +1,8 @@
 """How good a forecast is: its weighted F-score against real purchases, and the AUC and log-loss of probabilities.
 
 `truth` has one row per purchase. Recall divides distinct hits by those rows, so repeat purchases hold it below 1, and
-a row with a null key counts as a purchase that nothing can hit.
+a row with a null key counts as a purchase that nothing can hit. With `distinct_truth`, recall divides by the distinct
+keys bought instead, so that a perfect forecast scores 1.
 """
 
 from __future__ import annotations
@@ -53,32 +54,35 @@ def key_outcomes(predictions: DataFrame, truth: DataFrame, groups: Sequence[str]
     def counted(keys: DataFrame, grain: str, *kept: str) -> DataFrame:
         matchable = " AND ".join(f"{column} IS NOT NULL" for column in ("score", *GRAINS[grain]))
         predicted, hit = f"int(score IS NOT NULL) AS n_{grain}", f"int({matchable} AND n_truth > 0) AS hits_{grain}"
-        return keys.selectExpr(*groups, "score", predicted, hit, *kept)
+        return keys.selectExpr(*groups, "score", predicted, hit, f"int(n_truth > 0) AS bought_{grain}", *kept)
 
     outcomes = stack([counted(user_cates, "user_cate"), counted(triples, "triple", "n_truth")])
     return outcomes.fillna(0, [*KEY_COUNTS, "n_truth"])
 
 
-def count_selected(outcomes: DataFrame, selected: Column, groups: Sequence[str] = ()) -> DataFrame:
+def count_selected(
+    outcomes: DataFrame, selected: Column, groups: Sequence[str] = (), distinct_truth: bool = False
+) -> DataFrame:
     """Add up the key counts of the outcomes that are `selected`, and the purchases of all."""
+    purchases = ["n_truth", *(f"bought_{grain}" for grain in GRAINS if distinct_truth)]
     return (
         outcomes.withColumn("selected", selected)
         .groupBy(*groups)
         .agg(
-            F.expr("coalesce(sum(n_truth), 0) AS n_truth"),
+            *[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in purchases],
             *[F.expr(f"coalesce(sum({count}) FILTER (WHERE selected), 0) AS {count}") for count in KEY_COUNTS],
         )
     )
 
 
-def with_f_scores(counts: DataFrame) -> DataFrame:
+def with_f_scores(counts: DataFrame, distinct_truth: bool = False) -> DataFrame:
     """Add precision and recall at both grains, `f11`, `f12` and `f_score` to rows of key counts and `n_truth`."""
-    measures = {}
+    measures, actual = {}, {grain: f"bought_{grain}" if distinct_truth else "n_truth" for grain in GRAINS}
     for grain in GRAINS:
         measures[f"precision_{grain}"] = share_or_zero(f"hits_{grain}", f"n_{grain}")
-        measures[f"recall_{grain}"] = share_or_zero(f"hits_{grain}", "n_truth")
-    measures["f11"] = f_measure("hits_user_cate", "n_user_cate", "n_truth", *USER_CATE_WEIGHTS)
-    measures["f12"] = f_measure("hits_triple", "n_triple", "n_truth", *TRIPLE_WEIGHTS)
+        measures[f"recall_{grain}"] = share_or_zero(f"hits_{grain}", actual[grain])
+    measures["f11"] = f_measure("hits_user_cate", "n_user_cate", actual["user_cate"], *USER_CATE_WEIGHTS)
+    measures["f12"] = f_measure("hits_triple", "n_triple", actual["triple"], *TRIPLE_WEIGHTS)
     return counts.withColumns(measures).withColumn("f_score", _blend())
 
 
@@ -87,13 +91,18 @@ def _blend() -> Column:
 
 
 def weighted_f_score(
-    predictions: DataFrame, truth: DataFrame, threshold: Decimal | float | None, groups: Sequence[str] = ()
+    predictions: DataFrame,
+    truth: DataFrame,
+    threshold: Decimal | float | None,
+    groups: Sequence[str] = (),
+    distinct_truth: bool = False,
 ) -> DataFrame:
     """Counts, precision, recall and F-scores of the triples whose summed `pred_prob` reaches `threshold`.
 
     There is one row per group, and without groups exactly one row.
     """
-    return with_f_scores(count_selected(key_outcomes(predictions, truth, groups), reaches(threshold), groups))
+    counts = count_selected(key_outcomes(predictions, truth, groups), reaches(threshold), groups, distinct_truth)
+    return with_f_scores(counts, distinct_truth)
 
 
 def with_hits(selected: DataFrame, truth: DataFrame) -> DataFrame:

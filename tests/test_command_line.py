@@ -19,11 +19,11 @@ def few_trees(monkeypatch):
     monkeypatch.setitem(cli.PRESETS, "quick", BoostingSettings(learning_rate=0.1, min_rows_per_leaf=5, max_rounds=2))
 
 
-def forecast(folder, file_format, output):
+def forecast(folder, file_format, output, *options):
     inputs = [f"--{table}={folder}/{table}.{file_format}" for table in FORECAST_INPUTS]
     dates = ["--cutoff=2018-04-16", "--history-start=2018-02-01"]
     places = [f"--output={output}", f"--store={output}/store"]
-    cli.main(["forecast", *inputs, f"--format={file_format}", *dates, *places, "--settings=quick"])
+    cli.main(["forecast", *inputs, f"--format={file_format}", *dates, *places, "--settings=quick", *options])
     return duckdb.sql(f"SELECT * EXCLUDE (score_rank) FROM '{output}/scores/*.csv'").to_arrow_table()
 
 
@@ -43,6 +43,20 @@ def test_a_forecast_is_the_same_from_csv_without_the_future_and_a_restart_reuses
     assert set((tmp_path / "a" / "store").rglob("*")) == stored
 
 
+def test_a_forecast_takes_windows_a_selection_size_and_the_settings_of_a_report(spark, odd_shop, tmp_path, capsys):
+    (tmp_path / "search.json").write_text(json.dumps({"settings": {"max_depth": 2, "max_rounds": 50}}))
+    model = [f"--settings={tmp_path}/search.json", "--max-rounds=1", "--per-category", "--selection-size=7"]
+    windows = ["--feature-days=10", "--candidate-days=3", "--label-days=5"]
+    scores = forecast(odd_shop, "parquet", tmp_path, *model, *windows)
+    report = json.loads(capsys.readouterr().out)
+    assert (report["settings"]["max_depth"], report["settings"]["max_rounds"], report["n_selected"]) == (2, 1, 7)
+    recent = """SELECT DISTINCT user_id, coalesce(cate, 0) AS cate, coalesce(shop_id, 0) AS shop_id
+        FROM actions LEFT JOIN products USING (sku_id)
+        WHERE action_time >= '2018-04-13' AND action_time < '2018-04-16' AND user_id + sku_id IS NOT NULL"""
+    assert_same(scores.drop_columns("score"), run_sql(odd_shop, recent))
+    assert list((tmp_path / "store" / "decayed_counts").glob("2018-04-01_2018-04-11_*"))
+
+
 def test_delivered_files_are_loaded_whatever_their_layout(spark, tmp_path, capsys):
     # The last line is deliberately cut off, made up for the test.
     (tmp_path / "a.csv").write_text("sku_id,brand,shop_id,cate\n1,2,3,4\n5,6")
