@@ -99,8 +99,8 @@ def share_of_user(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK
 
 def share_of_user_category(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
     """How a SKU compares with the others that the user looked at in its category, by action type."""
-    tables = ShopTables.in_folder(spark, data_dir)
-    return shares.share_of_user_category(tables.actions, tables.products, cutoff.features)
+    datasets = Datasets.in_folder(spark, data_dir)
+    return shares.share_of_user_category(datasets.pair_activity(cutoff), datasets.tables.products)
 
 
 def share_of_product(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
@@ -110,8 +110,8 @@ def share_of_product(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_W
 
 def product_share_of_category(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
     """How much of its category's traffic each catalogue SKU gets, by action type."""
-    tables = ShopTables.in_folder(spark, data_dir)
-    return shares.product_share_of_category(tables.actions, tables.products, cutoff.features)
+    datasets = Datasets.in_folder(spark, data_dir)
+    return shares.product_share_of_category(datasets.pair_activity(cutoff), datasets.tables.products)
 
 
 def candidate_share_features(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:

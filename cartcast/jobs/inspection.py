@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK
-from cartcast.operators import comparison, conversion, quality, sketches
+from cartcast.operators import comparison, conversion, correlation, quality, sketches
 from cartcast.periods import Cutoff
 from cartcast.plans.datasets import NUMERIC_FEATURES, Datasets
 from cartcast.sources.tables import ShopTables
@@ -48,3 +48,9 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK
     """Compare each numeric feature between a training set and the next week's scoring set."""
     training, scoring = Datasets.in_folder(spark, data_dir).training_and_scoring_sets(cutoff)
     return comparison.feature_drift(training, scoring, NUMERIC_FEATURES)
+
+
+def feature_correlation(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
+    """Correlate the numeric features and the label in pairs, to find redundant features and ones that leak."""
+    training = Datasets.in_folder(spark, data_dir).training_set(cutoff)
+    return correlation.pairwise_correlation(training, [*NUMERIC_FEATURES, "label"])

@@ -64,3 +64,19 @@ FEATURE_DRIFT = f"""
 SELECT feature, train_mean, scoring_mean, train_zero_share, scoring_zero_share, train_infinite_share,
     scoring_infinite_share, scoring_mean - train_mean AS mean_shift
 FROM {_feature_statistics(TRAINING_SET, "train")} JOIN {_feature_statistics(SCORING_SET, "scoring")} USING (feature)"""
+
+FEATURE_CORRELATION = f"""
+WITH cells AS (
+    FROM (SELECT row_number() OVER () AS row_no, COLUMNS(*)::DOUBLE FROM ({TRAINING_SET})
+        UNION ALL BY NAME SELECT NULL AS row_no)
+        UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (row_no))))
+    WHERE feature NOT IN ('user_id', 'sku_id', 'cate', 'shop_id', 'brand')),
+names AS (SELECT DISTINCT feature FROM cells),
+pairs AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS r
+    FROM cells a JOIN cells b USING (row_no)
+    WHERE a.feature < b.feature AND isfinite(a.value) AND isfinite(b.value) GROUP BY 1, 2)
+SELECT feature_a, feature_b, coalesce(n, 0) AS n_rows, CASE WHEN abs(r) <= 1e-9 THEN 0 ELSE r END AS correlation
+FROM (SELECT a.feature AS feature_a, b.feature AS feature_b FROM names a JOIN names b ON a.feature < b.feature)
+LEFT JOIN pairs USING (feature_a, feature_b)"""

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import run_concurrently
+from cartcast.domain import PAIR
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK
 from cartcast.models.encoding import TargetEncoder, fold_of_pair
 from cartcast.models.purchase_model import WHOLE_SHOP
 from cartcast.models.settings import PRODUCTION
 from cartcast.operators import comparison, labels, sampling
+from cartcast.operators.counts import in_period
 from cartcast.operators.joins import with_product_or_zero
+from cartcast.operators.related import NEIGHBOURS
 from cartcast.periods import Cutoff
 from cartcast.plans.datasets import CATEGORICAL_FEATURES, Datasets
-from cartcast.sources.exports import replace_table
+from cartcast.sources.exports import replace_table, write_report
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.workspace import new_folder
 
@@ -46,6 +49,26 @@ def candidate_lookback_recall(
     return labels.lookback_recall(tables.actions, tables.products, cutoff, lookbacks)
 
 
+def related_sku_candidates(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, k: int = NEIGHBOURS, output_dir: str | None = None
+) -> DataFrame:
+    """Further candidates: for each SKU that a user touched, the `k` that shoppers most often view in the same visit.
+
+    `n_sources` of the user's own SKUs lead to a pair, through `affinity` shared visits in all. The report gives the
+    share of the week's bought pairs that can be reached without and with them.
+    """
+    datasets = Datasets.in_folder(spark, data_dir)
+    added, own = datasets.related_candidates(cutoff, k), datasets.labelled_candidates(cutoff)
+    week = labels.purchases(in_period(datasets.tables.actions, cutoff.labels))
+    bought = labels.labellable(week.select(*PAIR).distinct(), datasets.tables.products)
+    n_bought, n_own, n_added = run_concurrently(
+        spark, bought.count, own.where("label = 1").count, added.where("label = 1").count
+    )
+    reach = {"reached_without": n_own / max(n_bought, 1), "reached_with": (n_own + n_added) / max(n_bought, 1)}
+    write_report(spark, output_dir or new_folder(spark, "related"), {"n_bought": n_bought, **reach})
+    return added
+
+
 def downsample_negatives(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, ratio: float = 1, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,8 +110,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAS
 
 
 def _labelled(datasets: Datasets, cutoff: Cutoff, attributes: Sequence[str]) -> DataFrame:
-    rows = with_product_or_zero(datasets.labelled_candidates(cutoff), datasets.tables.products, attributes)
-    return rows.select("user_id", "sku_id", *attributes, "label")
+    return datasets.labelled_with_products(cutoff).select("user_id", "sku_id", *attributes, "label")
 
 
 def _both_weeks(datasets: Datasets, cutoff: Cutoff, attributes: Sequence[str]) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """What the labelling jobs return, in DuckDB SQL. The random draws have no statement."""
 
-from cartcast.jobs.common_sql import candidate_pairs, labelled_pairs, or_zero, week_purchases
+from cartcast.jobs.common_sql import FEATURE_WINDOW, candidate_pairs, labelled_pairs, or_zero, week_purchases
 
 
 def _with_attributes(pairs: str) -> str:
@@ -33,6 +33,18 @@ counted AS (
 SELECT *, {or_zero("n_positive", "n_candidates")} AS positive_rate, {or_zero("n_positive", "n_bought")} AS recall
 FROM counted"""
 
+RELATED_SKU_CANDIDATES = f"""
+WITH seen AS (SELECT DISTINCT user_id, module_id, sku_id FROM {FEATURE_WINDOW} SEMI JOIN products USING (sku_id)),
+neighbours AS (
+    SELECT a.sku_id AS source, b.sku_id, count(*) AS strength
+    FROM seen a JOIN seen b USING (user_id, module_id) WHERE a.sku_id <> b.sku_id GROUP BY a.sku_id, b.sku_id
+    QUALIFY row_number() OVER (PARTITION BY a.sku_id ORDER BY count(*) DESC, b.sku_id) <= 10),
+reached AS (
+    SELECT user_id, n.sku_id, count(*) AS n_sources, sum(strength)::BIGINT AS affinity
+    FROM {candidate_pairs("2018-04-09")} own JOIN neighbours n ON own.sku_id = source GROUP BY ALL)
+SELECT *, EXISTS (FROM {week_purchases("2018-04-09")} WHERE user_id = r.user_id AND sku_id = r.sku_id)::INT AS label
+FROM reached r ANTI JOIN {candidate_pairs("2018-04-09")} USING (user_id, sku_id)"""
+
 CLASS_WEIGHTS = f"""
 SELECT user_id, sku_id, cate, label,
     max(n) OVER () / n AS weight, max(n_in_cate) OVER (PARTITION BY cate) / n_in_cate AS cate_weight

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.domain import PAIR, TRIPLE
 from cartcast.functions.arithmetic import log_score
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK
-from cartcast.operators import evaluation, labels, scores, sketches, thresholds
+from cartcast.operators import bootstrap, evaluation, labels, scores, sketches, thresholds
 from cartcast.operators.category_thresholds import category_thresholds
 from cartcast.operators.counts import in_period
 from cartcast.operators.decay import DECAYED_COLUMNS
@@ -75,11 +75,15 @@ def missed_purchase_reasons(
 
 
 def weighted_f_score(
-    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Cutoff = LAST_WEEK,
+    threshold: Decimal = EVEN_ODDS,
+    distinct_truth: bool = False,
 ) -> DataFrame:
     """Evaluate a week's forecast at one threshold: precision and recall at both grains, and the weighted F-score."""
     per_grain = [f"{figure}_{grain}" for grain in GRAINS for figure in ("n", "hits", "precision", "recall")]
-    evaluated = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold)
+    evaluated = evaluation.weighted_f_score(*_week(spark, data_dir, cutoff), threshold, distinct_truth=distinct_truth)
     return evaluated.select("n_truth", *per_grain, *F_SCORES)
 
 
@@ -97,11 +101,21 @@ def recency_baseline_f_score(
 ) -> DataFrame:
     """Evaluate the forecast "whoever was just active will buy", which a model has to beat to be worth running."""
     datasets = Datasets.in_folder(spark, data_dir)
-    activity = datasets.decayed_counts(cutoff).selectExpr(*TRIPLE, f"{' + '.join(DECAYED_COLUMNS)} AS pred_prob")
+    activity = _recent_activity(datasets, cutoff)
     evaluated = evaluation.weighted_f_score(activity, datasets.ground_truth(cutoff), threshold)
     return evaluated.selectExpr("n_triple AS n_selected", "n_truth", *F_SCORES)
 
 
+def forecast_gain_interval(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS, seed: int = 0
+) -> DataFrame:
+    """Whether the delivered forecast's lead over the recency baseline is more than chance: its 95% interval."""
+    predictions, truth = _week(spark, data_dir, cutoff)
+    sides = (predictions, _recent_activity(Datasets.in_folder(spark, data_dir), cutoff))
+    per_user = [evaluation.weighted_f_score(side, truth, threshold, ["user_id"]) for side in sides]
+    return bootstrap.gain_interval(*per_user, seed=seed)
+
+
 def user_item_report(
     spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, threshold: Decimal = EVEN_ODDS
 ) -> DataFrame:
@@ -186,6 +200,11 @@ def _week(spark: SparkSession, data_dir: str, cutoff: Cutoff) -> tuple[DataFrame
     return _delivery(tables, cutoff), labels.ground_truth(tables.actions, tables.products, cutoff.labels)
 
 
+def _recent_activity(datasets: Datasets, cutoff: Cutoff) -> DataFrame:
+    """The recency baseline's predictions: each triple's actions, weighted by their age."""
+    return datasets.decayed_counts(cutoff).selectExpr(*TRIPLE, f"{' + '.join(DECAYED_COLUMNS)} AS pred_prob")
+
+
 def _labelled_deliveries(spark: SparkSession, data_dir: str, label_days: int) -> DataFrame:
     """The predictions of all weeks, each with whether it came true."""
     tables = ShopTables.in_folder(spark, data_dir)

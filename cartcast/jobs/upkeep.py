@@ -7,10 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.concurrency import run_concurrently
 from cartcast.jobs.calendar import LAST_WEEK, THIS_WEEK, weeks_up_to
 from cartcast.jobs.features import user_category_counts
 from cartcast.periods import Cutoff
+from cartcast.plans.datasets import Datasets
 from cartcast.plans.maintenance import Catalogue, DailyCounts, RepairableLabels, RollingCounts
+from cartcast.plans.refresh import StoredShop, training_changes
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.snapshots import SnapshotStore
 from cartcast.storage.workspace import new_folder
@@ -19,13 +22,10 @@ from cartcast.storage.workspace import new_folder
 def feature_snapshot_store(
     spark: SparkSession,
     data_dir: str,
-    cutoffs: Sequence[Cutoff] = (LAST_WEEK, THIS_WEEK, LAST_WEEK),
+    cutoffs: Sequence[Cutoff] = (LAST_WEEK, THIS_WEEK),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the user-category counts of each cutoff in turn, and return all snapshots.
-
-    By default last week's is saved again at the end, as it would be to take in late rows; that replaces it.
-    """
+    """Save the user-category counts of each cutoff, replacing any saved for it before, and return all snapshots."""
     store = SnapshotStore(spark, output_dir or new_folder(spark, "snapshots"))
     for cutoff in cutoffs:
         store.save(cutoff.day, user_category_counts(spark, data_dir, cutoff))
@@ -35,13 +35,13 @@ def feature_snapshot_store(
 def daily_counts_upsert(
     spark: SparkSession,
     data_dir: str,
-    deliveries: Sequence[date] = (LAST_WEEK.day, THIS_WEEK.day, THIS_WEEK.day),
+    deliveries: Sequence[date] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the log into stored daily counts per user and SKU, one delivery at a time, and return the table.
+    """Merge what is new in the log into stored daily counts per user and SKU, and return the table.
 
-    `deliveries` are the load dates at which they end; whatever was loaded later follows as a last one. A date that
-    comes twice, as after a retry, changes nothing.
+    A backlog can be taken in step by step: `deliveries` are the load dates at which the steps end, and whatever was
+    loaded later follows as a last one. A date that comes twice, as after a retry, changes nothing.
     """
     actions = ShopTables.in_folder(spark, data_dir).actions
     counts = DailyCounts(spark, output_dir or new_folder(spark, "daily_counts"))
@@ -79,3 +79,23 @@ def product_catalogue_upsert(spark: SparkSession, data_dir: str, output_dir: str
     catalogue.start_from(tables.products)
     catalogue.apply_files(tables.export_files)
     return catalogue.read()
+
+
+def training_set_refresh(
+    spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the delivered files into stored copies of the inputs, renew the training table, and show what changed.
+
+    Only the blocks whose inputs changed are built again. Each candidate comes with the sum of its finite features,
+    whether it `is_new`, and otherwise in how many columns it differs from the table as it was before the files.
+    """
+    tables = ShopTables.in_folder(spark, data_dir)
+    shop = StoredShop(spark, output_dir or new_folder(spark, "stored_shop"))
+
+    def renew() -> DataFrame:
+        shop.start_from(tables)
+        shop.apply_files(tables.export_files)
+        return Datasets(shop, saved.store).training_set(cutoff)
+
+    saved = Datasets(tables)
+    return training_changes(*run_concurrently(spark, lambda: saved.training_set(cutoff), renew))

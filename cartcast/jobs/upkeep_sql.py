@@ -1,6 +1,7 @@
 """What the upkeep jobs leave in their tables, in DuckDB SQL that builds each table afresh."""
 
 from cartcast.jobs.common_sql import TYPE_COUNTS, actions_between, candidate_pairs, labelled_pairs
+from cartcast.jobs.features_sql import TRAINING_SET
 from cartcast.jobs.loading_sql import checked_lines
 
 FEATURE_SNAPSHOT_STORE = f"""
@@ -39,3 +40,35 @@ WITH winners AS (
 SELECT *, sku_id NOT IN (SELECT sku_id FROM products) AS is_new FROM winners
 UNION ALL
 SELECT sku_id, brand, shop_id, cate, NULL, false FROM products ANTI JOIN winners USING (sku_id)"""
+
+
+def _with_delivered(feed: str, key: str | None = None) -> str:
+    """The table `feed` with its accepted lines added. With a `key`, only the newest row of each stays."""
+    lines = f"SELECT * EXCLUDE (feed, header, line_text, fields, reason) FROM {checked_lines(feed)} WHERE reason ISNULL"
+    order = "delivered_at DESC NULLS LAST, file_id DESC, line_no DESC"
+    newest = f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1" if key else ""
+    return f"(SELECT * EXCLUDE (delivered_at, file_id, line_no) FROM (FROM {feed} UNION ALL BY NAME {lines}) {newest})"
+
+
+def _cells(table: str) -> str:
+    return f"""(SELECT user_id, sku_id, COLUMNS(* EXCLUDE (user_id, sku_id))::DOUBLE FROM {table})
+        UNPIVOT ({table}_value FOR feature IN (COLUMNS(* EXCLUDE (user_id, sku_id))))"""
+
+
+TRAINING_SET_REFRESH = f"""
+WITH earlier AS ({TRAINING_SET}),
+all_actions AS {_with_delivered("actions")}, all_reviews AS {_with_delivered("reviews")},
+all_users AS {_with_delivered("users", "user_id")}, all_products AS {_with_delivered("products", "sku_id")},
+later AS (
+    WITH actions AS (FROM all_actions), reviews AS (FROM all_reviews), users AS (FROM all_users),
+        products AS (FROM all_products)
+    {TRAINING_SET}),
+compared AS (
+    SELECT user_id, sku_id,
+        sum(later_value) FILTER (isfinite(later_value) AND feature NOT IN ('label', 'brand', 'shop_id', 'cate'))
+            AS feature_sum,
+        count(earlier_value) = 0 AS is_new,
+        sum((later_value <> earlier_value AND abs(later_value - earlier_value) > 1e-9)::INT)::INT AS n_changed
+    FROM (FROM {_cells("later")}) LEFT JOIN (FROM {_cells("earlier")}) USING (user_id, sku_id, feature) GROUP BY 1, 2)
+SELECT user_id, sku_id, label, brand, shop_id, cate, feature_sum, is_new, n_changed
+FROM later JOIN compared USING (user_id, sku_id)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,41 +23,38 @@ USUAL_DELAY_DAYS = 1
 def quality_report(actions: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per table: its rows, and those that are repeated, hold a null, name an unknown id or cannot be true."""
     more_verdicts_than_reviews = "nvl(good_comments, 0) + nvl(bad_comments, 0) > nvl(comments, 0)"
+    known_users, known_skus = {"user_id": users}, {"sku_id": products}
     findings = {
         "actions": [
-            _row_findings(actions, impossible=f"NOT {KNOWN_TYPE}"),
-            _repeats(actions.drop("load_date")),
-            _unknown(actions, users, "user_id", "n_unknown_user"),
-            _unknown(actions, products, "sku_id", "n_unknown_sku"),
+            _row_findings(actions, f"NOT {KNOWN_TYPE}", content=actions.drop("load_date").columns),
+            _unknown(actions, known_users | known_skus),
         ],
         # These two have a unique key, so no row of theirs can repeat.
         "users": [_row_findings(users)],
         "products": [_row_findings(products)],
-        "reviews": [
-            _row_findings(reviews, impossible=more_verdicts_than_reviews),
-            _repeats(reviews),
-            _unknown(reviews, products, "sku_id", "n_unknown_sku"),
-        ],
+        "reviews": [_row_findings(reviews, more_verdicts_than_reviews, reviews.columns), _unknown(reviews, known_skus)],
     }
     parts = stack(part.withColumn("table_name", F.lit(name)) for name, parts in findings.items() for part in parts)
     return parts.groupBy("table_name").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FINDINGS])
 
 
-def _row_findings(table: DataFrame, impossible: str = "false") -> DataFrame:
+def _row_findings(table: DataFrame, impossible: str = "false", content: Sequence[str] = ()) -> DataFrame:
+    """The findings of each group of rows with the same `content`, or of the whole table if rows cannot repeat."""
     any_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
-    return table.selectExpr(
-        "count(*) AS n_rows", f"count_if({any_null}) AS n_with_null", f"count_if({impossible}) AS n_impossible"
+    return table.groupBy(*content).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"{'count(*) - 1' if content else '0L'} AS n_repeats"),
+        F.expr(f"count_if({any_null}) AS n_with_null"),
+        F.expr(f"count_if({impossible}) AS n_impossible"),
     )
 
 
-def _repeats(table: DataFrame) -> DataFrame:
-    return table.groupBy(*table.columns).agg(F.expr("count(*) AS n")).selectExpr("sum(n - 1) AS n_repeats")
-
-
-def _unknown(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    """The facts are counted per id first, so the join sees a busy id only once."""
-    per_id = with_known(facts, [key]).groupBy(key).agg(F.expr("count(*) AS n"))
-    return per_id.join(dimension, key, "left_anti").selectExpr(f"sum(n) AS {name}")
+def _unknown(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """All id columns are counted in one scan, and per id first, so the join sees a busy id only once."""
+    ids = with_known(facts.unpivot([], list(dimensions), "key", "id"), ["id"])
+    known = stack(table.selectExpr(f"'{key}' AS key", f"{key} AS id") for key, table in dimensions.items())
+    unknown = ids.groupBy("key", "id").agg(F.expr("count(*) AS n")).join(known, ["key", "id"], "left_anti")
+    return unknown.selectExpr("IF(key = 'user_id', n, 0) AS n_unknown_user", "IF(key = 'sku_id', n, 0) n_unknown_sku")
 
 
 def daily_type_coverage(actions: DataFrame, period: Period) -> DataFrame:

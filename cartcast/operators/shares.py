@@ -2,6 +2,8 @@
 
 A parent's totals come from an aggregation that is joined back, never from a window: a promoted SKU, a crawling user
 or a large category would put a large part of the table into one window partition, while a join can be split.
+
+All shares are derived from one aggregate of the log, `pair_activity`. Pass it as a stored table: it is read repeatedly.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 
 from cartcast.domain import ACTION_TYPES, PAIR, TYPE_COUNTS, USER_CATE
 from cartcast.functions.arithmetic import share
-from cartcast.operators.counts import in_period, sums_of, type_counts
-from cartcast.operators.joins import lookup, with_product
+from cartcast.operators.counts import in_period, sums_by_type, sums_of
+from cartcast.operators.joins import lookup, with_known, with_product
 from cartcast.periods import Period
 
 # Column names: u is a user's actions on a SKU, z all of the user's, p all of the SKU's and c those in its category.
@@ -24,47 +26,53 @@ OF_CATEGORY = tuple(f"p{t}_c{t}_ratio" for t in ACTION_TYPES)
 SHARE_COLUMNS = OF_USER + OF_USER_CATEGORY + OF_PRODUCT + OF_CATEGORY
 
 
-def share_of_user(actions: DataFrame, period: Period) -> DataFrame:
+def pair_activity(actions: DataFrame, period: Period) -> DataFrame:
+    """Counts by type per user and SKU. Null keys stay, as guests count for a SKU and unknown SKUs for a user."""
+    return in_period(actions, period).selectExpr(*PAIR, "type", "1L AS n").groupBy(*PAIR).agg(*sums_by_type())
+
+
+def share_of_user(activity: DataFrame) -> DataFrame:
     """Each pair's share of its user's actions, which include those without a SKU."""
-    recent = in_period(actions, period)
-    totals = type_counts(recent, ["user_id"])
-    return _with_shares(type_counts(recent, PAIR), totals, ["user_id"], OF_USER).select(*PAIR, *OF_USER)
+    totals = _totals(activity, ["user_id"])
+    return _with_shares(with_known(activity, PAIR), totals, ["user_id"], OF_USER).select(*PAIR, *OF_USER)
 
 
-def share_of_product(actions: DataFrame, period: Period) -> DataFrame:
+def share_of_product(activity: DataFrame) -> DataFrame:
     """Each pair's share of the actions on its SKU, which include those of guests."""
-    recent = in_period(actions, period)
-    totals = type_counts(recent, ["sku_id"])
-    return _with_shares(type_counts(recent, PAIR), totals, ["sku_id"], OF_PRODUCT).select(*PAIR, *OF_PRODUCT)
+    totals = _totals(activity, ["sku_id"])
+    return _with_shares(with_known(activity, PAIR), totals, ["sku_id"], OF_PRODUCT).select(*PAIR, *OF_PRODUCT)
 
 
-def share_of_user_category(actions: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+def share_of_user_category(activity: DataFrame, products: DataFrame) -> DataFrame:
     """Each pair's share of its user's actions in the SKU's own category; null if the category is unknown."""
-    pairs = with_product(type_counts(in_period(actions, period), PAIR), products, ["cate"])
-    totals = pairs.groupBy(*USER_CATE).agg(*sums_of(TYPE_COUNTS))
+    pairs = with_product(with_known(activity, PAIR), products, ["cate"])
+    totals = _totals(pairs, USER_CATE)
     return _with_shares(pairs, totals, USER_CATE, OF_USER_CATEGORY).select(*PAIR, "cate", *OF_USER_CATEGORY)
 
 
-def product_share_of_category(actions: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+def product_share_of_category(activity: DataFrame, products: DataFrame) -> DataFrame:
     """Every catalogue SKU's share of its category's actions; null for a SKU that has no category or no action."""
-    counts = type_counts(in_period(actions, period), ["sku_id"])
-    skus = products.select("sku_id", "cate").join(counts, "sku_id", "left")
+    skus = products.select("sku_id", "cate").join(_totals(activity, ["sku_id"]), "sku_id", "left")
     return _with_category_shares(skus).select("sku_id", "cate", *OF_CATEGORY)
 
 
-def with_share_features(pairs: DataFrame, actions: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+def with_share_features(pairs: DataFrame, activity: DataFrame, products: DataFrame) -> DataFrame:
     """Add all four kinds of share to a table with one row per pair, with 0 where a share is undefined."""
-    recent = in_period(actions, period)
-    skus = _with_category_shares(with_product(type_counts(recent, ["sku_id"]), products, ["cate"]))
-    rows = pairs.join(type_counts(recent, PAIR), list(PAIR), "left")
-    rows = _with_shares(rows, type_counts(recent, ["user_id"]), ["user_id"], OF_USER)
+    skus = _with_category_shares(with_product(_totals(activity, ["sku_id"]), products, ["cate"]))
+    user_cates = _totals(with_product(with_known(activity, PAIR), products, ["cate"], keep_unknown=False), USER_CATE)
+    rows = pairs.join(activity, list(PAIR), "left")
+    rows = _with_shares(rows, _totals(activity, ["user_id"]), ["user_id"], OF_USER)
     rows = _with_shares(rows, skus, ["sku_id"], OF_PRODUCT)
-    rows = _with_shares(rows, type_counts(recent, USER_CATE, products), USER_CATE, OF_USER_CATEGORY)
+    rows = _with_shares(rows, user_cates, USER_CATE, OF_USER_CATEGORY)
     return rows.select(*pairs.columns, *SHARE_COLUMNS).fillna(0.0, list(SHARE_COLUMNS))
 
 
+def _totals(counts: DataFrame, parent: Sequence[str]) -> DataFrame:
+    return with_known(counts, parent).groupBy(*parent).agg(*sums_of(TYPE_COUNTS))
+
+
 def _with_category_shares(skus: DataFrame) -> DataFrame:
-    return _with_shares(skus, skus.groupBy("cate").agg(*sums_of(TYPE_COUNTS)), ["cate"], OF_CATEGORY)
+    return _with_shares(skus, _totals(skus, ["cate"]), ["cate"], OF_CATEGORY)
 
 
 def _with_shares(parts: DataFrame, totals: DataFrame, parent: Sequence[str], names: Sequence[str]) -> DataFrame:

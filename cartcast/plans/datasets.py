@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.concurrency import map_concurrently, run_concurrently
 from cartcast.domain import PAIR, PRODUCT_ATTRIBUTES, REVIEW_COUNTS, TRIPLE, USER_ATTRIBUTES, USER_CATE
-from cartcast.operators import conversion, counts, decay, labels, shares
+from cartcast.operators import conversion, counts, decay, labels, related, shares
 from cartcast.operators.counts import CATEGORY_LOOKBACKS, PAIR_LOOKBACKS, trailing_columns
 from cartcast.operators.dimensions import product_dimension, user_profile
-from cartcast.operators.joins import lookup_each, stack
+from cartcast.operators.joins import lookup_each, stack, with_product_or_zero
+from cartcast.operators.scores import with_outcome
 from cartcast.periods import Cutoff, Period
 from cartcast.sources.schemas import CSV_COLUMNS
 from cartcast.sources.tables import ShopTables
 from cartcast.storage.blocks import BlockKey, BlockStore
+from cartcast.storage.workspace import Scratch
+
+Dates = Cutoff | Period | date
 
 FORECAST_INPUTS = ("actions", "users", "products", "reviews")
 
@@ -42,7 +47,8 @@ class Datasets:
     """Feature blocks and data sets of one set of inputs. Each is built on first use and read from the store later.
 
     A block is stored under its dates, its parameters and the versions of the tables that it reads, so a late delivery
-    to the log rebuilds the blocks that depend on the log and no others.
+    to the log rebuilds the blocks that depend on the log and no others. If the log is divided by day, as its archive
+    is, new days leave the blocks of earlier cutoffs alone.
     """
 
     def __init__(self, tables: ShopTables, store: BlockStore | None = None) -> None:
@@ -55,18 +61,20 @@ class Datasets:
         """The data sets of the Parquet tables in `data_dir`, kept in the session's shared folder."""
         return cls(ShopTables.in_folder(spark, data_dir))
 
-    def key(self, name: str, dates: object, reads: Sequence[str], **parameters: Any) -> BlockKey:
-        """The key of something that is derived from the input tables named in `reads`."""
-        return BlockKey(name, str(dates), {**parameters, "inputs": [self.tables.version(table) for table in reads]})
+    def key(self, name: str, dates: Dates, reads: Sequence[str], **parameters: Any) -> BlockKey:
+        """The key of something that is derived from the input tables named in `reads`, up to the end of `dates`."""
+        period = dates.labels if isinstance(dates, Cutoff) else dates
+        end = period.end if isinstance(period, Period) else period
+        return BlockKey(name, str(dates), {**parameters, "inputs": [self.tables.version(t, end) for t in reads]})
 
     def source(self, name: str) -> DataFrame:
         """An input table. CSV is parsed once and kept as Parquet, which later scans can prune and filter."""
         if self.tables.file_format == "parquet":
             return self.tables.read(name)
-        return self.store.table(self.key(f"typed_{name}", "all", [name]), lambda: self.tables.read(name))
+        return self.store.table(self.key(f"typed_{name}", date.max, [name]), lambda: self.tables.read(name))
 
     def _block(
-        self, name: str, dates: object, reads: Sequence[str], build: Callable[..., DataFrame], **parameters: Any
+        self, name: str, dates: Dates, reads: Sequence[str], build: Callable[..., DataFrame], **parameters: Any
     ) -> DataFrame:
         """The stored block, for which `build` is given the tables named in `reads` if it does not exist yet."""
         return self.store.table(self.key(name, dates, reads, **parameters), lambda: build(*map(self.source, reads)))
@@ -115,11 +123,18 @@ class Datasets:
     def review_rates(self, cutoff: Cutoff) -> DataFrame:
         return self._over_period(conversion.review_rates, cutoff.features, "reviews")
 
+    def pair_activity(self, cutoff: Cutoff) -> DataFrame:
+        return self._over_period(shares.pair_activity, cutoff.features, "actions")
+
     def share_of_user(self, cutoff: Cutoff) -> DataFrame:
-        return self._over_period(shares.share_of_user, cutoff.features, "actions")
+        return self._from_activity(shares.share_of_user, cutoff)
 
     def share_of_product(self, cutoff: Cutoff) -> DataFrame:
-        return self._over_period(shares.share_of_product, cutoff.features, "actions")
+        return self._from_activity(shares.share_of_product, cutoff)
+
+    def _from_activity(self, operator: Callable[[DataFrame], DataFrame], cutoff: Cutoff) -> DataFrame:
+        key = self.key(operator.__name__, cutoff.features, ["actions"])
+        return self.store.table(key, lambda: operator(self.pair_activity(cutoff)))
 
     def _over_period(self, operator: Callable[..., DataFrame], period: Period, *reads: str) -> DataFrame:
         """The block named after `operator`, which takes the tables in `reads` and then `period`."""
@@ -138,11 +153,40 @@ class Datasets:
         reads = ["actions", "products"]
         return self._block("labelled_candidates", cutoff.labels, reads, build, lookback=cutoff.candidate_days)
 
+    def labelled_with_products(self, cutoff: Cutoff) -> DataFrame:
+        """The labelled candidates with their product attributes, 0 if unknown, for steps that read them repeatedly."""
+
+        def build() -> DataFrame:
+            return with_product_or_zero(self.labelled_candidates(cutoff), self.source("products"))
+
+        return self.store.table(self.key("labelled_with_products", cutoff, ["actions", "products"]), build)
+
     def candidate_share_features(self, cutoff: Cutoff) -> DataFrame:
+        def build() -> DataFrame:
+            steps = [self.labelled_candidates, self.pair_activity]
+            pairs, activity = map_concurrently(self.spark, lambda step: step(cutoff), steps)
+            return shares.with_share_features(pairs, activity, self.source("products"))
+
+        return self.store.table(self.key("candidate_share_features", cutoff, ["actions", "products"]), build)
+
+    def sku_neighbours(self, cutoff: Cutoff, k: int = related.NEIGHBOURS) -> DataFrame:
         def build(actions: DataFrame, products: DataFrame) -> DataFrame:
-            return shares.with_share_features(self.labelled_candidates(cutoff), actions, products, cutoff.features)
+            return related.neighbours(counts.in_period(actions, cutoff.features), products, scratch, k)
+
+        with Scratch(self.spark) as scratch:
+            return self._block("sku_neighbours", cutoff.features, ["actions", "products"], build, k=k)
+
+    def related_candidates(self, cutoff: Cutoff, k: int = related.NEIGHBOURS) -> DataFrame:
+        """The labelled pairs that are not candidates themselves, but whose SKU is a neighbour of a candidate's."""
+
+        def build() -> DataFrame:
+            own, neighbours = run_concurrently(
+                self.spark, lambda: self.labelled_candidates(cutoff), lambda: self.sku_neighbours(cutoff, k)
+            )
+            week = counts.in_period(self.source("actions"), cutoff.labels)
+            return with_outcome(related.related_candidates(own, neighbours), week, self.source("products"))
 
-        return self._block("candidate_share_features", cutoff, ["actions", "products"], build)
+        return self.store.table(self.key("related_candidates", cutoff, ["actions", "products"], k=k), build)
 
     def ground_truth(self, cutoff: Cutoff) -> DataFrame:
         """The purchases of the cutoff's label window. They are cheap to find, so they are not stored."""

@@ -110,6 +110,8 @@ def _odd_file(rng, feed):
     if rng.random() < 0.06:
         return rng.choice([None, "", "\n", "\N{BYTE ORDER MARK}"])
     columns = [(field.name, field.dataType.simpleString()) for field in TABLES.get(feed, TABLES["users"])]
+    # Review counts get summed, so they stay far from the limits of their type.
+    columns = [(name, "int" if name.endswith("comments") else kind) for name, kind in columns]
     rng.shuffle(columns)
     columns = rng.choice([columns] * 6 + [columns[1:], columns + columns[:1], [*columns, ("channel", "int")]])
 

@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 
 from cartcast.domain import PAIR
-from cartcast.jobs import loading_sql, upkeep, upkeep_sql
+from cartcast.jobs import labelling_sql, loading_sql, upkeep, upkeep_sql
 from cartcast.jobs.calendar import LAST_WEEK
 from cartcast.operators.counts import in_period, type_counts
 from cartcast.periods import Period
+from cartcast.plans.datasets import Datasets
 from cartcast.plans.maintenance import Catalogue, DailyCounts, RepairableLabels, RollingCounts
+from cartcast.plans.refresh import StoredShop, training_changes
 from cartcast.sources.schemas import ACTIONS, PRODUCTS
 from cartcast.sources.tables import ShopTables
 from tests.compare import assert_same, frame, rows_of, run_sql
-from tests.shops import action
+from tests.shops import action, odd_rows, write_table
 
 
 @pytest.mark.parametrize(
@@ -39,6 +41,39 @@ def test_asking_for_days_that_have_not_arrived_does_not_skip_them_later(spark, o
     assert_same(counts.read(), run_sql(odd_shop, upkeep_sql.DAILY_COUNTS_UPSERT))
 
 
+def test_load_dates_that_arrive_in_two_files_across_two_runs_count_in_full(spark, odd_shop, tmp_path):
+    rows, products = odd_rows()["actions"], ShopTables.in_folder(spark, odd_shop).products
+    for half, cutoff in enumerate([LAST_WEEK, LAST_WEEK.shifted(1)]):
+        write_table(tmp_path / "log" / f"{half}.parquet", "actions", rows[half::2])
+        log = spark.read.schema(ACTIONS).parquet(f"{tmp_path}/log")
+        daily, rolling = DailyCounts(spark, f"{tmp_path}/daily"), RollingCounts(spark, f"{tmp_path}/rolling", 20)
+        labels = RepairableLabels(spark, f"{tmp_path}/labels", LAST_WEEK)
+        daily.merge_delivery(log)
+        rolling.move_to(log, cutoff.day)
+        labels.merge_delivery(log, products)
+    assert_same(daily.read(), run_sql(odd_shop, upkeep_sql.DAILY_COUNTS_UPSERT))
+    fresh = run_sql(odd_shop, upkeep_sql.TRAILING_COUNTS_ROLL_FORWARD).drop_columns("is_new")
+    assert_same(rolling.read().drop("is_new"), fresh)
+    assert_same(labels.read().select(*PAIR, "label"), run_sql(odd_shop, labelling_sql.LABELLED_CANDIDATES))
+
+
+def test_a_rewritten_log_is_refused_but_old_files_may_expire(spark, tmp_path):
+    old, new = action(1, 10, "2018-04-01", 1), action(2, 10, "2018-04-05", 1)
+    counts = DailyCounts(spark, f"{tmp_path}/daily")
+
+    def merge(name, rows):
+        write_table(tmp_path / name, "actions", rows)
+        counts.merge_delivery(spark.read.schema(ACTIONS).parquet(f"{tmp_path}/{name}"))
+
+    merge("first.parquet", [old])
+    for name, rows in [("compacted.parquet", [old, new]), ("first.parquet", [old, old])]:
+        with pytest.raises(ValueError, match="log of 2018-04-02 was rewritten"):
+            merge(name, rows)
+    merge("second.parquet", [new])
+    assert rows_of(counts.read().select("user_id", "type_1")) == [(1, 1), (2, 1)]
+    assert len(list((tmp_path / "daily").glob("ledger-*"))) == 1
+
+
 def test_rolling_counts_stay_right_with_late_rows_and_long_jumps(spark, odd_shop, tmp_path):
     log = ShopTables.in_folder(spark, odd_shop).actions
     known_pairs = set()
@@ -88,3 +123,24 @@ def test_product_files_can_be_applied_in_any_order_and_again(spark, odd_shop, tm
     assert_same(catalogue.read(), run_sql(odd_shop, upkeep_sql.PRODUCT_CATALOGUE_UPSERT))
     faulty = f"SELECT * FROM ({loading_sql.REJECTED_FILE_LINES}) WHERE feed = 'products'"
     assert_same(catalogue.rejected.read(), run_sql(odd_shop, faulty))
+
+
+def test_a_refresh_renews_only_what_changed_and_ignores_the_order_of_files(spark, odd_shop, tmp_path):
+    tables = ShopTables.in_folder(spark, odd_shop)
+    before = Datasets(tables).training_set(LAST_WEEK)
+
+    def apply(batch):
+        shop = StoredShop(spark, str(tmp_path))
+        shop.start_from(tables)
+        shop.apply_files(tables.export_files.where(batch))
+        return Datasets(shop)
+
+    for renewed in (["review_rates", "training_set"], []):
+        datasets = apply("feed = 'reviews'")
+        datasets.training_set(LAST_WEEK)
+        assert [key.name for key in datasets.store.built] == renewed
+    apply("file_id >= 60")
+    datasets = apply("file_id < 90")
+    changes = training_changes(before, datasets.training_set(LAST_WEEK))
+    assert_same(changes, run_sql(odd_shop, upkeep_sql.TRAINING_SET_REFRESH))
+    assert_same(datasets.tables.rejected(), run_sql(odd_shop, loading_sql.REJECTED_FILE_LINES))

@@ -13,8 +13,10 @@ from cartcast.operators.joins import lookup_each
 from cartcast.operators.ranking import with_rank
 from cartcast.operators.sampling import with_holdout
 from cartcast.operators.scores import with_outcome
+from cartcast.plans.datasets import Datasets, join_feature_blocks
 from cartcast.sources.deliveries import faulty_lines
 from cartcast.sources.tables import ShopTables
+from cartcast.streaming.features import LiveCandidateLabels
 from tests.compare import rows_of, settings
 
 # Sizes scaled down so that the test data counts as too large to broadcast, and its hot keys as skewed.
@@ -70,7 +72,7 @@ def test_the_log_is_counted_before_it_is_shuffled_to_meet_a_large_catalogue(spar
 @pytest.mark.parametrize("operator", [shares.share_of_user, shares.share_of_product])
 def test_the_pairs_of_a_hot_parent_are_split_over_many_tasks(spark, skewed_log, operator):
     with settings(spark, AS_IF_LARGE):
-        rows = operator(skewed_log, LAST_WEEK.features).withColumn("task", F.spark_partition_id())
+        rows = operator(shares.pair_activity(skewed_log, LAST_WEEK.features)).withColumn("task", F.spark_partition_id())
         assert "skew=true" in final_plan(rows)
         tasks = rows.toPandas().task.value_counts()
     assert tasks.max() < tasks.sum() / 10
@@ -92,6 +94,49 @@ def test_the_purchases_of_a_best_seller_are_split_when_they_meet_the_catalogue(s
     assert re.search(r"skew=true.*LeftSemi", plan)
 
 
+def test_no_join_of_the_training_set_leaves_a_hot_user_or_sku_to_one_task(spark, skewed_log, tmp_path):
+    ids = spark.range(150_000)
+    skewed_log.write.parquet(f"{tmp_path}/actions.parquet")
+    ids.selectExpr("id AS user_id").write.parquet(f"{tmp_path}/users.parquet")
+    ids.selectExpr("id AS sku_id", "1L AS shop_id", "1L AS cate").write.parquet(f"{tmp_path}/products.parquet")
+    ids.selectExpr("id AS sku_id", "DATE '2018-04-01' AS dt").write.parquet(f"{tmp_path}/reviews.parquet")
+    datasets = Datasets.in_folder(spark, str(tmp_path))
+    blocks = {block.__name__: block(LAST_WEEK) for block in datasets.feature_blocks()}
+    dimensions = {name: datasets.source(name) for name in ("users", "products")}
+    with settings(spark, AS_IF_LARGE):
+        wide = join_feature_blocks(datasets.candidates(LAST_WEEK), **dimensions, **blocks)
+        joins = [line for line in final_plan(wide.selectExpr("hash(*)")).splitlines() if "LeftOuter" in line]
+    # The last join is on the pairs themselves, which are unique.
+    assert ["skew=true" in join for join in joins] == [False, True, True, True, True]
+
+
+def test_jobs_on_the_same_candidates_share_their_scans_of_the_inputs(spark, odd_shop, tmp_path, monkeypatch):
+    (tmp_path / "shop").symlink_to(odd_shop)
+    shop, reads, read = f"{tmp_path}/shop", [], ShopTables.read
+    labelling.labelled_candidates(spark, shop)
+    monkeypatch.setattr(ShopTables, "read", lambda tables, name: reads.append(name) or read(tables, name))
+    for job in (labelling.stratified_split, labelling.class_weights, labelling.encode_categoricals):
+        assert not any(shop in path for path in job(spark, shop).inputFiles())
+    assert reads == ["products"]
+    features.candidate_share_features(spark, shop)
+    features.share_of_user(spark, shop)
+    assert reads.count("actions") == 1
+
+
+def test_ranked_rows_stand_in_order_without_another_sort(spark, tables):
+    with settings(spark, AS_IF_LARGE):
+        ranked = with_rank(spark.range(20_000).selectExpr("xxhash64(id) AS score"), ["score"], "rank")
+        assert "rangepartitioning" not in final_plan(ranked)
+        assert ranked.toArrow()["rank"].to_pylist() == list(range(1, 20_001))
+
+
+def test_the_label_stream_pushes_its_windows_to_the_scan(spark, tables, tmp_path):
+    live = LiveCandidateLabels(tables, str(tmp_path), [LAST_WEEK.shifted(-1), LAST_WEEK])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(live.relevant(tables.actions))
+    assert "GreaterThanOrEqual(action_time,2018-03-13T00:00), LessThan(action_time,2018-04-16T00:00)" in plan
+
+
 def test_a_holdout_is_marked_without_shuffling_the_rows(spark, small_shop):
     assert "Exchange hashpartitioning" not in final_plan(with_holdout(labelling.labelled_candidates(spark, small_shop)))
 
