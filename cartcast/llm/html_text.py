@@ -3,20 +3,12 @@
 Stripped of its markup, a page is a list of lines: long ones close together where the article is, and short or blank
 ones around it. Text lengths are summed over a sliding window of lines. The article begins where that sum surges and
 ends where it dives to zero (Chen, "General web page text extraction based on the line-block distribution function").
-
-Pages are often minified, so lines follow the tags and not the source's line breaks: a block tag ends a line, and a
-layout tag also leaves a blank one. Page furniture that names itself, such as <nav> or class="advert", is stripped with
-the markup.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from html import unescape
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -24,63 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartcast.llm.frames import map_texts
+from cartcast.llm.markup import Line, strip_markup
+
 
-# HTML's elements by what they do to the text.
-LAYOUT_TAGS = frozenset("article aside body center div footer form header html main menu nav section table".split())
-BLOCK_TAGS = LAYOUT_TAGS | frozenset(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li"
-    " ol p pre summary td th tr ul".split()
-)
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-# Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-# A class such as "has-sidebar" or "tag-social" describes the content and is not furniture itself.
-MODIFIER_WORDS = frozenset("category has no tag with without".split())
-
-# Comments, elements whose content is not page text, tags and declarations. Whatever is not closed ends with the page.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
-    r"|<[!?][^>]*+(?:>|\Z)",
-    re.DOTALL | re.IGNORECASE,
-)
-ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A numeric character reference of more digits than any character needs.
-OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-
-class Line(NamedTuple):
-    """A block of text. Its `weight` is its length without the text of links, which menus consist of."""
-
-    text: str = ""
-    weight: int = 0
-    in_article: bool = False
-
-
-class _Element(NamedTuple):
-    """An open element, and what it or one around it makes of the text inside."""
-
-    tag: str = ""
-    hidden: bool = False
-    in_article: bool = False
-    in_link: bool = False
-    # Forms and headers are furniture, unless they turn out to be wrapped around the article.
-    in_frame: bool = False
+class Stretch(NamedTuple):
+    """The lines from `start` to the dive at `stop`, with their `weight`, highest window sum and heaviest line."""
+
+    start: int
+    stop: int
+    weight: int
+    peak: int
+    core: Line
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """`window` lines are summed at a time, and a sum of `surge` characters marks running text.
 
-    On a page that never gets that far, the highest sum does. If the text surges more than once, the stretches inside
-    the page's <article> or <main> are kept, or else those with at least `min_share` of the heaviest one's weight.
+    The heaviest stretch between two dives belongs to the article; on a page with an <article> or <main>, the heaviest
+    in there. So do the other stretches of its box, and those in boxes of the same style that surge and have at least
+    `min_share` of its weight. Everything from the first of these to the last dive is kept.
     """
 
     window: int = 3
@@ -92,25 +47,27 @@ class LineBlocks:
             raise ValueError(f"window must be at least 1, got {self.window}")
 
     def main_text(self, html: str) -> str:
-        stretches = list(self._stretches(list(strip_markup(html, self.window))))
-        kept = [stretch for stretch in stretches if any(line.in_article for line in stretch)]
-        if not kept:
-            weights = [sum(line.weight for line in stretch) for stretch in stretches]
-            least = self.min_share * max(weights, default=0)
-            kept = [stretch for stretch, weight in zip(stretches, weights) if weight >= least]
-        return "\n".join(line.text for stretch in kept for line in stretch if line.text)
-
-    def _stretches(self, lines: list[Line]) -> Iterator[list[Line]]:
-        """The lines from the foot of each surge to the dive that follows it."""
+        lines = strip_markup(html, gap=self.window)
+        if not (stretches := list(self._stretches(lines))):
+            return ""
+        main = max(stretches, key=lambda stretch: (stretch.core.standing, stretch.peak >= self.surge, stretch.weight))
+
+        def belongs(other: Stretch) -> bool:
+            surges = other.peak >= self.surge and other.weight >= self.min_share * main.weight
+            return other is main or other.core.style == main.core.style and (surges or other.core.box == main.core.box)
+
+        kept = list(filter(belongs, stretches))
+        return "\n".join(line.text for line in lines[kept[0].start : kept[-1].stop] if line.text)
+
+    def _stretches(self, lines: list[Line]) -> Iterator[Stretch]:
         totals = [0, *accumulate(line.weight for line in lines)]
         sums = [totals[min(start + self.window, len(lines))] - totals[start] for start in range(len(lines))]
-        article_sums = [total for total, line in zip(sums, lines) if line.in_article]
-        surge = min(self.surge, max(article_sums or sums, default=0))
         for raised, run in groupby(range(len(lines)), key=lambda start: sums[start] > 0):
-            starts = list(run)
-            if raised and max(sums[start] for start in starts) >= surge:
-                foot = next(start for start in starts if lines[start].weight)
-                yield lines[foot : starts[-1] + 1]
+            if raised:
+                filled = [at for at in run if lines[at].weight]
+                start, stop = filled[0], filled[-1] + 1
+                core = max(lines[start:stop], key=lambda line: (line.standing, line.weight))
+                yield Stretch(start, stop, totals[stop] - totals[start], max(sums[start:stop]), core)
 
 
 def with_main_text(
@@ -126,62 +83,3 @@ def with_main_text(
         return pa.array([blocks.main_text(html) for html in htmls.to_pylist()], pa.string())
 
     return pages.withColumn(text_col, map_texts(pages, html_col, extract, "string"))
-
-
-def strip_markup(html: str, gap: int) -> Iterator[Line]:
-    """The page's lines. An article has no blank lines within it and `gap` of them on either side."""
-    stack, open_tags = [_Element()], Counter()
-    pieces: list[str] = []
-    linked = position = 0
-    for markup in (*MARKUP.finditer(html), None):
-        outer = stack[-1]
-        text = html[position : markup.start() if markup else None]
-        if text and not (outer.hidden or outer.in_frame):
-            pieces.append(unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            linked += len(pieces[-1]) * outer.in_link
-        tag = "html"
-        if markup:
-            position, tag = markup.end(), (markup["tag"] or "").lower()
-            if tag and tag not in VOID_TAGS:
-                _follow_tag(stack, open_tags, tag, bool(markup["closing"]), markup["attributes"])
-
-        crossed = outer.in_article != stack[-1].in_article
-        if tag in BLOCK_TAGS or crossed:
-            if block := " ".join("".join(pieces).split()):
-                unlinked = len(block) - linked
-                yield Line(block, unlinked if unlinked > linked else int(outer.in_article), outer.in_article)
-            pieces, linked = [], 0
-            yield from [Line()] * (gap if crossed else tag in LAYOUT_TAGS and not outer.in_article)
-
-
-def _follow_tag(stack: list[_Element], open_tags: Counter, tag: str, closing: bool, attributes: str) -> None:
-    """Open or close an element. An end tag also closes whatever was left open inside, and a stray one is ignored."""
-    if not closing and tag in BLOCK_TAGS and stack[-1].tag == "p":
-        open_tags[stack.pop().tag] -= 1
-    if open_tags[tag] and (closing or tag in CLOSED_BY_SIBLING and stack[-1].tag == tag):
-        remaining = open_tags[tag] - 1
-        while open_tags[tag] > remaining:
-            open_tags[stack.pop().tag] -= 1
-    if not closing and not (attributes.endswith("/") and tag != "a"):
-        stack.append(_inner_element(stack[-1], tag, attributes))
-        open_tags[tag] += 1
-
-
-@lru_cache(maxsize=1024)
-def _inner_element(outer: _Element, tag: str, attributes: str) -> _Element:
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    split_names = [re.findall("[a-z]+", name) for name in names if tag not in ("html", "body", "main")]
-    words = {word for name in split_names if MODIFIER_WORDS.isdisjoint(name) for word in name}
-
-    invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    hidden = outer.hidden or invisible or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    is_article = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    is_frame = tag == "form" or (tag == "header" or "header" in names) and not outer.in_article
-    return _Element(
-        tag,
-        hidden,
-        in_article=outer.in_article or is_article and not hidden,
-        in_link=outer.in_link or tag == "a" and "href" in values,
-        in_frame=(outer.in_frame or is_frame) and not is_article,
-    )
