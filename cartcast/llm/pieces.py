@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cartcast.llm.arrays import GOLDEN, Ragged, scramble, slices, utf8
+from cartcast.llm.arrays import GOLDEN, Ragged, ranges, scramble, slices, utf8
 from cartcast.llm.frames import array_function, valid_text
 from cartcast.storage.files import Files, child
 
@@ -29,6 +30,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at once, the more chunks repeat.
 ENCODE_BYTES = 1 << 20
 NO_PIECE = -1
+# The node at which all chunks start.
+START = -1
+# An edge's probability is counted in whole tickets, whose sums are exact.
+TICKET_BITS = 31
 
 
 class PieceVocabulary:
@@ -48,16 +53,17 @@ class PieceVocabulary:
 
         spelling = set(byte_ids)
         ids = {surface: piece for piece, surface in enumerate(surfaces) if surface and piece not in spelling}
-        # The pieces that end at a position are the longest one and its endings, so each piece names the next shorter.
-        self.shorter = np.full(len(surfaces), NO_PIECE, np.int32)
         self.adjacent = np.zeros(1 << 16, bool)
-        endings = {b"": 0}
+        endings, final_pieces = {b"": 0}, [[] for _ in surfaces]
         for surface, piece in ids.items():
             for start in reversed(range(len(surface))):
                 endings.setdefault(surface[start:], len(endings))
                 if start:
                     self.adjacent[surface[start - 1] << 8 | surface[start]] = True
-                    self.shorter[piece] = ids.get(surface[start:], self.shorter[piece])
+            final_pieces[piece] = [ids[surface[start:]] for start in range(len(surface)) if surface[start:] in ids]
+        # Where a piece ends, so do all pieces that it ends with. The last row is that of NO_PIECE.
+        self.final_pieces = Ragged.of_lists(pa.array([*final_pieces, []], pa.list_(pa.int32())))
+        self.shortest_final_sizes = np.array([self.sizes[row[-1]] if row else 0 for row in [*final_pieces, []]])
         # The bytes of one character always stay in one chunk.
         self.adjacent.reshape(256, 256)[:, 0x80:0xC0] = True
         # A trie that is walked from right to left. Edge i, keyed by its parent and byte, leads to node i.
@@ -102,14 +108,13 @@ class PieceVocabulary:
         # A draw depends on the row's seed and the position in its text alone, and not on the other rows of the slice.
         origins = scramble(seeds.view(np.uint64)) - text.offsets[:-1].astype(np.uint64)
         origins = np.repeat(origins, np.diff(np.searchsorted(chunks.offsets, text.offsets)))
-        ends, nodes = chunks.offsets[1:], lattice.last_nodes[distinct.indices.to_numpy()]
+        ends, nodes = chunks.offsets[1:], lattice.last_nodes.take(distinct.indices.to_numpy())
         piece_ending_at = np.full(len(is_cut), NO_PIECE, np.int32)
         while len(ends):
-            chances = (scramble((origins + ends.view(np.uint64)) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
-            piece_ending_at[ends] = drawn = lattice.draw(nodes, chances)
-            steps = self.sizes.take(drawn)
-            ends, nodes = ends - steps, nodes - steps
-            unfinished = np.flatnonzero(~is_cut[ends])
+            edges = lattice.draw(nodes, scramble((origins + ends.view(np.uint64)) * GOLDEN))
+            piece_ending_at[ends] = drawn = lattice.pieces[edges]
+            ends, nodes = ends - self.sizes.take(drawn), lattice.sources[edges]
+            unfinished = (nodes != START).nonzero()
             ends, nodes, origins = ends[unfinished], nodes[unfinished], origins[unfinished]
         ends = np.flatnonzero(piece_ending_at != NO_PIECE)
         return Ragged(piece_ending_at[ends], np.searchsorted(ends, text.offsets, "right"))
@@ -123,71 +128,66 @@ class PieceVocabulary:
 
 
 class _Lattice:
-    """The forward sums for some chunks. Each chunk has a node before its first byte and one after every byte."""
+    """Some chunks with a node after every byte, and an edge for every piece, from its source to the node where it ends.
+
+    Nodes are numbered by their depth within their chunk, so each step of the forward pass is a range of them.
+    """
 
     def __init__(self, vocabulary: PieceVocabulary, chunks: Ragged, alpha: float) -> None:
-        self.vocabulary = vocabulary
-        self.log_weights = alpha * vocabulary.log_probs
-        first_nodes = chunks.offsets[:-1] + np.arange(len(chunks))
-        self.last_nodes = first_nodes + chunks.sizes
-        self.longest, self.spelled = (
-            np.insert(pieces, chunks.offsets[:-1], NO_PIECE) for pieces in self._pieces_ending_at_bytes(chunks)
-        )
-        self.log_sums = np.zeros(len(self.longest))
-        nodes, last_nodes = first_nodes + 1, self.last_nodes
-        while len(nodes):
-            self._sum_paths_to(nodes)
-            unfinished = nodes < last_nodes
-            nodes, last_nodes = nodes[unfinished] + 1, last_nodes[unfinished]
-
-    def draw(self, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """For each of `nodes`, the piece ending there that its uniform number in `chances` falls on."""
-        drawn = pieces = self.longest[nodes]
-        undecided = np.arange(len(nodes))
-        while len(undecided):
-            chances = chances - np.exp(self._log_sums_through(nodes, pieces) - self.log_sums[nodes])
-            passed = np.flatnonzero(chances >= 0)
-            pieces = self._next_pieces(nodes[passed], pieces[passed])
-            passed, pieces = passed[pieces != NO_PIECE], pieces[pieces != NO_PIECE]
-            undecided, nodes, chances = undecided[passed], nodes[passed], chances[passed]
-            drawn[undecided] = pieces
-        return drawn
-
-    def _pieces_ending_at_bytes(self, chunks: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The longest piece that ends with each byte, and the byte's own piece if its character has none."""
-        vocabulary, data = self.vocabulary, chunks.values
-        depths = np.arange(len(data)) - np.repeat(chunks.offsets[:-1], chunks.sizes)
-        characters = np.cumsum(data & 0xC0 != 0x80) - 1
-        character_sizes = np.bincount(characters)
-        is_piece = np.zeros(len(character_sizes), bool)
-
-        longest = np.full(len(data), NO_PIECE, np.int32)
-        ends, nodes, size = np.arange(len(data)), np.zeros(len(data), np.int64), 1
-        while len(ends):
-            nodes = vocabulary.edges.get_indexer(nodes << 8 | data[ends - size + 1])
-            pieces = vocabulary.node_pieces[np.maximum(nodes, 0)]
-            found = ends[pieces != NO_PIECE]
-            longest[found] = pieces[pieces != NO_PIECE]
-            is_piece[characters[found][character_sizes[characters[found]] == size]] = True
-            going = np.flatnonzero((nodes > 0) & (depths[ends] >= size))
-            ends, nodes, size = ends[going], nodes[going], size + 1
-        spelled = np.where(is_piece[characters], NO_PIECE, vocabulary.byte_ids.take(data))
-        return np.where(longest == NO_PIECE, spelled, longest), spelled
-
-    def _sum_paths_to(self, nodes: np.ndarray) -> None:
-        pieces = self.longest[nodes]
-        self.log_sums[nodes] = self._log_sums_through(nodes, pieces)
-        while len(more := np.flatnonzero((pieces := self._next_pieces(nodes, pieces)) != NO_PIECE)):
-            nodes, pieces = nodes[more], pieces[more]
-            self.log_sums[nodes] = np.logaddexp(self.log_sums[nodes], self._log_sums_through(nodes, pieces))
-
-    def _log_sums_through(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        return self.log_sums[nodes - self.vocabulary.sizes.take(pieces)] + self.log_weights.take(pieces)
-
-    def _next_pieces(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The next shorter piece that ends at each node. The byte's own piece, where it is allowed, comes last."""
-        shorter, spelled = self.vocabulary.shorter.take(pieces), self.spelled[nodes]
-        return np.where((shorter == NO_PIECE) & (pieces != spelled), spelled, shorter)
+        depths = np.arange(len(chunks.values)) - np.repeat(chunks.offsets[:-1], chunks.sizes)
+        byte_of_node = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        node_of_byte = np.empty_like(byte_of_node)
+        node_of_byte[byte_of_node] = np.arange(len(depths))
+        self.last_nodes = node_of_byte[chunks.offsets[1:] - 1]
+
+        longest, spelled = (pieces[byte_of_node] for pieces in _pieces_ending_at(vocabulary, chunks.values, depths))
+        finals = vocabulary.final_pieces
+        counts, has_spelled = finals.sizes[longest], spelled != NO_PIECE
+        matched = finals.values[ranges(finals.offsets[longest], counts)]
+        self.pieces = np.insert(matched, np.cumsum(counts)[has_spelled], spelled[has_spelled])
+        incoming = Ragged.of_sizes(self.pieces, counts + has_spelled)
+        self.first_edges, counts = incoming.offsets, incoming.sizes
+        node_before_byte = np.where(depths > 0, np.roll(node_of_byte, 1), START)
+        self.sources = node_before_byte[np.repeat(byte_of_node + 1, counts) - vocabulary.sizes.take(self.pieces)]
+
+        # Each edge's weight becomes that of all paths through it, and each node gets the sum over its edges.
+        through, log_sums = alpha * vocabulary.log_probs.take(self.pieces), np.zeros(len(depths) + 1)
+        for first, last in pairwise([0, *np.cumsum(np.bincount(depths)).tolist()]):
+            edges = slice(self.first_edges[first], self.first_edges[last])
+            through[edges] += log_sums[self.sources[edges]]
+            log_sums[first:last] = np.logaddexp.reduceat(through[edges], self.first_edges[first:last] - edges.start)
+        tickets = np.exp(through - np.repeat(log_sums[:-1], counts)) * 2**TICKET_BITS
+        self.tickets_before = np.concatenate([[0], np.cumsum(tickets.astype(np.int64))])
+        self.first_tickets = self.tickets_before[self.first_edges]
+
+    def draw(self, nodes: np.ndarray, random_bits: np.ndarray) -> np.ndarray:
+        """For each of `nodes`, the edge into it that holds the ticket which its 64 random bits pick."""
+        first, luck = self.first_tickets[nodes], (random_bits >> 64 - TICKET_BITS).view(np.int64)
+        tickets = first + (luck * (self.first_tickets[1:][nodes] - first) >> TICKET_BITS)
+        edges, tickets_after = self.first_edges[nodes], self.tickets_before[1:]
+        (beyond,) = (tickets_after[edges] <= tickets).nonzero()
+        while len(beyond):
+            edges[beyond] += 1
+            beyond = beyond[tickets_after[edges[beyond]] <= tickets[beyond]]
+        return edges
+
+
+def _pieces_ending_at(vocabulary: PieceVocabulary, data: np.ndarray, depths: np.ndarray) -> list[np.ndarray]:
+    """The longest piece that ends with each byte, and the byte's own piece where that is allowed."""
+    longest = np.full(len(data), NO_PIECE, np.int32)
+    ends, nodes, size = np.arange(len(data)), np.zeros(len(data), np.int64), 1
+    while len(ends):
+        nodes = vocabulary.edges.get_indexer(nodes << 8 | data[ends - size + 1])
+        pieces = vocabulary.node_pieces[np.maximum(nodes, 0)]
+        found, going = np.flatnonzero(pieces != NO_PIECE), np.flatnonzero((nodes > 0) & (depths[ends] >= size))
+        longest[ends[found]] = pieces[found]
+        ends, nodes, size = ends[going], nodes[going], size + 1
+
+    # Without an edge for its last byte, no path spells out a character that is a piece itself.
+    characters = Ragged(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)))
+    spelled, last_bytes = vocabulary.byte_ids.take(data), characters.offsets[1:] - 1
+    spelled[last_bytes[vocabulary.shortest_final_sizes[longest[last_bytes]] == characters.sizes]] = NO_PIECE
+    return [longest, spelled]
 
 
 def with_pieces(
