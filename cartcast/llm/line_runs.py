@@ -53,7 +53,9 @@ class LineRuns:
         """
         state = self._log.latest()
         if batch not in state["batches"]:
-            lines = hashed_docs.select(F.explode(F.array_distinct("hashes")).alias("line")).where("line IS NOT NULL")
+            # Spark finds the distinct strings of an array in linear time, but distinct binary values in quadratic.
+            found = hashed_docs.selectExpr("explode(array_distinct(CAST(hashes AS ARRAY<STRING>))) AS line")
+            lines = found.where("line IS NOT NULL").selectExpr("binary(line) AS line")
             counts = lines.groupBy("line").agg(F.count("*").alias("n_docs")).repartition(state["buckets"], "line")
             if state["runs"]:
                 counts = counts.join(self.frequent_lines().hint("merge"), "line", "anti")
