@@ -59,22 +59,21 @@ def with_list_verdict(
         .groupBy("list_name", "host", "path")
         .agg(F.collect_list(F.struct("action", "valid_from", "valid_to")).alias("intervals"))
     )
-    max_labels, max_segments = histories.selectExpr(
-        "nvl(max(size(split(host, '[.]'))), 1)", "nvl(max(size(split(path, '/'))), 1)"
-    ).first()
+    depths = histories.selectExpr("collect_set(size(split(host, '[.]')))", "collect_set(size(split(path, '/')))")
+    host_depths, path_depths = (sorted(found) or [1] for found in depths.first())
 
     host, path = _host_and_path(F.col(url_col))
     # What lies beyond the deepest pattern cannot matter, so all captures of a site and day are often judged as one.
     visit = F.struct(
-        F.substring_index(host, ".", -max_labels).alias("host"),
-        F.substring_index(path, "/", max_segments).alias("path"),
+        F.substring_index(host, ".", -host_depths[-1]).alias("host"),
+        F.substring_index(path, "/", path_depths[-1]).alias("path"),
         F.col(time_col).try_cast("date").alias("day"),
     )
     covering = (
         captures.select(visit.alias("visit"))
         .distinct()
-        .selectExpr("*", "explode(sequence(1, array_size(split(visit.host, '[.]')))) AS labels")
-        .selectExpr("*", "explode(sequence(1, array_size(split(visit.path, '/')))) AS segments")
+        .withColumn("labels", _each_up_to(host_depths, F.expr("array_size(split(visit.host, '[.]'))")))
+        .withColumn("segments", _each_up_to(path_depths, F.expr("array_size(split(visit.path, '/'))")))
         .withColumn("host", F.expr("substring_index(visit.host, '.', -labels)"))
         .withColumn("path", F.expr("substring_index(visit.path, '/', segments)"))
     )
@@ -90,6 +89,10 @@ def with_list_verdict(
     return with_results(captures, visit, verdicts, columns)
 
 
+def _each_up_to(depths: list[int], deepest: Column) -> Column:
+    return F.explode(F.filter(F.lit(depths), lambda depth: depth <= deepest))
+
+
 def _host_and_path(address: Column) -> tuple[Column, Column]:
     """Both in lower case, the host without a final dot and the path without doubled or final slashes."""
     host, path = (F.regexp_extract(F.lower(address.cast("string")), ADDRESS, group) for group in (1, 2))

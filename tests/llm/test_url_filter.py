@@ -71,6 +71,7 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
 
 def test_odd_addresses_times_and_columns(spark):
     entries = [(None, "bad.example/forum", "block", day(1)), (None, "bad.example/forum", "remove", day(2))]
+    entries.append(("long", "b." * 50_000 + "example" + "/deep" * 50_000, "block", day(1)))
     verdicts = [
         ("HTTPS://user:x@M.Bad.Example.:8080//Forum/?page=2#top", midnight(1), True),
         *[("bad.example/forum", midnight(2) - timedelta(microseconds=1), True)] * 2,
