@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartcast.concurrency import run_concurrently
 from cartcast.domain import PAIR, PRODUCT_ATTRIBUTES, TYPE_COUNTS
 from cartcast.functions.events import action_date
-from cartcast.operators.counts import in_period, sums_by_type, sums_of, tally
+from cartcast.operators.counts import sums_by_type, sums_of, tally
 from cartcast.operators.dimensions import product_dimension
 from cartcast.operators.joins import with_known
 from cartcast.operators.labels import candidates_among, label_evidence
