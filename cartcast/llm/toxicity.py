@@ -28,6 +28,8 @@ STEM_BYTES = (4, 6)
 # Counts are divided by the root of a text's length plus this many words, and scaled to 1 for a text of TYPICAL_WORDS.
 PIVOT_WORDS = 50
 TYPICAL_WORDS = 150
+# In choosing features, one document counts for at most so many occurrences.
+MAX_EVIDENCE = 3
 # The log-odds of every text if there is nothing to learn from.
 UNTRAINED_LOGIT = -10.0
 
@@ -51,8 +53,8 @@ class NonNegativePu:
     """Minimises the non-negative risk of the sigmoid loss with Adam.
 
     The toxic class has `toxic_weight` in the risk; at its true, small share the best model would often flag nothing.
-    Only features that are `min_excess` standard deviations more common in toxic text get a weight, and none is
-    negative, so harmless words cannot excuse toxic ones. The penalty `l1` shrinks with the root of the toxic rows.
+    Only features that recur in toxic text, `min_excess` standard deviations more often than expected, get a weight.
+    None is negative, so harmless words cannot excuse toxic ones. `l1` shrinks with the root of the toxic rows.
     """
 
     toxic_weight: float = 0.5
@@ -91,11 +93,13 @@ class NonNegativePu:
         return ((1 - self.toxic_weight) * direction * as_clean - self.toxic_weight * as_toxic) * scores * (1 - scores)
 
     def _telling_features(self, rows: SparseRows, is_toxic: np.ndarray) -> np.ndarray:
-        features = rows.features
-        in_toxic = np.bincount(features.values[np.repeat(is_toxic, features.sizes)], minlength=1 << FEATURE_BITS)
-        in_all = np.bincount(features.values, minlength=1 << FEATURE_BITS)
+        features, of_toxic = rows.features.values, np.repeat(is_toxic, rows.features.sizes)
+        evidence = np.minimum(rows.values, MAX_EVIDENCE)
+        in_all = np.bincount(features, evidence)
+        in_toxic = np.bincount(features[of_toxic], evidence[of_toxic], len(in_all))
         share = in_toxic.sum() / max(in_all.sum(), 1)
-        return np.flatnonzero(in_toxic - 1 > share * in_all + self.min_excess * np.sqrt(in_all * share * (1 - share)))
+        stands_out = in_toxic - 1 > share * in_all + self.min_excess * np.sqrt(in_all * share * (1 - share))
+        return np.flatnonzero(stands_out & (np.bincount(features[of_toxic], minlength=len(in_all)) > 1))
 
 
 def fit_toxicity(
