@@ -92,7 +92,8 @@ def _given(options: argparse.Namespace, *names: str) -> dict[str, Any]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("cartcast").getOrCreate()
+    builder = SparkSession.builder.appName("cartcast").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _settings(options: argparse.Namespace) -> BoostingSettings:
