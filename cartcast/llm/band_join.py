@@ -2,43 +2,40 @@
 
 Pairs of documents never become rows, because one family of near copies can hold a good part of a corpus. Instead:
 
-1. Documents with the same shingles become one node.
-2. Nodes are joined on their bands. Within each shared band, the signatures alone split the nodes into circles, such
-   that every candidate pair lies in one circle. Texts that merely share a passage part ways here.
-3. Each node gets a home block of bounded size, next to the others of its lowest circle. Two blocks that meet in a
-   circle form a tile, so every candidate pair lies in exactly one tile.
-4. A tile verifies its candidates on the whole texts. It returns each node's number of links, and one edge per node that
-   keeps the linked nodes connected.
-5. The connected components of those edges are the classes.
-
-Counting all links of n different near copies takes n * n comparisons by its nature; the tiles spread them evenly.
+1. Documents with the same shingles become one *node*, and nodes are joined on their bands.
+2. The nodes of crowded bands are compared with the centre of their family. Jaccard distance obeys the triangle
+   inequality, so those close enough to it, the *core*, are all linked and need not be compared with each other.
+3. Within each band, the signatures alone split the nodes into *circles*, such that every other candidate pair lies in
+   one circle. Texts that merely share a passage part ways here.
+4. Each node gets a home *block* of bounded size. Two blocks that meet in a circle form a *tile*, so every such pair
+   lies in exactly one tile, which verifies it on the whole texts.
+5. Cores and tiles return each node's number of links, and one edge per node that keeps the linked nodes connected. The
+   connected components of those edges are the classes.
+
+Copies and cores cost linear work. Counting the links of a large, looser family is quadratic; tiles spread that evenly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from cartcast.llm.arrays import Ragged, shingles
-from cartcast.llm.components import component_roots, local_roots
-from cartcast.llm.frames import map_texts, private_name, row_key, valid_text
-from cartcast.llm.minhash import VALUE, MinHash
+from cartcast.llm.components import component_roots
+from cartcast.llm.frames import array_function, map_texts, private_name, row_key, valid_text
+from cartcast.llm.minhash import VALUE
+from cartcast.llm.tiles import Comparer
 from cartcast.operators.joins import lookup
 from cartcast.storage.workspace import Scratch, checkpointed
 
-# Takes signatures as a matrix and two arrays of its row numbers, and tells which of those pairs are candidates.
-PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-# So many pairs of signatures are compared, and so many cells of a shingle matrix are held, at a time.
-CHUNK_PAIRS = 1 << 12
-CHUNK_CELLS = 1 << 22
+# The `core` of a node that is in none.
+LOOSE = -1
+# So many texts of a family vote on its centre. Any centre gives the same result; a good one saves more comparisons.
+CENTRE_SAMPLE = 9
+# The row with the smallest id, where null ids come last.
+FIRST_ROW = "min_by(row, struct(row.id IS NULL, row))"
 
 
 @dataclass(frozen=True)
@@ -52,58 +49,53 @@ class BlockSizes:
 
 @dataclass(frozen=True)
 class BandJoin:
-    """Links two texts if they share a band, pass `is_candidate` and reach a Jaccard similarity of `threshold`."""
-
-    minhash: MinHash
-    threshold: float
-    is_candidate: PairTest
+    comparer: Comparer
     blocks: BlockSizes = BlockSizes()
 
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1:
-            raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
-
     def classes(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         """One row per row of `docs`: its id, the smallest id in its class as `class_id`, and `n_links`."""
-        members = self._members(docs, id_col, text_col)
-        return members.select(F.col("row.id").alias(id_col), F.col("leader.id").alias("class_id"), "n_links")
+        rows = self._classify(docs, id_col, text_col)
+        return rows.select(F.col("row.id").alias(id_col), F.col("leader.id").alias("class_id"), "n_links")
 
     def one_per_class(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         """The row of `docs` with the smallest id of each class."""
         key = private_name()
-        leaders = self._members(docs, id_col, text_col).where("row = leader").select(F.col("row").alias(key))
+        leaders = self._classify(docs, id_col, text_col).where("row = leader").select(F.col("row").alias(key))
         keyed = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
         return keyed.join(leaders.distinct(), key, "semi").drop(key)
 
-    def _members(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    def _classify(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """Each `row` with the `leader` of its class and its `n_links`."""
         texts = docs.select(row_key(id_col, text_col).alias("row"), valid_text(text_col).alias("text"))
-        sketch = map_texts(texts, "text", self._sketch, "digest binary, n_shingles long, signature binary")
+        sketch = map_texts(texts, "text", self.comparer.sketch, "digest binary, n_shingles long, signature binary")
         with Scratch(docs.sparkSession) as scratch:
             sketches = scratch.write(texts.select("row", sketch.alias("sketch")).select("row", "sketch.*"))
             nodes = scratch.write(
                 sketches.groupBy("digest", "n_shingles", "signature")
-                .agg(F.expr("min_by(row, struct(row.id IS NULL, row)) AS row"), F.count("*").alias("copies"))
+                .agg(F.expr(f"{FIRST_ROW} AS row"), F.count("*").alias("copies"))
                 .withColumn("node", F.monotonically_increasing_id())
             )
-            circles = scratch.write(self._circles(nodes))
-            homes = scratch.write(self._homes(circles, nodes))
-            links = scratch.write(self._links(circles, homes, texts))
-            roots = component_roots(links.select("node", "root"), scratch)
+            bands = scratch.write(self._shared_bands(nodes))
+            suspects = scratch.write(self._suspects(bands, nodes, texts))
+            cores = scratch.write(self._cores(suspects))
+            with_core = suspects.join(cores.drop("copies"), "node", "left").fillna(LOOSE, ["core"])
+            circles = scratch.write(self._circles(bands, with_core))
+            homes = scratch.write(self._homes(circles, with_core))
+            links = scratch.write(self._tile_links(circles, homes, suspects).union(_core_links(cores)))
 
             classed = (
-                nodes.join(roots, "node", "left")
+                nodes.join(component_roots(links.select("node", "root"), scratch), "node", "left")
                 .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
                 .selectExpr("digest", "row", "nvl(root, node) AS root", "copies - 1 + nvl(n_links, 0) AS n_links")
             )
-            leaders = classed.groupBy("root").agg(F.expr("min_by(row, struct(row.id IS NULL, row)) AS leader"))
-            led = lookup(classed.drop("row"), leaders, ["root"])
-            members = lookup(sketches.select("row", "digest"), led, ["digest"])
-            return checkpointed(members.select("row", "leader", "n_links"))
-
-    def _circles(self, nodes: DataFrame) -> DataFrame:
-        """`(node, circle)`, where a circle is named after its smallest node."""
-        width = self.minhash.band_size * VALUE.itemsize
-        keys = [f"xxhash64({i}, substring(signature, {i * width + 1}, {width}))" for i in range(self.minhash.bands)]
+            led = lookup(classed.drop("row"), classed.groupBy("root").agg(F.expr(f"{FIRST_ROW} AS leader")), ["root"])
+            return checkpointed(lookup(sketches, led, ["digest"]).select("row", "leader", "n_links"))
+
+    def _shared_bands(self, nodes: DataFrame) -> DataFrame:
+        """`(band, node)` for the bands that several nodes have, with the band's `size` and its `lowest` node."""
+        minhash = self.comparer.minhash
+        width = minhash.band_size * VALUE.itemsize
+        keys = [f"xxhash64({i}, substring(signature, {i * width + 1}, {width}))" for i in range(minhash.bands)]
         bands = nodes.selectExpr("node", f"explode(array({', '.join(keys)})) AS band")
         # Near copies share many bands. Of the bands that have the very same members, one is enough.
         shared = (
@@ -112,94 +104,78 @@ class BandJoin:
             .where("size > 1")
             .groupBy("size", "lowest", "all")
             .agg(F.min("band").alias("band"))
-            .selectExpr("band", f"greatest(ceil(size / {self.blocks.signatures}), 2) AS n_blocks")
         )
-        # Every block of a band meets each other block once.
+        return bands.join(shared, "band")
+
+    def _suspects(self, bands: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """The nodes that share a band, with their `text`. Those in a crowded band have a `family`."""
+        families = bands.groupBy("node").agg(F.expr(f"min(IF(size > {self.blocks.texts}, lowest, NULL)) AS family"))
+        return texts.join(nodes.join(families, "node"), "row").drop("row", "digest").dropDuplicates(["node"])
+
+    def _cores(self, suspects: DataFrame) -> DataFrame:
+        def is_central(texts: pa.Array, centres: pa.Array) -> pa.Array:
+            return self.comparer.is_central(texts, centres)
+
+        crowded = suspects.where("family IS NOT NULL")
+        place = F.row_number().over(Window.partitionBy("family").orderBy("node"))
+        sample = crowded.select("family", "text", place.alias("place")).where(F.col("place") <= CENTRE_SAMPLE)
+        schema = "family long, centre binary"
+        centres = sample.groupBy("family").applyInArrow(lambda texts: self.comparer.centre(texts), schema)
+        central = array_function(suspects.sparkSession, is_central, "boolean")("text", "centre")
+        return lookup(crowded, centres, ["family"]).where(central).selectExpr("node", "copies", "family AS core")
+
+    def _circles(self, bands: DataFrame, suspects: DataFrame) -> DataFrame:
+        """`(node, circle)`, where a circle is named after its smallest node.
+
+        A band's loose nodes and each of its cores are cut into blocks. A tile screens two blocks, and all within them.
+        """
+        members = bands.join(suspects.select("node", "core", "signature"), "node")
+        parties = members.groupBy("band", "core").agg(
+            F.expr(f"ceil(count(*) / {self.blocks.signatures}) AS n_blocks"),
+            F.expr(f"count(*) = max(size) AND count(*) <= {self.blocks.signatures} AS is_only_block"),
+        )
+        facing = _facing(parties, parties.selectExpr("band", "core AS other_core", "n_blocks AS n_others"), "band")
         tiled = (
-            bands.join(shared, "band")
-            .join(nodes.select("node", "signature"), "node")
-            .withColumn("block", F.expr("pmod(xxhash64(node, band), n_blocks)"))
-            .withColumn("other", F.expr("explode(array_remove(sequence(0L, n_blocks - 1), block))"))
-            .selectExpr("xxhash64(band, least(block, other), greatest(block, other)) AS tile", "node", "signature")
+            members.join(facing.hint("rebalance"), ["band", "core"])
+            .withColumn("part", F.expr("explode(sequence(0L, n_others - 1))"))
+            .withColumn("block", F.expr("xxhash64(band, core, pmod(xxhash64(node, band), n_blocks))"))
+            .withColumn("other", F.expr("xxhash64(band, other_core, part)"))
+            .where("block != other OR is_only_block")
+            .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "node", "signature")
         )
-        return tiled.groupBy("tile").applyInArrow(lambda tile: self._screen(tile), "node long, circle long").distinct()
+        schema = "node long, circle long"
+        return tiled.groupBy("low", "high").applyInArrow(lambda tile: self.comparer.screen(tile), schema).distinct()
 
-    def _homes(self, circles: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The nodes that have a candidate, each with its `block`."""
-        anchored = nodes.join(circles.groupBy("node").agg(F.min("circle").alias("anchor")), "node")
+    def _homes(self, circles: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The `block` of each node in a circle, which it shares with others of its core or of its lowest circle."""
+        lowest = circles.groupBy("node").agg(F.min("circle").alias("circle"))
+        anchored = suspects.join(lowest, "node").withColumn("anchor", F.expr(f"IF(core = {LOOSE}, circle, core)"))
         load = f"least(greatest(n_shingles / {self.blocks.shingles}, 1 / {self.blocks.texts}), 1)"
-        sizes = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum({load})) AS n_blocks"))
-        return lookup(anchored, sizes, ["anchor"]).selectExpr(
-            "node", "row", "copies", "signature", "xxhash64(anchor, pmod(xxhash64(node), n_blocks)) AS block"
+        sizes = anchored.groupBy("core", "anchor").agg(F.expr(f"ceil(sum({load})) AS n_blocks"))
+        return lookup(anchored, sizes, ["core", "anchor"]).selectExpr(
+            "node", "core", "xxhash64(core, anchor, pmod(xxhash64(node), n_blocks)) AS block"
         )
 
-    def _links(self, circles: DataFrame, homes: DataFrame, texts: DataFrame) -> DataFrame:
-        present = circles.join(homes.select("node", "block"), "node").select("circle", "block").distinct()
-        meetings = present.join(present.toDF("circle", "other"), "circle").select("block", "other").distinct()
-        with_text = texts.join(homes, "row").dropDuplicates(["block", "node"])
-        tiled = with_text.join(meetings, "block").selectExpr(
-            "least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (row, other)"
+    def _tile_links(self, circles: DataFrame, homes: DataFrame, suspects: DataFrame) -> DataFrame:
+        present = circles.join(homes, "node").select("circle", "core", "block").distinct()
+        others = present.toDF("circle", "other_core", "other")
+        facing = _facing(present, others.drop("other").distinct(), "circle")
+        meetings = facing.join(others, ["circle", "other_core"]).select("block", "other").distinct()
+        tiled = (
+            suspects.select("node", "copies", "signature", "text")
+            .join(homes.drop("core"), "node")
+            .join(meetings, "block")
+            .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (other)")
         )
         schema = "node long, root long, n_links long"
-        return tiled.groupBy("low", "high").applyInArrow(lambda tile: self._verify(tile), schema)
-
-    def _sketch(self, texts: pa.Array) -> pa.Array:
-        hashed = shingles(texts, self.minhash.shingle_words)
-        columns = [pa.array(map(xxh3_128_digest, hashed)), pa.array(hashed.sizes), self.minhash.signatures(hashed)]
-        return pa.StructArray.from_arrays(columns, ["digest", "n_shingles", "signature"])
-
-    def _screen(self, tile: pa.Table) -> pa.Table:
-        """Grow each circle outwards from its smallest node, so that nodes already in it are not compared again."""
-        order = np.argsort(tile["node"].to_numpy())
-        nodes, values = tile["node"].to_numpy(), self.minhash.values(tile["signature"].combine_chunks())
-        circles, outside = np.arange(len(nodes)), order
-        while len(outside) > 1:
-            lowest, frontier, outside = outside[0], outside[:1], outside[1:]
-            while len(frontier) and len(outside):
-                some, frontier = np.split(frontier, [CHUNK_PAIRS // len(outside) + 1])
-                passed = self.is_candidate(values, np.repeat(some, len(outside)), np.tile(outside, len(some)))
-                reached = passed.reshape(len(some), -1).any(axis=0)
-                circles[outside[reached]] = lowest
-                frontier, outside = np.concatenate([frontier, outside[reached]]), outside[~reached]
-        in_company = np.bincount(circles)[circles] > 1
-        return pa.table({"node": nodes[in_company], "circle": nodes[circles[in_company]]})
-
-    def _verify(self, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
-        first, second = np.triu_indices(len(nodes), 1)
-        if tile["low"][0] != tile["high"][0]:
-            across = blocks[first] != blocks[second]
-            first, second = first[across], second[across]
-
-        values = self.minhash.values(tile["signature"].combine_chunks())
-        for test in (self.is_candidate, self.minhash.share_a_band):
-            passed = test(values, first, second)
-            first, second = first[passed], second[passed]
-        if len(first):
-            hashed = shingles(tile["text"].combine_chunks().fill_null(""), self.minhash.shingle_words)
-            similar = jaccard(hashed, first, second) >= self.threshold
-            first, second = first[similar], second[similar]
-
-        ends, partners = np.concatenate([first, second]), np.concatenate([second, first])
-        n_links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
-        roots, linked = nodes[local_roots(len(nodes), first, second)], n_links > 0
-        return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
-
-
-def jaccard(sets: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of the rows `first[i]` and `second[i]`, from a product of 0/1 matrices."""
-    n_rows = len(sets)
-    cells = np.sort(pd.factorize(sets.values)[0] * n_rows + sets.rows)
-    members, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_rows)
-    sizes = np.bincount(rows, minlength=n_rows)
-
-    is_shared = np.bincount(members) > 1
-    rows, members = rows[is_shared[members]], (np.cumsum(is_shared) - 1)[members[is_shared[members]]]
-    overlaps, n_shared, step = np.zeros(len(first)), int(is_shared.sum()), max(CHUNK_CELLS // n_rows, 1)
-    for start in range(0, n_shared, step):
-        some = slice(*np.searchsorted(members, [start, start + step]))
-        matrix = np.zeros((n_rows, min(step, n_shared - start)), np.float32)
-        matrix[rows[some], members[some] - start] = 1
-        overlaps += (matrix @ matrix.T)[first, second]
-    return overlaps / (sizes[first] + sizes[second] - overlaps)
+        return tiled.groupBy("low", "high").applyInArrow(lambda tile: self.comparer.verify(tile), schema)
+
+
+def _facing(rows: DataFrame, others: DataFrame, group: str) -> DataFrame:
+    """Each row with each `other_core` of its group that it has to meet, which is all but its own core."""
+    return rows.join(others, group).where(f"core != other_core OR core = {LOOSE}")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return lookup(cores, totals, ["core"]).selectExpr("node", "root", "total - copies AS n_links")

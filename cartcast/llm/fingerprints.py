@@ -10,6 +10,7 @@ from cartcast.llm.arrays import shingles
 from cartcast.llm.band_join import BandJoin, BlockSizes
 from cartcast.llm.frames import bind, map_texts
 from cartcast.llm.minhash import VALUE, MinHash
+from cartcast.llm.tiles import Comparer
 
 
 def with_fingerprint(
@@ -54,4 +55,4 @@ def duplicate_classes(
     Each row gets its id, the smallest id among the rows that it is linked with, directly or not, as `class_id`, and its
     number of direct links as `n_links`. Repeated rows link to each other, and null ids come last in a class.
     """
-    return BandJoin(minhash, threshold, minhash.share_a_band, blocks).classes(docs, id_col, text_col)
+    return BandJoin(Comparer(minhash, threshold, minhash.share_a_band), blocks).classes(docs, id_col, text_col)

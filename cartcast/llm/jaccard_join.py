@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.llm.band_join import BandJoin, BlockSizes
 from cartcast.llm.minhash import MinHash
+from cartcast.llm.tiles import Comparer
 
 
 def chance_of_reaching(threshold: float, matches: int, compared: int) -> float:
@@ -77,4 +78,4 @@ class JaccardJoin:
 
     def _band_join(self) -> BandJoin:
         pruner = BayesianPruner(self.threshold, self.tolerance, self.minhash.size, self.values_per_step)
-        return BandJoin(self.minhash, self.threshold, pruner, self.blocks)
+        return BandJoin(Comparer(self.minhash, self.threshold, pruner), self.blocks)

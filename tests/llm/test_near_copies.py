@@ -116,6 +116,15 @@ def test_one_row_of_each_class_stays_and_long_texts_are_compared_whole(spark):
     corpora.assert_clashing_columns_kept(kept)
 
 
+def test_a_tight_family_is_linked_without_comparing_its_pairs(spark):
+    """It has 450 million pairs. The one text that lies further out is still compared with all the others."""
+    base = prose(random.Random(2), 60)
+    family = spark.range(30_000).selectExpr("id AS doc_id", f"'{base} page ' || id AS text")
+    outsider = documents(spark, [(-1, f"a b c d e f g h i j {base}")])
+    found = JaccardJoin().classes(family.union(outsider)).groupBy("class_id", "n_links").count()
+    assert rows_of(found) == [(-1, 30_000, 30_001)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     found = JaccardJoin().classes(documents(spark, []))
     assert (found.columns, found.collect()) == (["doc_id", "class_id", "n_links"], [])
