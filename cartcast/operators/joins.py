@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -48,8 +49,10 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
 
 
 def is_broadcast_sized(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether Spark's estimate of the table's size, which only the JVM tells, is within the broadcast threshold."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 

@@ -17,22 +17,7 @@ from cartcast.plans.datasets import Datasets, join_feature_blocks
 from cartcast.sources.deliveries import faulty_lines
 from cartcast.sources.tables import ShopTables
 from cartcast.streaming.features import LiveCandidateLabels
-from tests.compare import rows_of, settings
-
-# Sizes scaled down so that the test data counts as too large to broadcast, and its hot keys as skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-}
-
-
-def final_plan(rows):
-    """The plan as it was run, after adaptive execution has had its say."""
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.compare import AS_IF_LARGE, final_plan, rows_of, settings
 
 
 @pytest.fixture
