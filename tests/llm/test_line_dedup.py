@@ -8,10 +8,9 @@ import pytest
 from cartcast.llm import jobs, jobs_sql
 from cartcast.llm.line_dedup import clean_batch, drop_frequent_lines
 from cartcast.llm.line_runs import LineRuns
-from tests.compare import assert_same, frame, rows_of, settings
+from tests.compare import assert_same, final_plan, frame, rows_of, settings
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.test_plans import final_plan
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 

@@ -130,9 +130,10 @@ def test_an_empty_table_has_no_classes(spark):
     assert (found.columns, found.collect()) == (["doc_id", "class_id", "n_links"], [])
 
 
-def test_the_sample_documents_fall_into_the_right_classes(spark, small_shop):
+@pytest.mark.parametrize("job", [jobs.near_copy_classes, jobs.fingerprint_classes])
+def test_the_sample_documents_fall_into_the_right_classes(spark, small_shop, job):
     rows = rows_of(corpora.corpus_sql(small_shop, "SELECT doc_id, text FROM documents"))
-    assert rows_of(jobs.near_copy_classes(spark, small_shop)) == classes_by_brute_force(rows)
+    assert rows_of(job(spark, small_shop)) == classes_by_brute_force(rows)
 
 
 def test_components_of_a_long_path_a_star_and_loops(spark):

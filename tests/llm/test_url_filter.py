@@ -5,9 +5,8 @@ import re
 from datetime import date, datetime, timedelta
 
 from cartcast.llm.url_filter import validity_intervals, with_list_verdict
-from tests.compare import frame, rows_of, settings
+from tests.compare import AS_IF_LARGE, final_plan, frame, rows_of, settings
 from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns
-from tests.test_plans import AS_IF_LARGE, final_plan
 
 ENTRIES = "list_name STRING, pattern STRING, action STRING, listed_on DATE"
 CAPTURES = "url STRING, fetched_at TIMESTAMP_NTZ"
