@@ -39,14 +39,15 @@ def quality_report(actions: DataFrame, users: DataFrame, products: DataFrame, re
 
 
 def _row_findings(table: DataFrame, impossible: str = "false", content: Sequence[str] = ()) -> DataFrame:
-    """The findings of each group of rows with the same `content`, or of the whole table if rows cannot repeat."""
+    """One row of findings. Rows with the same `content` are repeats; without any, rows cannot repeat."""
     any_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
-    return table.groupBy(*content).agg(
+    groups = table.groupBy(*content).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"{'count(*) - 1' if content else '0L'} AS n_repeats"),
         F.expr(f"count_if({any_null}) AS n_with_null"),
         F.expr(f"count_if({impossible}) AS n_impossible"),
     )
+    return groups.agg(*sums_of(groups.drop(*content).columns))
 
 
 def _unknown(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
