@@ -35,7 +35,7 @@ class LineBlocks:
 
     The heaviest stretch between two dives belongs to the article; on a page with an <article> or <main>, the heaviest
     in there. So do the other stretches of its box, and those in boxes of the same style that surge and have at least
-    `min_share` of its weight. Everything from the first of these to the last dive is kept.
+    `min_share` of its weight. All from the first of these to the last dive is kept, but for menus of links.
     """
 
     window: int = 3
@@ -57,7 +57,9 @@ class LineBlocks:
             return other is main or other.core.style == main.core.style and (surges or other.core.box == main.core.box)
 
         kept = list(filter(belongs, stretches))
-        return "\n".join(line.text for line in lines[kept[0].start : kept[-1].stop] if line.text)
+        filled = [line for line in lines[kept[0].start : kept[-1].stop] if line.text]
+        runs = [list(run) for _, run in groupby(filled, key=lambda line: line.is_link)]
+        return "\n".join(line.text for run in runs if not run[0].is_link or len(run) < self.window for line in run)
 
     def _stretches(self, lines: list[Line]) -> Iterator[Stretch]:
         totals = [0, *accumulate(line.weight for line in lines)]

@@ -49,6 +49,8 @@ OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # How strongly the page itself declares a text to be its content.
 UNDECLARED, IN_MAIN, IN_ARTICLE = range(3)
+# With this share of its text in links, a line is taken for an entry of a menu.
+LINK_SHARE = 0.7
 
 
 @dataclass
@@ -60,6 +62,7 @@ class Line:
 
     text: str = ""
     weight: int = 0
+    is_link: bool = False
     standing: int = UNDECLARED
     box: int = 0
     style: int = 0
@@ -124,8 +127,7 @@ class _Page:
                 self._close()
             if tag in CLOSED_BY_SIBLING and self.stack[-1][0].tag == tag:
                 self._close()
-            self.stack.append((_inner_element(self.stack[-1][0], tag, attributes), len(self.lines)))
-            self.open_tags[tag] += 1
+            self._open(tag, attributes)
 
     def finish(self) -> list[Line]:
         self._end_line()
@@ -136,11 +138,21 @@ class _Page:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            standing, unlinked = self.stack[-1][0].standing, len(text) - self.linked
+            standing, is_link = self.stack[-1][0].standing, self.linked >= LINK_SHARE * len(text)
+            weight = int(standing == IN_ARTICLE) if is_link else len(text) - self.linked
             self.unboxed.append(len(self.lines))
-            self.lines.append(Line(text, unlinked if unlinked > self.linked else int(standing == IN_ARTICLE), standing))
+            self.lines.append(Line(text, weight, is_link, standing))
         self.pieces, self.linked = [], 0
 
+    def _open(self, tag: str, attributes: str) -> None:
+        outer, _ = self.stack[-1]
+        element = _inner_element(outer, tag, attributes)
+        # By the HTML standard, an article that follows the text of the one around it is a reader's comment.
+        if tag == "article" and self.unboxed and self.lines[self.unboxed[-1]].standing == IN_ARTICLE:
+            element = element._replace(hidden=True)
+        self.stack.append((element, len(self.lines)))
+        self.open_tags[tag] += 1
+
     def _close(self) -> None:
         element, first = self.stack.pop()
         self.open_tags[element.tag] -= 1
@@ -170,13 +182,11 @@ def _inner_element(outer: _Element, tag: str, attributes: str) -> _Element:
         cleared_by = cleared_by or (IN_MAIN, IN_ARTICLE)
 
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # By the HTML standard, an article within an article is a reader's comment.
-    is_furniture = tag in FURNITURE_TAGS or tag == "article" and outer.standing == IN_ARTICLE
     return _Element(
         tag,
         style=xxh64_intdigest(f"{tag} {values.get('class')}".encode(), outer.style),
         standing=max(outer.standing, standing),
         in_link=outer.in_link or tag == "a" and "href" in values,
-        hidden=outer.hidden or invisible or is_furniture,
+        hidden=outer.hidden or invisible or tag in FURNITURE_TAGS,
         cleared_by=cleared_by,
     )
