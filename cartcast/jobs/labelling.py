@@ -80,8 +80,8 @@ def downsample_negatives(
 
 def stratified_split(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:
     """Mark the holdouts that the models use: a fifth of each label overall, and a fifth within each category."""
-    overall = sampling.with_holdout(_labelled(Datasets.in_folder(spark, data_dir), cutoff, ["cate"]))
-    return sampling.with_holdout(overall, ["cate", "label"], name="is_valid_in_cate")
+    rows = _labelled(Datasets.in_folder(spark, data_dir), cutoff, ["cate"])
+    return sampling.with_holdouts(rows, {"is_valid": ["label"], "is_valid_in_cate": ["cate", "label"]})
 
 
 def class_weights(spark: SparkSession, data_dir: str, cutoff: Cutoff = LAST_WEEK) -> DataFrame:

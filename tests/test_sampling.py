@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs import labelling, labelling_sql
 from cartcast.operators import sampling
-from cartcast.operators.sampling import with_balanced_sample, with_holdout
+from cartcast.operators.sampling import with_balanced_sample, with_holdout, with_holdouts
 from tests.compare import assert_same, rows_of, run_sql
 
 
@@ -61,3 +61,12 @@ def test_all_ids_have_the_same_chance(spark):
 def test_null_is_a_stratum_like_any_other(spark):
     rows = pairs(spark, 100, 40).withColumn("cate", F.expr("nullif(label, 1)"))
     assert rows_of(with_holdout(rows, ["cate"]).where("is_valid").groupBy("cate").count()) == [(None, 8), (0, 12)]
+
+
+def test_several_holdouts_share_one_histogram_and_equal_those_drawn_alone(spark, monkeypatch):
+    rows = pairs(spark, 3000, 300).withColumn("cate", F.expr("nullif(user_id % 4, 0)"))
+    alone = with_holdout(with_holdout(rows, name="overall"), ["cate", "label"], name="in_cate")
+    summaries, compute = [], sampling.broadcast_if_small
+    monkeypatch.setattr(sampling, "broadcast_if_small", lambda summary: summaries.append(summary) or compute(summary))
+    assert_same(with_holdouts(rows, {"overall": ["label"], "in_cate": ["cate", "label"]}), alone)
+    assert len(summaries) == 2
