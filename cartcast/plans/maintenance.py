@@ -32,7 +32,7 @@ class DailyCounts:
     KEYS = ("action_date", *PAIR)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergeTable(spark, path, self._add_up, sort_by="action_date")
+        self.table = MergeTable(spark, path, self._add_up, day_col="action_date")
         self._intake = LogIntake(self.table)
 
     def merge_delivery(self, actions: DataFrame, through: date = date.max) -> None:

@@ -20,10 +20,12 @@ class MergeTable:
     """A stored table with one row per key, into which changes are merged by a single writer.
 
     `combine` reduces any rows of the table's schema to one per key, for example by adding counts or keeping the
-    newest. It must not matter in which order or grouping it meets them. Files are sorted by the key column `sort_by`,
-    if there is one, so that a reader who filters on it skips most of their pages. A table that was started with another
+    newest. It must not matter in which order or grouping it meets them. A table that was started with another
     `definition`, such as other dates, is refused.
 
+    If the key has a date, name it as `day_col`. Files are then sorted by it, so a reader who filters on it skips most
+    of their pages, and only the days that later changes touched are shuffled and combined, however long the history is.
+
     A merge writes only the changed keys, as a new part, so its cost follows the change and not the table. Reading
     combines the parts, and parts are folded together once the newer ones outweigh an older one. Each step becomes
     visible through one numbered commit file, which also records the writer's `progress`. After a stop, the table and
@@ -38,14 +40,14 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        sort_by: str | None = None,
+        day_col: str | None = None,
         definition: str = "",
         grace_seconds: float = 0,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self._combine = combine
-        self._sort_by = sort_by
+        self._day_col = day_col
         self._grace_seconds = grace_seconds
         self._log = CommitLog(spark, self.path, definition, empty={"parts": [], "progress": None})
         self._folders = OwnFolders(spark, self.path)
@@ -66,7 +68,7 @@ class MergeTable:
         if not parts:
             raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
         self._kept_until |= {part["name"]: math.inf for part in parts}
-        return self._rows(parts) if len(parts) == 1 else self._combine(self._rows(parts))
+        return self._rows(parts) if len(parts) == 1 else self._combined(parts)
 
     def merge(self, changes: DataFrame, progress: Any = None, rewrite: bool = False) -> None:
         """Upsert `changes`, which have one row per key: known keys are combined with their row, new ones inserted.
@@ -89,7 +91,18 @@ class MergeTable:
     def _fold(self, first: int) -> None:
         parts = self._log.latest()["parts"]
         if len(parts) - first > 1:
-            self._publish(parts[:first], self._combine(self._rows(parts[first:])), self.progress)
+            self._publish(parts[:first], self._combined(parts[first:]), self.progress)
+
+    def _combined(self, parts: list[dict[str, Any]]) -> DataFrame:
+        """One row per key. Days that only the first, largest part has are passed on as they are."""
+        rows, day = self._rows(parts), self._day_col
+        if day is None:
+            return self._combine(rows)
+        # Days travel as numbers, since Spark has dates that Python cannot hold.
+        (numbers,) = self._rows(parts[1:]).selectExpr(f"sort_array(collect_set(unix_date({day})))").first()
+        days = ", ".join(f"date_from_unix_date({number})" for number in numbers)
+        touched = f"{day} IS NULL OR {day} IN ({days})" if days else f"{day} IS NULL"
+        return self._rows(parts[:1]).where(f"NOT ({touched})").unionByName(self._combine(rows.where(touched)))
 
     def _rows(self, parts: list[dict[str, Any]]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._log.latest()["schema"]))
@@ -97,7 +110,7 @@ class MergeTable:
 
     def _publish(self, kept: list[dict[str, Any]], rows: DataFrame, progress: Any) -> None:
         before, name = self._log.latest()["parts"], self._folders.new_name("part")
-        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(self._folders.path(name))
+        (rows.sortWithinPartitions(self._day_col) if self._day_col else rows).write.parquet(self._folders.path(name))
         part = {"name": name, "bytes": Files(self.spark).total_bytes(self._folders.path(name))}
         self._log.commit({"parts": [*kept, part], "progress": progress, "schema": rows.schema.jsonValue()})
 

@@ -159,6 +159,27 @@ def test_small_merges_neither_rewrite_the_table_nor_pile_up(spark, tmp_path):
     assert earlier.count() == 50_000
 
 
+def test_only_the_days_that_changed_are_combined(spark, tmp_path):
+    met = set()
+
+    def add_up_days(rows):
+        met.update(row.day for row in rows.select("day").distinct().collect())
+        return rows.groupBy("day", "id").agg(F.sum("n").alias("n"))
+
+    def dated(start, stop):
+        return ones(spark, start, stop).selectExpr("DATE '2018-04-01' + nullif(int(id % 30), 0) AS day", "id", "n")
+
+    table = MergeTable(spark, str(tmp_path), add_up_days, day_col="day")
+    history, late = dated(0, 30_002), dated(30_000, 30_003)
+    for changes in (history, late, late.limit(0)):
+        table.merge(changes)
+    merged = table.read().toArrow()
+    table.compact()
+    assert met == {None, date(2018, 4, 2), date(2018, 4, 3)}
+    assert_same(merged, add_up_days(history.union(late)))
+    assert_same(table.read(), merged)
+
+
 def test_a_failed_merge_changes_neither_rows_nor_progress(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), add_up)
     table.merge(ones(spark, 0, 2), progress="first")
