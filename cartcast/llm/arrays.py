@@ -116,18 +116,16 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of the bytes `data`, taken eight bytes at a time."""
+    """A 64-bit hash of each span of the bytes `data`: a sum over its groups of eight, each hashed with its place."""
     octets = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
-    def absorb(state: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return scramble(state * GOLDEN ^ octets[at] & LOW_BYTES[np.minimum(left, 8)])
+    def hash_groups(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(left.astype(np.uint64) * GOLDEN ^ octets[at] & LOW_BYTES[np.minimum(left, 8)])
 
-    hashes = absorb(sizes.astype(np.uint64), starts, sizes)
-    longer, done = np.flatnonzero(sizes > 8), 8
-    while len(longer):
-        left = sizes[longer] - done
-        hashes[longer] = absorb(hashes[longer], starts[longer] + done, left)
-        longer, done = longer[left > 8], done + 8
+    hashes, longer = hash_groups(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    spans, done = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, spans, hash_groups(starts[spans] + done, sizes[spans] - done))
     return hashes
 
 

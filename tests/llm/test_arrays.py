@@ -31,6 +31,13 @@ def test_words_are_lower_cased_and_never_span_two_texts(texts):
     assert_hashes_stand_for(hashed, [WORD.findall(text.lower()) for text in texts])
 
 
+def test_every_byte_of_a_very_long_word_and_its_place_count():
+    half, first, second = "ab" * 250_000, "c" * 8, "d" * 8
+    middles = [first + second, second + first, first + first, first + second, "", "x"]
+    words = [half + middle + half for middle in middles]
+    assert_hashes_stand_for(word_hashes(pa.array([" ".join(words)])), [words])
+
+
 @examples
 @given(batches, st.integers(1, 4))
 def test_character_ngrams_stay_within_their_text(texts, n):
