@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from cartcast.llm.pieces import PieceVocabulary, with_decoded_text
 from cartcast.storage.workspace import written
-from tests.compare import frame
+from tests.compare import frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, insulting, prose, with_words
 
@@ -27,8 +27,8 @@ def write_corpus(spark, folder, texts=(), toxic=(), items=()):
 
 
 @pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
-    """The input texts by id, and each stage's output."""
+def staged(spark, tmp_path_factory):
+    """The input texts by id, and each stage's output both as it was stored and as the stage returned it."""
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     item = prose(rng, 30)
     texts = {key: (prose if key % 8 else insulting)(rng, 150) + f"\n{NOTICE}" * (key % 3 == 0) for key in range(400)}
@@ -36,12 +36,19 @@ def planted(spark, tmp_path_factory):
     data = write_corpus(spark, folder, [*texts.items(), *ODD_ROWS], range(0, 400, 8), [item, None])
 
     docs = corpora.with_clashing_columns(spark.read.parquet(f"{data}/documents.parquet"))
-    docs, outputs = docs.selectExpr("*", "'mine' AS toxicity", "'mine' AS n_lines", "'mine' AS class_id"), {}
+    docs = docs.selectExpr("*", "'mine' AS toxicity", "'mine' AS n_lines", "'mine' AS class_id")
+    outputs, returned = {}, {}
     for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, written(stage(spark, docs, data), f"{folder}/{name}")
+        returned[name] = stage(spark, docs, data)
+        before, docs = docs, written(returned[name], f"{folder}/{name}")
         assert docs.dtypes[: len(before.columns)] == before.dtypes
         outputs[name] = docs
-    return texts, outputs
+    return texts, outputs, returned
+
+
+@pytest.fixture
+def planted(staged):
+    return staged[:2]
 
 
 def ids_in(docs):
@@ -83,6 +90,18 @@ def test_what_is_left_is_encoded_with_its_other_columns_untouched(spark, planted
     corpora.assert_clashing_columns_kept(result)
 
 
+def test_every_stage_gives_the_same_rows_after_the_executors_lost_what_they_held(spark, staged):
+    _, outputs, returned = staged
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for name, rows in returned.items():
+        before = rows_of(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(context.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        assert rows_of(rows) == before == rows_of(outputs[name])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert result.collect() == []
