@@ -20,6 +20,8 @@ from cartcast.periods import Period, midnight_sql
 PAIR_LOOKBACKS = (1, 2, 3, 5, 7, 10, 15, 21, 30)
 CATEGORY_LOOKBACKS = (1, 2, 3, 7, 10, 20)
 
+LARGEST_TINYINT = 127
+
 
 def in_period(actions: DataFrame, period: Period) -> DataFrame:
     """The actions that happened in `period`. Of a log that is divided by `action_date`, other days stay unopened."""
@@ -98,3 +100,18 @@ def trailing_counts(
     if base_days is not None and base_days < max(lengths):
         counts = counts.where(f"within <= {base_days}")
     return counts.drop("within")
+
+
+def packed_counts(block: DataFrame, keys: Sequence[str], name: str) -> tuple[DataFrame, dict[str, Column]]:
+    """A block of counts in a form that is cheap to shuffle and sort, and the expressions that restore its columns.
+
+    A row takes one byte per count instead of eight. Only the few rows with a count beyond that keep their full width.
+    """
+    columns = [column for column in block.columns if column not in keys]
+    fits = f"array_max(counts) <= {LARGEST_TINYINT}"
+    packed = block.select(*keys, F.array(*columns).alias("counts")).selectExpr(
+        *keys,
+        f"IF({fits}, CAST(counts AS ARRAY<TINYINT>), NULL) AS {name}_small",
+        f"IF({fits}, NULL, counts) AS {name}_large",
+    )
+    return packed, {column: F.expr(f"nvl({name}_small[{i}], {name}_large[{i}])") for i, column in enumerate(columns)}

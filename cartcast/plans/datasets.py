@@ -269,14 +269,17 @@ def join_feature_blocks(
     to have the id 0.
 
     The two count blocks are mostly zeros and many times larger in memory than on disk, so their file size must not
-    tempt Spark into broadcasting them.
+    tempt Spark into broadcasting them. They travel packed, so that the sorts of the joins stay in memory.
     """
+    by_category, category_columns = counts.packed_counts(user_category_trailing, USER_CATE, "user_cate")
+    by_pair, pair_columns = counts.packed_counts(user_sku_trailing, PAIR, "user_sku")
     with_user = lookup_each(pairs, [user_profile(users), user_conversion], ["user_id"])
     wide = (
         lookup_each(with_user, [product_dimension(products), product_conversion, review_rates], ["sku_id"])
         .join(decayed_counts, list(TRIPLE), "left")
-        .join(user_category_trailing.hint("merge"), list(USER_CATE), "left")
-        .join(user_sku_trailing.hint("merge"), list(PAIR), "left")
+        .join(by_category.hint("merge"), list(USER_CATE), "left")
+        .join(by_pair.hint("merge"), list(PAIR), "left")
+        .withColumns(category_columns | pair_columns)
     )
     return _with_zeros(wide, pairs.columns, BLOCK_COLUMNS)
 

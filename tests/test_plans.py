@@ -161,3 +161,13 @@ def test_results_are_unchanged_when_shuffle_output_is_lost_and_recomputed(spark,
         before = rows_of(rows)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         assert rows_of(rows) == before
+
+
+def test_packed_counts_take_a_byte_each_and_large_ones_lose_nothing(spark):
+    values = [(1, 0, 127), (2, 128, 0), (3, 1, 2**40), (4, None, 3), (5, None, None)]
+    block = spark.createDataFrame(values, "user_id BIGINT, a BIGINT, b BIGINT")
+    packed, columns = counts.packed_counts(block, ["user_id"], "n")
+    assert dict(packed.dtypes)["n_small"] == "array<tinyint>"
+    assert rows_of(packed.where("n_large IS NULL").select("user_id")) == [(1,), (4,)]
+    restored = packed.withColumns(columns).select(*block.columns)
+    assert restored.dtypes == block.dtypes and rows_of(restored) == values
