@@ -11,6 +11,7 @@ from cartcast.domain import ACTION_TYPES, PAIR, TRIPLE
 from cartcast.functions.events import action_date, age_days, decay_weight, type_indicators
 from cartcast.operators.counts import in_period, tally
 from cartcast.operators.joins import with_known, with_product
+from cartcast.operators.spreading import spread
 from cartcast.periods import Period
 
 DECAYED_COLUMNS = tuple(f"weights_action_{t}" for t in ACTION_TYPES)
@@ -36,10 +37,14 @@ def running_decayed_counts(actions: DataFrame, products: DataFrame, keys: Sequen
     """Decayed counts over all of `actions`, each key as of the midnight after its own latest action.
 
     Results for different parts of the log can be put together, in any order, by `merge_decayed_counts`.
+
+    There are about half as many days of a key as actions, so summing before the shuffle would fill a task's memory and
+    save little. The tally is spread by key instead, and that one shuffle serves both the days and their merge.
     """
     timed = with_known(actions, ["action_time"]).withColumn("as_of", F.date_add(action_date(), 1))
     tallied = tally(timed, keys, products, as_of=F.col("as_of"), age=age_days("as_of"))
-    daily = tallied.withColumn("weight", decay_weight("age")).groupBy(*keys, "as_of").agg(*_weights_by_type())
+    weighted = spread(tallied, keys, source=actions).withColumn("weight", decay_weight("age"))
+    daily = weighted.groupBy(*keys, "as_of").agg(*_weights_by_type())
     return merge_decayed_counts(daily, keys)
 
 

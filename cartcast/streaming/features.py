@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.domain import TYPE_COUNTS
+from cartcast.domain import TRIPLE, TYPE_COUNTS
 from cartcast.functions.events import action_date
 from cartcast.operators.conversion import conversion_ratios
 from cartcast.operators.counts import sums_of, type_counts
 from cartcast.operators.decay import merge_decayed_counts, running_decayed_counts
 from cartcast.operators.labels import candidates_among, label_evidence, merge_label_evidence
+from cartcast.operators.spreading import spread
 from cartcast.periods import Cutoff, Period, midnight_sql
 from cartcast.sources.tables import ShopTables
 from cartcast.streaming.live_table import LiveTable
@@ -64,7 +65,7 @@ class LiveDecayedCounts(LiveTable):
         return running_decayed_counts(actions, self.tables.products)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return merge_decayed_counts(summaries)
+        return merge_decayed_counts(spread(summaries, TRIPLE))
 
 
 class LiveCandidateLabels(LiveTable):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cartcast.domain import USER_CATE
 from cartcast.jobs import features, inspection, labelling, scoring
 from cartcast.jobs.calendar import LAST_WEEK
-from cartcast.operators import conversion, counts, decay, shares
-from cartcast.operators.joins import lookup_each
+from cartcast.operators import conversion, counts, decay, shares, spreading
+from cartcast.operators.joins import estimated_bytes, lookup_each
 from cartcast.operators.ranking import with_rank
 from cartcast.operators.sampling import with_holdout
 from cartcast.operators.scores import with_outcome
@@ -171,3 +171,12 @@ def test_packed_counts_take_a_byte_each_and_large_ones_lose_nothing(spark):
     assert rows_of(packed.where("n_large IS NULL").select("user_id")) == [(1,), (4,)]
     restored = packed.withColumns(columns).select(*block.columns)
     assert restored.dtypes == block.dtypes and rows_of(restored) == values
+
+
+def test_running_decayed_counts_take_one_shuffle_whose_tasks_grow_with_the_log(tables, monkeypatch):
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", estimated_bytes(tables.actions) / 64)
+    monkeypatch.setattr(type(tables.spark.sparkContext), "defaultParallelism", 2)
+    for log, tasks in [(tables.actions, "64"), (tables.actions.union(tables.actions), "128")]:
+        plan = final_plan(decay.running_decayed_counts(log, tables.products))
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [tasks]
+        assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
