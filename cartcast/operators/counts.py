@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.domain import ACTION_TYPES, PRODUCT_ATTRIBUTES, TYPE_COUNTS
+from cartcast.domain import ACTION_TYPES, PAIR, PRODUCT_ATTRIBUTES, TYPE_COUNTS
 from cartcast.operators.joins import is_broadcast_sized, with_known, with_product
+from cartcast.operators.spreading import spread
 from cartcast.periods import Period, midnight_sql
 
 # Look-back lengths in days, for user-product pairs and for categories.
@@ -30,11 +31,13 @@ def in_period(actions: DataFrame, period: Period) -> DataFrame:
     return actions.where(period.holds_time())
 
 
-def tally(actions: DataFrame, keys: Sequence[str], products: DataFrame | None = None, **details: Column) -> DataFrame:
+def tally(
+    actions: DataFrame, keys: Sequence[str], products: DataFrame | None = None, counted: bool = False, **details: Column
+) -> DataFrame:
     """Narrow rows of `keys`, `type` and `details`, each standing for `n` actions, ready to be summed by `keys`.
 
     If the catalogue has to be joined and is too large to broadcast, the log is counted first, so that the join
-    shuffles one row per distinct combination instead of one per action.
+    shuffles one row per distinct combination instead of one per action. With `counted`, repeats are always merged.
     """
     attributes = [key for key in keys if key in PRODUCT_ATTRIBUTES]
     if attributes and products is None:
@@ -42,11 +45,14 @@ def tally(actions: DataFrame, keys: Sequence[str], products: DataFrame | None =
     log_keys = list(dict.fromkeys("sku_id" if key in attributes else key for key in keys))
     detail_columns = [column.alias(name) for name, column in details.items()]
     rows = with_known(actions, log_keys).select(*log_keys, "type", *detail_columns, F.expr("1L AS n"))
-    if not attributes:
-        return rows
-    if not is_broadcast_sized(products):
+    count_first = attributes and not is_broadcast_sized(products.select("sku_id", *attributes))
+    if count_first:
         rows = rows.groupBy(*log_keys, "type", *details).agg(*sums_of(["n"]))
-    return with_known(with_product(rows, products, attributes, keep_unknown=False), attributes)
+    if attributes:
+        rows = with_known(with_product(rows, products, attributes, keep_unknown=False), attributes)
+    if counted and not count_first:
+        rows = rows.groupBy(*keys, "type", *details).agg(*sums_of(["n"]))
+    return rows
 
 
 def sums_by_type() -> list[Column]:
@@ -83,6 +89,10 @@ def trailing_counts(
 
     The rows are the keys with an action in the base window, or without one, in the longest look-back. Each action is
     tagged with the shortest window that holds it, so one scan and one aggregation serve all windows.
+
+    With a user among the keys, a task that scans the log meets millions of keys, and their dozens of sums would not fit
+    its memory. The narrow tally is spread by key instead, and widened only where all rows of a key meet. For keys
+    coarser than a pair its repeats are merged first, so that a very active user does not flood one task.
     """
     lengths = [base_days] * (base_days is not None) + list(lookbacks)
     shortest_window = " ".join(
@@ -90,7 +100,10 @@ def trailing_counts(
         for days in sorted(set(lengths))
     )
     recent = in_period(actions, Period.before(end, max(lengths)))
-    tallied = tally(recent, keys, products, within=F.expr(f"CASE {shortest_window} END"))
+    per_user, within = "user_id" in keys, F.expr(f"CASE {shortest_window} END")
+    tallied = tally(recent, keys, products, counted=per_user and not set(PAIR) <= set(keys), within=within)
+    if per_user:
+        tallied = spread(tallied, keys, source=recent.select("user_id", "type"))
 
     sums = [f"sum(IF(type = {t} AND within <= {days}, n, 0))" for days in lengths for t in ACTION_TYPES]
     names = trailing_columns(prefix, lookbacks, with_base=base_days is not None)

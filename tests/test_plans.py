@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.domain import USER_CATE
+from cartcast.domain import PAIR, USER_CATE
 from cartcast.jobs import features, inspection, labelling, scoring
 from cartcast.jobs.calendar import LAST_WEEK
 from cartcast.operators import conversion, counts, decay, shares, spreading
@@ -180,3 +180,25 @@ def test_running_decayed_counts_take_one_shuffle_whose_tasks_grow_with_the_log(t
         plan = final_plan(decay.running_decayed_counts(log, tables.products))
         assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [tasks]
         assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
+@pytest.mark.parametrize("keys", [PAIR, USER_CATE])
+def test_trailing_counts_travel_narrow_to_tasks_whose_number_grows_with_the_log(spark, keys, monkeypatch):
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    products = spark.range(10).selectExpr("id AS sku_id", "id AS cate")
+
+    def tasks(n_actions):
+        log = spark.range(n_actions).selectExpr(
+            "id % 30 AS user_id",
+            "id % 10 AS sku_id",
+            "TIMESTAMP_NTZ '2018-04-01 12:00:00' AS action_time",
+            "IF(id < 30, 2, 1) AS type",
+        )
+        block = counts.trailing_counts(log, keys, LAST_WEEK.day, [1, 30], "n", products=products)
+        plan = final_plan(block)
+        assert "partial_sum(if" not in plan.split("Exchange hashpartitioning", 1)[1]
+        assert rows_of(block.select("n_1d_type_1", "n_30d_type_1")) == [(0, n_actions // 30 - 1)] * 30
+        return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)[1])
+
+    assert tasks(1200) == 2 * tasks(600)
